@@ -119,3 +119,20 @@ def shop_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
                       key=["order_id"])
     views = {name: wh.read(name) for name in views}
     return run_declared_tests(views, customers, orders)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+UNIQUE_CUSTOMER_ID_SQL = """select id as unique_field, count(*) as n_records from shop_customers
+  where id is not null group by id having count(*) > 1"""
+NOT_NULL_PAYMENT_AMOUNT_SQL = "select * from shop_payments where amount is null"
+ACCEPTED_ORDER_STATUS_SQL = """select status as value_field, count(*) as n_records from shop_orders
+  where status is not null and status not in ('placed','shipped','completed','return_pending','returned') group by status"""
+ACCEPTED_PAYMENT_METHOD_SQL = """select payment_method as value_field, count(*) as n_records from shop_payments
+  where payment_method is not null and payment_method not in ('credit_card','coupon','bank_transfer','gift_card')
+  group by payment_method"""
+ORDER_CUSTOMER_EXISTS_SQL = """select o.user_id as from_field from shop_orders o
+  where o.user_id is not null and not exists (select 1 from shop_customers c where c.id = o.user_id)"""
+PAYMENT_ORDER_EXISTS_SQL = """select p.order_id as from_field from shop_payments p
+  where p.order_id is not null and not exists (select 1 from shop_orders o where o.id = p.order_id)"""
+FEED_PRIMARY_KEY_SQL = """select batch_id, order_id, count(*) as n_records from order_batches
+  group by batch_id, order_id having count(*) > 1 or batch_id is null or order_id is null"""

@@ -187,6 +187,59 @@ class Warehouse:
                 fs.delete(self.spark, path)
                 self._made.discard(path)
 
+    # ------------------------------------------------------------ segments
+    def append_segment(self, name: str, segment: int, df: DataFrame, props: dict | None = None) -> bool:
+        """Append rows to an append-only table as segment ``segment``, committed by rename.
+
+        A segment is written once: if it is already committed (a retried run
+        of a deterministic job), the write is skipped and False is returned.
+        """
+        target = f"{self.table_path(name)}/seg={segment:08d}"
+        if fs.exists(self.spark, target):
+            return False
+        tmp = f"{self.table_path(name)}/_tmp-{uuid.uuid4().hex}"
+        self._made.add(tmp)
+        try:
+            df.write.mode("overwrite").parquet(tmp)
+            record = {"kind": "segment", "schema": df.schema.json(), "props": props or {}}
+            fs.write_text(self.spark, f"{tmp}/{_PROPS}", json.dumps(record))
+            if not fs.rename(self.spark, tmp, target):
+                raise RuntimeError(f"segment {segment} of {name} was committed by another writer")
+        except BaseException:
+            fs.delete(self.spark, tmp)
+            raise
+        self._made.discard(tmp)
+        self._made.add(target)
+        return True
+
+    def segment_props(self, name: str, segment: int) -> dict:
+        path = f"{self.table_path(name)}/seg={segment:08d}/{_PROPS}"
+        return json.loads(fs.read_text(self.spark, path)).get("props", {})
+
+    def segments(self, name: str) -> list[int]:
+        return sorted(int(e[4:]) for e in fs.list_names(self.spark, self.table_path(name)) if e.startswith("seg="))
+
+    def read_segments(self, name: str, upto: int | None = None, schema: T.StructType | None = None) -> DataFrame | None:
+        """Rows of the committed segments numbered up to ``upto``, under a widened schema.
+
+        Older segments that lack a later column read it as NULL; nothing is rewritten.
+        """
+        chosen = [s for s in self.segments(name) if upto is None or s <= upto]
+        if not chosen:
+            return None
+        fields: dict[str, T.StructField] = {}
+        for s in chosen:
+            record = json.loads(fs.read_text(self.spark, f"{self.table_path(name)}/seg={s:08d}/{_PROPS}"))
+            for f in T.StructType.fromJson(json.loads(record["schema"])).fields:
+                fields.setdefault(f.name, f)
+        if schema is not None:
+            for f in schema.fields:
+                fields.setdefault(f.name, f)
+        merged = T.StructType(list(fields.values()))
+        paths = [f"{self.table_path(name)}/seg={s:08d}" for s in chosen]
+        df = self.spark.read.schema(merged).parquet(*paths)
+        return df.select(*[F.col(f.name) for f in merged.fields])
+
     def abandoned_temporaries(self, name: str) -> list[str]:
         """Uncommitted folders left by stopped writes; they are never read."""
         return [e for e in fs.list_names(self.spark, self.table_path(name)) if e.startswith("_tmp-")]
