@@ -60,3 +60,9 @@ def read_text(spark: SparkSession, path: str) -> str:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files below a folder."""
+    jpath, fs = _path_and_fs(spark, path)
+    return int(fs.getContentSummary(jpath).getLength())
