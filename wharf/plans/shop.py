@@ -239,3 +239,6 @@ STG_ORDERS_SQL = "select id as order_id, user_id as customer_id, order_date, sta
 STG_PAYMENTS_SQL = """
 select id as payment_id, order_id, payment_method, cast(amount / 100 as decimal(22,2)) as amount from shop_payments
 """
+
+PAYMENT_TOTALS_SQL = """select order_id, count(*) as n_payments, cast(sum(amount) / 100 as decimal(22,2)) as amount
+  from shop_payments where order_id is not null group by order_id"""
