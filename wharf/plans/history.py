@@ -91,8 +91,10 @@ class History:
         try:
             self.wh.append_segment(self.closed_name, props["run"],
                                    step.where(F.col("__role") == "closed").drop("__role"))
+            # Kept and new open versions are disjoint by key and the source's
+            # keys were checked above, so the open set is keyed by construction.
             self.wh.write(self.open_name, step.where(F.col("__role") == "open").drop("__role"),
-                          key=list(spec.key), props=props)
+                          key=list(spec.key), props=props, key_source=source.select(*spec.key))
         finally:
             step.unpersist()
 

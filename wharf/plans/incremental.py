@@ -108,7 +108,7 @@ class IncrementalModel:
                 batch = batch.where(F.col(self.watermark) > F.lit(mark))
             staged = self._stage(batch, target)
             merged = merge_with_schema_change(target, staged, self.key, self.mode)
-            result = self.wh.write(self.name, merged, key=self.key,
+            result = self.wh.write(self.name, merged, key=self.key, key_source=staged,
                                    props={"batch_id": batch_id, "high_water": self._mark_after(staged, mark)})
         if self.staging == "table":
             self.wh.drop(self.staging_name)

@@ -31,9 +31,13 @@ def cents(dollar_amount: Column | str) -> Column:
 
 # ------------------------------------------------------------------ staging
 def stg_customers(customers: DataFrame) -> DataFrame:
-    """One row per customer id; repeated export rows are exact copies, so any one is kept."""
-    return (customers.select(F.col("id").alias("customer_id"), "first_name", "last_name")
-            .dropDuplicates(["customer_id"]))
+    """One row per customer id.
+
+    Repeated export rows are exact copies, so a distinct over the kept
+    columns gives one row per id; it runs as a hash aggregate with a
+    map-side partial step.
+    """
+    return customers.select(F.col("id").alias("customer_id"), "first_name", "last_name").distinct()
 
 
 def stg_orders(orders: DataFrame) -> DataFrame:

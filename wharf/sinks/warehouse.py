@@ -104,10 +104,15 @@ class Warehouse:
     # --------------------------------------------------------------- write
     def write(self, name: str, df: DataFrame, key: Sequence[str] | None = None,
               partition_by: Sequence[str] | None = None, sort_by: Sequence[str] | None = None,
-              props: dict | None = None, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+              props: dict | None = None, check: Callable[[DataFrame], None] | None = None,
+              key_source: DataFrame | None = None) -> DataFrame:
         """Store ``df`` as the new version of table ``name`` and return the stored rows.
 
-        ``key`` makes the write refuse NULL or repeated keys.  ``partition_by``
+        ``key`` makes the write refuse NULL or repeated keys; they are checked
+        on the written files, or, when ``key_source`` is given, on those rows
+        instead.  An upsert passes its batch there: a unique target minus the
+        batch's keys, plus a unique batch, is unique, so only the batch needs
+        checking and the stored table is never re-shuffled.  ``partition_by``
         stores one folder per value; ``sort_by`` sorts rows inside each output
         file.  ``check`` may inspect the written rows and raise to abort.
         """
@@ -121,7 +126,8 @@ class Warehouse:
         try:
             written = self.spark.read.schema(df.schema).option("basePath", tmp).parquet(tmp)
             if key:
-                bad = primary_key(written.select(*key), key)
+                keyed = written if key_source is None else key_source
+                bad = primary_key(keyed.select(*key), key)
                 if not bad.isEmpty():
                     sample = [r.asDict() for r in bad.limit(5).collect()]
                     raise KeyViolation(f"{name}: NULL or repeated key {list(key)}, e.g. {sample}")

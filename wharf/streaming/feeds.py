@@ -50,7 +50,7 @@ def upsert_micro_batches(stream: DataFrame, warehouse: Warehouse, name: str, key
             warehouse.write(name, latest, key=key, props={"epoch": epoch})
         else:
             merged = upsert(warehouse.read(name), latest, key)
-            warehouse.write(name, merged, key=key, props={"epoch": epoch})
+            warehouse.write(name, merged, key=key, key_source=latest, props={"epoch": epoch})
 
     run_until_caught_up(stream, handle, checkpoint)
     return warehouse.read(name)
@@ -73,7 +73,7 @@ def payment_totals(stream: DataFrame, warehouse: Warehouse, name: str, checkpoin
             warehouse.write(name, batch, key=["order_id"], props={"epoch": epoch})
         else:
             warehouse.write(name, upsert(warehouse.read(name), batch, ["order_id"]), key=["order_id"],
-                            props={"epoch": epoch})
+                            key_source=batch, props={"epoch": epoch})
 
     run_until_caught_up(totals, handle, checkpoint, output_mode="update")
     stored = warehouse.read(name)
