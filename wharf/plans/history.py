@@ -14,8 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Iterator
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from wharf.operators import scd2
 from wharf.operators.checks import KeyViolation, primary_key
@@ -87,16 +86,20 @@ class History:
             if closed is not None:
                 returning = source.select(*spec.key).join(opened.select(*spec.key), list(spec.key), "left_anti")
                 last_closed = scd2.last_close_per_key(closed.join(returning, list(spec.key), "left_semi"), spec)
-        step = scd2.snapshot_step(opened, source, t, spec, last_closed).persist(StorageLevel.MEMORY_AND_DISK)
+        step = scd2.snapshot_step(opened, source, t, spec, last_closed)
+        # One pass writes both outcomes; the closed segment is committed
+        # first, then the open version, whose commit completes the run.
+        scratch = self.wh.scratch_folder(self.name)
         try:
-            self.wh.append_segment(self.closed_name, props["run"],
-                                   step.where(F.col("__role") == "closed").drop("__role"))
+            step.write.partitionBy("__role").parquet(scratch)
+            schema = T.StructType([f for f in step.schema.fields if f.name != "__role"])
+            self.wh.commit_segment_folder(self.closed_name, props["run"], f"{scratch}/__role=closed", schema)
             # Kept and new open versions are disjoint by key and the source's
             # keys were checked above, so the open set is keyed by construction.
-            self.wh.write(self.open_name, step.where(F.col("__role") == "open").drop("__role"),
-                          key=list(spec.key), props=props, key_source=source.select(*spec.key))
+            self.wh.commit_folder(self.open_name, f"{scratch}/__role=open", schema, key=list(spec.key),
+                                  props=props)
         finally:
-            step.unpersist()
+            self.wh.discard(scratch)
 
     def run_all(self, images: Iterable[tuple[dt.datetime, DataFrame]]) -> DataFrame:
         """Run every image later than the last run, in order; return the history."""

@@ -70,18 +70,21 @@ def load_seeds(warehouse: Warehouse, files: DataFrame,
             layout = tuple((c["column_name"], declared.get(c["column_name"], c["column_type"]))
                            for c in sorted(cols, key=lambda c: c["column_no"]))
             layouts.setdefault((kind, layout), []).append(file_id)
-        tables, refused = {}, []
+        # Files whose key (first column) is empty on some record are refused whole,
+        # found for all files in one pass.
+        refused = sorted(r[0] for r in fields.where((F.col("record_no") > 0) & (F.col("column_no") == 1)
+                                                    & F.col("value").isNull())
+                         .select("file_id").distinct().collect())
+        tables = {}
         for i, ((kind, layout), ids) in enumerate(sorted(layouts.items(), key=lambda kv: (kv[0][0], min(kv[1])))):
+            ids = [f for f in ids if f not in refused]
             long = fields.where((F.col("record_no") > 0) & F.col("file_id").isin(ids))
             wide = csv_seed.typed_table(long, list(layout))
             key = layout[0][0]
-            bad = [r[0] for r in wide.where(F.col(key).isNull()).select("file_id").distinct().collect()]
-            refused += bad
-            good = wide.where(~F.col("file_id").isin(bad)) if bad else wide
-            rows = keep_last_record(good, ["file_id", key]).drop("record_no")
-            name = f"seed_{kind}" if i == 0 or f"seed_{kind}" not in tables else f"seed_{kind}_{i}"
+            rows = keep_last_record(wide, ["file_id", key]).drop("record_no")
+            name = f"seed_{kind}" if f"seed_{kind}" not in tables else f"seed_{kind}_{i}"
             tables[name] = warehouse.write(name, rows, key=["file_id", key], partition_by=["file_id"])
-        return {"tables": tables, "refused": sorted(refused)}
+        return {"tables": tables, "refused": refused}
     finally:
         fields.unpersist()
 

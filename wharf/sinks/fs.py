@@ -37,6 +37,11 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     return bool(fs.rename(src, dst))
 
 
+def mkdirs(spark: SparkSession, path: str) -> None:
+    jpath, fs = _path_and_fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def delete(spark: SparkSession, path: str) -> None:
     jpath, fs = _path_and_fs(spark, path)
     if fs.exists(jpath):

@@ -105,7 +105,7 @@ class Warehouse:
     def write(self, name: str, df: DataFrame, key: Sequence[str] | None = None,
               partition_by: Sequence[str] | None = None, sort_by: Sequence[str] | None = None,
               props: dict | None = None, check: Callable[[DataFrame], None] | None = None,
-              key_source: DataFrame | None = None) -> DataFrame:
+              key_source: DataFrame | None = None, key_verified: bool = False) -> DataFrame:
         """Store ``df`` as the new version of table ``name`` and return the stored rows.
 
         ``key`` makes the write refuse NULL or repeated keys; they are checked
@@ -115,6 +115,8 @@ class Warehouse:
         checking and the stored table is never re-shuffled.  ``partition_by``
         stores one folder per value; ``sort_by`` sorts rows inside each output
         file.  ``check`` may inspect the written rows and raise to abort.
+        ``key_verified`` records the key without checking it, for callers that
+        proved it already.
         """
         tmp = f"{self.table_path(name)}/_tmp-{uuid.uuid4().hex}"
         self._made.add(tmp)
@@ -125,7 +127,7 @@ class Warehouse:
         writer.parquet(tmp)
         try:
             written = self.spark.read.schema(df.schema).option("basePath", tmp).parquet(tmp)
-            if key:
+            if key and not key_verified:
                 keyed = written if key_source is None else key_source
                 bad = primary_key(keyed.select(*key), key)
                 if not bad.isEmpty():
@@ -163,6 +165,31 @@ class Warehouse:
                 self._made.discard(old_path)
         return version
 
+    def scratch_folder(self, name: str) -> str:
+        """A new hidden folder inside table ``name`` for a write that will be committed in parts."""
+        tmp = f"{self.table_path(name)}/_tmp-{uuid.uuid4().hex}"
+        self._made.add(tmp)
+        return tmp
+
+    def discard(self, folder: str) -> None:
+        """Remove a scratch folder this store made."""
+        if folder in self._made:
+            fs.delete(self.spark, folder)
+            self._made.discard(folder)
+
+    def commit_folder(self, name: str, folder: str, schema: T.StructType, key: Sequence[str] | None = None,
+                      props: dict | None = None) -> int:
+        """Commit already-written Parquet files in ``folder`` (made by this store) as a new version.
+
+        The caller vouches for the key; a missing folder means no rows.
+        """
+        fs.mkdirs(self.spark, folder)
+        record = {"kind": "table", "schema": schema.json(), "key": list(key) if key else None,
+                  "partition_by": None, "props": props or {}}
+        fs.write_text(self.spark, f"{folder}/{_PROPS}", json.dumps(record))
+        self._made.add(folder)
+        return self._commit(name, folder)
+
     def _commit_marker(self, name: str, record: dict) -> None:
         tmp = f"{self.table_path(name)}/_tmp-{uuid.uuid4().hex}"
         self._made.add(tmp)
@@ -218,6 +245,20 @@ class Warehouse:
         self._made.add(target)
         return True
 
+    def commit_segment_folder(self, name: str, segment: int, folder: str, schema: T.StructType,
+                              props: dict | None = None) -> bool:
+        """Commit already-written Parquet files in ``folder`` as segment ``segment`` (once)."""
+        target = f"{self.table_path(name)}/seg={segment:08d}"
+        if fs.exists(self.spark, target):
+            return False
+        fs.mkdirs(self.spark, folder)
+        record = {"kind": "segment", "schema": schema.json(), "props": props or {}}
+        fs.write_text(self.spark, f"{folder}/{_PROPS}", json.dumps(record))
+        if not fs.rename(self.spark, folder, target):
+            raise RuntimeError(f"segment {segment} of {name} was committed by another writer")
+        self._made.add(target)
+        return True
+
     def segment_props(self, name: str, segment: int) -> dict:
         path = f"{self.table_path(name)}/seg={segment:08d}/{_PROPS}"
         return json.loads(fs.read_text(self.spark, path)).get("props", {})
