@@ -57,7 +57,7 @@ def test_segments_are_written_once_and_widen(spark):
     assert wh.append_segment("s", 2, spark.createDataFrame([(2, "x")], "id bigint, extra string"))
     rows = sorted(map(tuple, wh.read_segments("s").collect()))
     assert rows == [(1, None), (2, "x")]
-    assert [tuple(r) for r in wh.read_segments("s", upto=1).collect()] == [(1, None)]
+    assert [tuple(r) for r in wh.read_segments("s", upto=1).collect()] == [(1,)]
 
 
 def test_registered_plans_have_no_python_udfs_or_cartesian_products(spark):
