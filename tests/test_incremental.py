@@ -86,3 +86,17 @@ def test_null_key_batch_is_refused_and_target_stays(spark):
         model.run(2, spark.createDataFrame([(None, "x"), (3, "c")], "id bigint, v string"))
     assert sorted(map(tuple, wh.read("t").collect())) == [(1, "a"), (2, "b")]
     assert model.applied() == 1
+
+
+def test_month_partitioned_runs_match_and_touch_only_their_months(spark):
+    folder = data_dir()
+    assert_same(I.incremental_orders_by_month(spark, folder).select(*COLS), I.LATEST_BY_BATCH_SQL, folder)
+    wh = Warehouse.in_shared_dir(spark, "months")
+    model = I.IncrementalModel(wh, "t", ["id"], partition_col="m")
+    model.run(1, spark.createDataFrame([(1, "a", "2024-01"), (2, "b", "2024-02")], "id bigint, v string, m string"))
+    first = wh.partitions("t")
+    model.run(2, spark.createDataFrame([(2, "c", "2024-02"), (3, "d", "2024-03")], "id bigint, v string, m string"))
+    second = wh.partitions("t")
+    assert second["2024-01"] == first["2024-01"]
+    assert second["2024-02"] != first["2024-02"]
+    assert sorted(map(tuple, wh.read("t").collect())) == [(1, "a", "2024-01"), (2, "c", "2024-02"), (3, "d", "2024-03")]

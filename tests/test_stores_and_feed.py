@@ -73,3 +73,21 @@ def test_contract_write_and_refusal(spark):
     bad = spark.createDataFrame([(1, "x")], "order_id int, status string")
     with pytest.raises(ContractError):
         enforce_contract(bad, ST.ORDER_CONTRACT)
+
+
+def test_retention_drops_and_keeps_whole_partitions(spark):
+    from wharf.sinks.retention import expire_partitions
+    from wharf.sinks.warehouse import Warehouse
+
+    wh = Warehouse.in_shared_dir(spark, "ttl")
+    rows = [(1, dt.datetime(2025, 1, 5), "2025-01"), (2, dt.datetime(2025, 5, 20), "2025-05"),
+            (3, dt.datetime(2025, 6, 20), "2025-06"), (4, None, "none"), (5, dt.datetime(2025, 7, 2), "2025-07")]
+    wh.write_partitions("p", spark.createDataFrame(rows, "id bigint, t timestamp_ntz, m string"), "m", key=["id"])
+    before = wh.partitions("p")
+    expire_partitions(wh, "p", "t", dt.timedelta(days=30), dt.datetime(2025, 7, 1), "m")
+    after = wh.partitions("p")
+    assert "2025-01" not in after and "2025-05" not in after
+    assert after["2025-06"] == before["2025-06"] and after["2025-07"] == before["2025-07"]
+    assert sorted(r.id for r in wh.read("p").collect()) == [3, 4, 5]
+    expire_partitions(wh, "p", "t", dt.timedelta(days=30), dt.datetime(2025, 7, 1), "m")
+    assert sorted(r.id for r in wh.read("p").collect()) == [3, 4, 5]

@@ -55,11 +55,12 @@ class IncrementalModel:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: list[str], mode: str = "ignore",
-                 staging: str = "view", watermark: str | None = None):
+                 staging: str = "view", watermark: str | None = None, partition_col: str | None = None):
         if staging not in ("view", "table"):
             raise ValueError("staging must be 'view' or 'table'")
         self.wh, self.name, self.key = warehouse, name, list(key)
         self.mode, self.staging, self.watermark = mode, staging, watermark
+        self.partition_col = partition_col
 
     @property
     def staging_name(self) -> str:
@@ -99,21 +100,39 @@ class IncrementalModel:
             return self.wh.read(self.name)
         if not self.wh.exists(self.name):
             staged = self._stage(batch, None)
-            result = self.wh.write(self.name, staged, key=self.key,
-                                   props={"batch_id": batch_id, "high_water": self._mark_after(staged, None)})
+            props = {"batch_id": batch_id, "high_water": self._mark_after(staged, None)}
+            if self.partition_col:
+                result = self.wh.write_partitions(self.name, staged, self.partition_col, key=self.key, props=props)
+            else:
+                result = self.wh.write(self.name, staged, key=self.key, props=props)
         else:
             target = self.wh.read(self.name)
             mark = self.high_water()
             if self.watermark and mark is not None:
                 batch = batch.where(F.col(self.watermark) > F.lit(mark))
             staged = self._stage(batch, target)
-            merged = merge_with_schema_change(target, staged, self.key, self.mode)
-            result = self.wh.write(self.name, merged, key=self.key, key_source=staged,
-                                   props={"batch_id": batch_id, "high_water": self._mark_after(staged, mark)})
+            if self.partition_col:
+                result = self._merge_partitions(staged, batch_id, mark)
+            else:
+                merged = merge_with_schema_change(target, staged, self.key, self.mode)
+                result = self.wh.write(self.name, merged, key=self.key, key_source=staged,
+                                       props={"batch_id": batch_id, "high_water": self._mark_after(staged, mark)})
         if self.staging == "table":
             self.wh.drop(self.staging_name)
         return result
 
+    def _merge_partitions(self, staged: DataFrame, batch_id: int, mark: dt.datetime | None) -> DataFrame:
+        """Upsert into only the partitions the batch touches; the rest carry over unread.
+
+        A key must stay in one partition (here: an order keeps its order
+        month), so the rows it replaces are in the partitions it touches.
+        """
+        touched = [r[0] for r in staged.select(self.partition_col).distinct().collect()]
+        current = self.wh.read(self.name, partitions=touched)
+        merged = merge_with_schema_change(current, staged, self.key, self.mode)
+        return self.wh.write_partitions(self.name, merged, self.partition_col, key=self.key, key_source=staged,
+                                        props={"batch_id": batch_id, "high_water": self._mark_after(staged, mark)})
+
     def run_pending(self, batches: Iterable[tuple[int, DataFrame]], max_runs: int | None = None) -> DataFrame:
         """Apply, in order, every batch after the last applied one (at most ``max_runs``)."""
         done = 0
@@ -158,6 +177,14 @@ def incremental_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_feed(spark, feed_batches(_feed(spark, data_dir)))
 
 
+def incremental_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``incremental_orders``, stored by order month: each run rewrites only the months its batch touches."""
+    wh = Warehouse.in_shared_dir(spark, "incremental")
+    model = IncrementalModel(wh, "orders", ["order_id"], partition_col="order_month")
+    feed = _feed(spark, data_dir).withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+    return model.run_pending(feed_batches(feed, [*ORDER_COLUMNS, "order_month"])).select(*ORDER_COLUMNS)
+
+
 def incremental_orders_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``incremental_orders``, freezing each batch into a staging table first."""
     return run_feed(spark, feed_batches(_feed(spark, data_dir)), staging="table")

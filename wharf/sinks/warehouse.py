@@ -20,6 +20,7 @@ superseded.
 from __future__ import annotations
 
 import json
+import urllib.parse
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -31,6 +32,12 @@ from wharf.sinks import fs
 
 _VERSION_PREFIX = "v="
 _PROPS = "_wharf.json"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_name(value) -> str:
+    """The manifest name of a partition value (NULL has Spark's default-partition name)."""
+    return NULL_PARTITION if value is None else str(value)
 
 
 class Warehouse:
@@ -84,8 +91,12 @@ class Warehouse:
         return self.kind(name) is not None
 
     # ---------------------------------------------------------------- read
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """The newest committed version of a table, or the current result of a view."""
+    def read(self, name: str, version: int | None = None, partitions: Sequence | None = None) -> DataFrame:
+        """The newest committed version of a table, or the current result of a view.
+
+        For a partition-scoped table, ``partitions`` restricts the read to
+        those partition values (only their folders are listed and scanned).
+        """
         version = self.latest_version(name) if version is None else version
         if version is None:
             raise LookupError(f"no table or view named {name!r} in {self.root}")
@@ -97,6 +108,15 @@ class Warehouse:
         if record["kind"] != "table":
             raise LookupError(f"{name!r} was dropped")
         schema = T.StructType.fromJson(json.loads(record["schema"]))
+        if record.get("parts") is not None:
+            parts = record["parts"]
+            if partitions is not None:
+                wanted = {partition_name(v) for v in partitions}
+                parts = {v: p for v, p in parts.items() if v in wanted}
+            folders = [f"{self.table_path(name)}/{p}" for p in sorted(parts.values())]
+            if not folders:
+                return self.spark.createDataFrame([], schema)
+            return self.spark.read.schema(schema).parquet(*folders).select(*[F.col(f.name) for f in schema.fields])
         path = self._version_path(name, version)
         df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
         return df.select(*[F.col(f.name) for f in schema.fields])
@@ -220,6 +240,71 @@ class Warehouse:
                 fs.delete(self.spark, path)
                 self._made.discard(path)
 
+    # ---------------------------------------------------- partition-scoped
+    def partitions(self, name: str, version: int | None = None) -> dict[str, str]:
+        """``{partition value: folder}`` of a partition-scoped table version."""
+        record = self.props(name, version)
+        return dict(record.get("parts") or {})
+
+    def write_partitions(self, name: str, df: DataFrame, partition_col: str, replace: Sequence[str] = (),
+                         key: Sequence[str] | None = None, key_source: DataFrame | None = None,
+                         sort_by: Sequence[str] | None = None, props: dict | None = None,
+                         key_verified: bool = False) -> DataFrame:
+        """Commit a version in which only some partitions change.
+
+        ``df`` holds the complete new rows of every partition it touches;
+        those partitions replace the previous version's.  Partitions named
+        in ``replace`` that ``df`` leaves without rows are dropped.  Every
+        other partition carries over by reference, unread and uncopied.
+        The partition value is kept inside the files as well, so a version
+        is read as one scan over its listed folders.
+        """
+        previous = self.latest_version(name)
+        old_parts = {}
+        if previous is not None and self.kind(name) == "table":
+            if self.props(name).get("parts") is None:
+                raise ValueError(f"{name} is not partition-scoped; rewrite it whole first")
+            old_parts = self.partitions(name)
+        tmp = f"{self.table_path(name)}/_tmp-{uuid.uuid4().hex}"
+        self._made.add(tmp)
+        try:
+            out = df.withColumn("__part", F.col(partition_col).cast("string"))
+            out = out.sortWithinPartitions("__part", *(sort_by or []))
+            out.write.mode("overwrite").partitionBy("__part").parquet(tmp)
+            if key and not key_verified:
+                keyed = key_source if key_source is not None else \
+                    self.spark.read.schema(df.schema).parquet(tmp)
+                bad = primary_key(keyed.select(*key), key)
+                if not bad.isEmpty():
+                    raise KeyViolation(f"{name}: NULL or repeated key {list(key)}")
+            version = (previous or 0) + 1
+            written = {}
+            for entry in fs.list_names(self.spark, tmp):
+                if entry.startswith("__part="):
+                    value = urllib.parse.unquote(entry[len("__part="):])
+                    written[value] = f"{_VERSION_PREFIX}{version:08d}/{entry}"
+            dropped = {partition_name(v) for v in replace}
+            parts = {v: p for v, p in old_parts.items() if v not in written and v not in dropped}
+            parts.update(written)
+            record = {"kind": "table", "schema": df.schema.json(), "key": list(key) if key else None,
+                      "partition_by": [partition_col], "parts": parts, "props": props or {}}
+            fs.write_text(self.spark, f"{tmp}/{_PROPS}", json.dumps(record))
+            if not fs.rename(self.spark, tmp, self._version_path(name, version)):
+                raise RuntimeError(f"another writer committed {name} version {version} first")
+        except BaseException:
+            fs.delete(self.spark, tmp)
+            raise
+        self._made.discard(tmp)
+        self._made.add(self._version_path(name, version))
+        # Versions this store wrote that no partition of the new version still uses are removed.
+        used = {p.split("/", 1)[0] for p in parts.values()}
+        for old in self.versions(name)[:-1]:
+            old_path = self._version_path(name, old)
+            if old_path in self._made and f"{_VERSION_PREFIX}{old:08d}" not in used:
+                fs.delete(self.spark, old_path)
+                self._made.discard(old_path)
+        return self.read(name)
+
     # ------------------------------------------------------------ segments
     def append_segment(self, name: str, segment: int, df: DataFrame, props: dict | None = None) -> bool:
         """Append rows to an append-only table as segment ``segment``, committed by rename.
