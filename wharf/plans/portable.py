@@ -18,7 +18,8 @@ TRUNC_PARTS = list(W.dates.TRUNC_PARTS)
 
 
 def _customers(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    return read_table(spark, data_dir, "shop_customers", ["id", *columns]).dropDuplicates(["id"])
+    """One row per customer id: repeated export rows are exact copies, so a hash distinct suffices."""
+    return read_table(spark, data_dir, "shop_customers", ["id", *columns]).distinct()
 
 
 # ------------------------------------------------------------------ strings
@@ -140,6 +141,13 @@ def order_update_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
                      W.timestamp_add("updated_at", -250, "microsecond").alias("minus_250_microseconds"))
 
 
+def payments_before_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payment: whether it was made before the current time and date (a clock range check)."""
+    df = read_table(spark, data_dir, "shop_payments", ["id", "created_at"])
+    return df.select("id", (F.col("created_at") <= W.dates.current_timestamp_utc()).alias("before_now"),
+                     (F.to_date("created_at") <= W.dates.current_date_utc()).alias("on_or_before_today"))
+
+
 # ------------------------------------------------------------------- arrays
 def order_tag_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """[status, channel] as a typed text array, and a typed empty array."""
@@ -238,5 +246,7 @@ ORDER_TAGS_APPENDED_SQL = "select id, list_append([channel], status) as tags fro
 ORDER_TAGS_CONCATENATED_SQL = "select id, list_concat([status, channel], [status]) as joined from shop_orders"
 BUYERS_WITH_RETURNS_SQL = """select user_id, bool_or(status = 'returned') as has_return, count(*) as n_orders
   from shop_orders where user_id is not null group by user_id"""
+PAYMENTS_BEFORE_NOW_SQL = """select id, created_at <= localtimestamp as before_now,
+  cast(created_at as date) <= current_date as on_or_before_today from shop_payments"""
 FEED_ORDER_DATES_SQL = """select order_id, any_value(order_date) as order_date, count(*) as num_rows
   from order_batches group by order_id"""
