@@ -28,6 +28,9 @@ def _one(spark, expr, schema, row):
     (T(2020, 1, 1, 0, 0, 0, 999999), T(2020, 1, 1, 0, 0, 1, 0), "microseconds", 1),
     (T(2020, 1, 1), T(2019, 12, 31, 23), "Day", -1),
     (None, T(2020, 1, 1), "day", None),
+    (T(9999, 12, 31, 23, 59, 59, 999998), T(9999, 12, 31, 23, 59, 59, 999999), "microsecond", 1),
+    (T(9999, 12, 31, 23, 59, 58, 999999), T(9999, 12, 31, 23, 59, 59, 0), "millisecond", 1),
+    (T(1969, 12, 31, 23, 59, 59, 999999), T(1970, 1, 1), "second", 1),
 ])
 def test_datediff_counts_boundaries(spark, a, b, part, want):
     got = _one(spark, W.datediff("a", "b", part), "a timestamp_ntz, b timestamp_ntz", (a, b))

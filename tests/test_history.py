@@ -180,3 +180,17 @@ def test_status_durations_match_simulation(spark):
     want = [(k[0], k[1], d, n) for k, (d, n) in acc.items()]
     got = H.order_status_durations(spark, folder).collect()
     assert norm_rows([tuple(r) for r in got]) == norm_rows(want)
+
+
+def test_history_does_not_depend_on_the_session_zone(spark):
+    folder = data_dir("sf0.001")
+    utc = sorted(map(tuple, H.orders_snapshot_timestamp_invalidate(spark, folder).collect()))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = sorted(map(tuple, H.orders_snapshot_timestamp_invalidate(spark, folder).collect()))
+        as_of = sorted(map(tuple, H.orders_as_of(spark, folder).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert shifted == utc
+    assert as_of == sorted(map(tuple, H.orders_as_of(spark, folder).collect()))

@@ -6,6 +6,8 @@ results never depend on the session time zone.  Weeks start on Monday.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, functions as F
 
 _MICROS = {
@@ -29,6 +31,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz(value: dt.datetime | dt.date) -> Column:
+    """A zone-less timestamp literal built from its text.
+
+    ``F.lit`` of a Python datetime becomes a zoned timestamp read in the
+    Python process's local zone; going through text keeps the wall-clock
+    value whatever the process and session zones are.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _part(part: str, allowed: tuple[str, ...], plurals: bool = True) -> str:
     p = part.strip().lower()
     if plurals and p.endswith("s") and p[:-1] in allowed:
@@ -59,11 +73,6 @@ def add_micros(c: Column | str, micros: Column | int) -> Column:
     return as_timestamp(c) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), m.cast("decimal(38,6)") / 1_000_000)
 
 
-def _drop_fraction(t: Column) -> Column:
-    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
-                                F.second(t).cast("decimal(8,6)"))
-
-
 def dateadd(part: str, n: Column | int | None, c: Column | str) -> Column:
     """Add ``n`` units of ``part``; a NULL ``n`` counts as 0.
 
@@ -120,12 +129,18 @@ def _unit_number(part: str, c: Column | str) -> Column:
         return F.year(t).cast("bigint") * 12 + F.month(t)
     if part == "week":
         days = F.datediff(F.to_date(t), F.lit(_WEEK_ORIGIN).cast("date")).cast("bigint")
-        return F.floor(days / 7).cast("bigint")
+        return floor_div(days, 7)
     if part == "day":
         return F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
     k = _MICROS[part]
     u = epoch_micros(t)
-    return F.floor(u / k).cast("bigint") if k > 1 else u
+    return floor_div(u, k) if k > 1 else u
+
+
+def floor_div(n: Column, k: int) -> Column:
+    """Exact integer division rounding down (also for negative ``n``)."""
+    exact = n - F.pmod(n, F.lit(k))
+    return (exact.cast("decimal(20,0)") / k).cast("bigint")
 
 
 def datediff(first: Column | str, second: Column | str, part: str) -> Column:

@@ -23,6 +23,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
+from wharf.functions.dates import ntz
 
 STRATEGIES = ("check", "timestamp")
 HARD_DELETES = ("ignore", "invalidate", "new_record")
@@ -84,13 +85,13 @@ def is_open(spec: SnapshotSpec, valid_to: Column) -> Column:
     """One open test everywhere: NULL end, or the configured far-future end."""
     if spec.open_until is None:
         return valid_to.isNull()
-    return valid_to.isNull() | (valid_to == F.lit(spec.open_until).cast("timestamp_ntz"))
+    return valid_to.isNull() | (valid_to == ntz(spec.open_until))
 
 
 def _open_end(spec: SnapshotSpec) -> Column:
     if spec.open_until is None:
         return F.lit(None).cast("timestamp_ntz")
-    return F.lit(spec.open_until).cast("timestamp_ntz")
+    return ntz(spec.open_until)
 
 
 def _checked(spec: SnapshotSpec, source_cols: list[str]) -> list[str]:
@@ -102,7 +103,7 @@ def _checked(spec: SnapshotSpec, source_cols: list[str]) -> list[str]:
 def initial_history(source: DataFrame, t: dt.datetime, spec: SnapshotSpec) -> DataFrame:
     """First run: every source row becomes an open version."""
     n = spec.names
-    start = (F.col(spec.updated_at) if spec.strategy == "timestamp" else F.lit(t)).cast("timestamp_ntz")
+    start = (F.col(spec.updated_at) if spec.strategy == "timestamp" else ntz(t)).cast("timestamp_ntz")
     payload = list(source.columns)
     cols = [key_and_time_id([F.col(k) for k in spec.key], start).alias(n["scd_id"]),
             *[F.col(c) for c in payload],
@@ -145,7 +146,7 @@ def _compare(open_versions: DataFrame, source: DataFrame, t: dt.datetime, spec:
     has_s = F.col("s__present").isNotNull()
     o_deleted = F.coalesce(F.col(f"o__{n['is_deleted']}"), F.lit(False)) \
         if spec.hard_deletes == "new_record" else F.lit(False)
-    t_lit = F.lit(t).cast("timestamp_ntz")
+    t_lit = ntz(t)
 
     if spec.strategy == "check":
         checked = _checked(spec, src_payload)

@@ -20,6 +20,7 @@ from wharf.operators import scd2
 from wharf.operators.checks import KeyViolation, primary_key
 from wharf.sinks.warehouse import Warehouse
 from wharf.sources.scan import read_table
+from wharf.functions.dates import ntz
 
 IMAGE_COLUMNS = ["order_id", "customer_id", "order_date", "status", "amount", "updated_at"]
 FAR_FUTURE = dt.datetime(9999, 12, 31)
@@ -121,7 +122,7 @@ def split_images(images: DataFrame, columns: list[str] | None = None) -> Iterato
     """``(image_at, rows)`` per image in time order; each read prunes to one image."""
     cols = columns or [c for c in IMAGE_COLUMNS if c in images.columns]
     for t in image_times(images):
-        yield t, images.where(F.col("image_at") == F.lit(t)).select(*cols)
+        yield t, images.where(F.col("image_at") == ntz(t)).select(*cols)
 
 
 def _images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +193,7 @@ def snapshot_init(spark: SparkSession, data_dir: str) -> DataFrame:
     first = images.agg(F.min("image_at")).first()[0]
     spec = order_spec()
     wh = Warehouse.in_shared_dir(spark, "history")
-    rows = images.where(F.col("image_at") == F.lit(first)).select(*IMAGE_COLUMNS)
+    rows = images.where(F.col("image_at") == ntz(first)).select(*IMAGE_COLUMNS)
     return _out(wh.write("orders_snapshot", scd2.initial_history(rows, first, spec), key=["scd_id"]), spec)
 
 
@@ -229,7 +230,7 @@ def orders_as_of(spark: SparkSession, data_dir: str, offset: dt.timedelta = dt.t
 
 def point_in_time(history: DataFrame, moments: list[dt.datetime]) -> DataFrame:
     """One row per version and moment it was valid at: valid_from <= m < valid_to (open: no end)."""
-    arr = F.array(*[F.lit(m).cast("timestamp_ntz") for m in moments])
+    arr = F.array(*[ntz(m) for m in moments])
     covered = F.filter(arr, lambda m: (F.col("valid_from") <= m) & (F.col("valid_to").isNull() | (F.col("valid_to") > m)))
     return history.select(F.explode(covered).alias("as_of"), *IMAGE_COLUMNS)
 
@@ -246,7 +247,7 @@ def status_durations(history: DataFrame, end: dt.datetime) -> DataFrame:
     """Per key and non-NULL status: summed version spans in microseconds and the version count."""
     from wharf.functions.dates import epoch_micros
 
-    stop = F.coalesce(F.col("valid_to"), F.lit(end).cast("timestamp_ntz"))
+    stop = F.coalesce(F.col("valid_to"), ntz(end))
     span = epoch_micros(stop) - epoch_micros("valid_from")
     return (history.where(F.col("status").isNotNull())
             .groupBy("order_id", "status")

@@ -20,6 +20,7 @@ from wharf.operators.upsert import latest_per_key, merge_with_schema_change
 from wharf.session import run_folder
 from wharf.sinks.warehouse import Warehouse
 from wharf.sources.scan import read_table
+from wharf.functions.dates import ntz
 
 ORDER_COLUMNS = ["order_id", "user_id", "order_date", "status", "updated_at", "channel", "batch_id"]
 
@@ -109,7 +110,7 @@ class IncrementalModel:
             target = self.wh.read(self.name)
             mark = self.high_water()
             if self.watermark and mark is not None:
-                batch = batch.where(F.col(self.watermark) > F.lit(mark))
+                batch = batch.where(F.col(self.watermark) > ntz(mark))
             staged = self._stage(batch, target)
             if self.partition_col:
                 result = self._merge_partitions(staged, batch_id, mark)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, functions as F
+from wharf.functions.dates import ntz
 
 
 def kept(col: str, ttl: dt.timedelta, as_of: dt.datetime) -> Column:
@@ -13,7 +14,7 @@ def kept(col: str, ttl: dt.timedelta, as_of: dt.datetime) -> Column:
     Written as ``col > as_of - ttl``, a comparison with a constant, so the
     filter reaches the Parquet scan and prunes time partitions.
     """
-    cutoff = F.lit(as_of - ttl).cast("timestamp_ntz")
+    cutoff = ntz(as_of - ttl)
     return F.col(col).isNull() | (F.col(col) > cutoff)
 
 

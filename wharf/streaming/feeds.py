@@ -19,6 +19,7 @@ from wharf.plans.feed import validate
 from wharf.plans.history import History
 from wharf.plans.shop import dollars
 from wharf.sinks.warehouse import Warehouse
+from wharf.functions.dates import ntz
 
 
 def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -114,7 +115,7 @@ def snapshot_micro_batches(stream: DataFrame, history: History, checkpoint: str,
 
     def handle(batch: DataFrame, epoch: int) -> None:
         times = [r[0] for r in batch.select("image_at").distinct().orderBy("image_at").collect()]
-        history.run_all((t, batch.where(F.col("image_at") == F.lit(t)).select(*columns)) for t in times)
+        history.run_all((t, batch.where(F.col("image_at") == ntz(t)).select(*columns)) for t in times)
 
     run_until_caught_up(stream, handle, checkpoint)
     return history.read()
