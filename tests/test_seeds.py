@@ -131,7 +131,7 @@ def test_seed_load_writes_tables_and_refuses_null_keys(spark):
     bodies = [(1, "p_1.csv", "id,v\n1,a\n2,b\n1,c\n"), (2, "p_2.csv", "id,v\n,x\n3,y\n"), (3, "e_3.csv", "id,v\n")]
     files = spark.createDataFrame(bodies, "file_id bigint, file_name string, body string")
     out = S.load_seeds(Warehouse.in_shared_dir(spark, "seed-test"), files)
-    assert out["refused"] == [2]
+    assert [r.file_id for r in out["refused"].collect()] == [2]
     rows = sorted(map(tuple, out["tables"]["seed_p"].select("file_id", "id", "v").collect()))
     assert rows == [(1, 1, "c"), (1, 2, "b")]
     assert out["tables"]["seed_e"].count() == 0

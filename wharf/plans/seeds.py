@@ -10,6 +10,7 @@ anything of it is written.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
@@ -21,12 +22,6 @@ from wharf.sources import csv_seed
 from wharf.sources.scan import read_table
 
 
-def file_kind(file_name: str) -> str:
-    """``payments_00003.csv`` -> ``payments``."""
-    stem = file_name.rsplit(".", 1)[0]
-    return stem.rsplit("_", 1)[0] if "_" in stem else stem
-
-
 def files_of_kind(files: DataFrame, kind: str) -> DataFrame:
     return files.where(F.col("file_name").startswith(f"{kind}_"))
 
@@ -45,44 +40,50 @@ def keep_last_record(wide: DataFrame, key: list[str]) -> DataFrame:
     return latest_per_key(wide, key, ["record_no"])
 
 
+def file_layouts(files: DataFrame, types: DataFrame, overrides: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Per file: its kind and a layout signature (column names and final types, in order)."""
+    kind = F.regexp_extract("file_name", r"^(.*)_[^_]*$", 1)
+    kinds = files.select("file_id", F.when(kind == "", F.regexp_replace("file_name", r"\.[^.]*$", ""))
+                         .otherwise(kind).alias("kind"))
+    typed = types.join(kinds, "file_id")
+    final = F.col("column_type")
+    for k, declared in overrides.items():
+        for column, t in declared.items():
+            final = F.when((F.col("kind") == k) & (F.col("column_name") == column), F.lit(t)).otherwise(final)
+    entry = F.struct("column_no", "column_name", final.alias("column_type"))
+    return (typed.groupBy("file_id", "kind").agg(F.sort_array(F.collect_list(entry)).alias("columns"))
+            .withColumn("signature", F.to_json("columns")))
+
+
 def load_seeds(warehouse: Warehouse, files: DataFrame,
                overrides: Mapping[str, Mapping[str, str]] | None = None) -> dict:
     """Load every file into a typed table keyed by its first column.
 
-    Returns ``{"tables": {name: stored rows}, "refused": [file ids with a NULL key]}``.
-    ``overrides`` maps a file kind to declared column types.
+    Files of one kind with the same layout go into one table, partitioned by
+    file.  Only the distinct layouts reach the driver (one per kind and
+    header), never per-file metadata.  A file with an empty key on any
+    record is refused whole.  Returns ``{"tables": {name: stored rows},
+    "refused": DataFrame of refused file ids}``.
     """
     overrides = overrides or {}
     files = files.select("file_id", "file_name", "body")
     fields = csv_seed.parse_fields(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        types = csv_seed.infer_types(files, fields)
-        meta = types.join(files.select("file_id", "file_name"), "file_id").collect()
-        layouts: dict[tuple, list[int]] = {}
-        names: dict[int, str] = {}
-        per_file: dict[int, list] = {}
-        for r in meta:
-            per_file.setdefault(r["file_id"], []).append(r)
-            names[r["file_id"]] = r["file_name"]
-        for file_id, cols in per_file.items():
-            kind = file_kind(names[file_id])
-            declared = overrides.get(kind, {})
-            layout = tuple((c["column_name"], declared.get(c["column_name"], c["column_type"]))
-                           for c in sorted(cols, key=lambda c: c["column_no"]))
-            layouts.setdefault((kind, layout), []).append(file_id)
-        # Files whose key (first column) is empty on some record are refused whole,
-        # found for all files in one pass.
-        refused = sorted(r[0] for r in fields.where((F.col("record_no") > 0) & (F.col("column_no") == 1)
-                                                    & F.col("value").isNull())
-                         .select("file_id").distinct().collect())
+        layouts = file_layouts(files, csv_seed.infer_types(files, fields), overrides)
+        refused = fields.where((F.col("record_no") > 0) & (F.col("column_no") == 1) & F.col("value").isNull()) \
+            .select("file_id").distinct()
+        accepted = layouts.join(refused, "file_id", "left_anti")
+        groups = accepted.select("kind", "signature").distinct().orderBy("kind", "signature").collect()
         tables = {}
-        for i, ((kind, layout), ids) in enumerate(sorted(layouts.items(), key=lambda kv: (kv[0][0], min(kv[1])))):
-            ids = [f for f in ids if f not in refused]
-            long = fields.where((F.col("record_no") > 0) & F.col("file_id").isin(ids))
-            wide = csv_seed.typed_table(long, list(layout))
-            key = layout[0][0]
+        for i, g in enumerate(groups):
+            columns = [(c["column_name"], c["column_type"]) for c in json.loads(g["signature"])]
+            members = accepted.where((F.col("kind") == g["kind"]) & (F.col("signature") == g["signature"])) \
+                .select("file_id")
+            long = fields.where(F.col("record_no") > 0).join(members, "file_id", "left_semi")
+            wide = csv_seed.typed_table(long, columns)
+            key = columns[0][0]
             rows = keep_last_record(wide, ["file_id", key]).drop("record_no")
-            name = f"seed_{kind}" if f"seed_{kind}" not in tables else f"seed_{kind}_{i}"
+            name = f"seed_{g['kind']}" if f"seed_{g['kind']}" not in tables else f"seed_{g['kind']}_{i}"
             tables[name] = warehouse.write(name, rows, key=["file_id", key], partition_by=["file_id"])
         return {"tables": tables, "refused": refused}
     finally:
