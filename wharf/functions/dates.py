@@ -138,9 +138,15 @@ def _unit_number(part: str, c: Column | str) -> Column:
 
 
 def floor_div(n: Column, k: int) -> Column:
-    """Exact integer division rounding down (also for negative ``n``)."""
-    exact = n - F.pmod(n, F.lit(k))
-    return (exact.cast("decimal(20,0)") / k).cast("bigint")
+    """Exact integer division rounding down (also for negative ``n``).
+
+    A floating-point quotient is within one of the answer for any 64-bit
+    ``n``; one exact integer remainder test corrects it.  Everything stays
+    in long and double arithmetic inside generated code.
+    """
+    q0 = F.floor(n / F.lit(k)).cast("bigint")
+    r = n - q0 * k
+    return F.when(r < 0, q0 - 1).when(r >= k, q0 + 1).otherwise(q0)
 
 
 def datediff(first: Column | str, second: Column | str, part: str) -> Column:
