@@ -3,10 +3,8 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
-
 from wharf.operators import scd2
-from wharf.operators.checks import KeyViolation, table_diff
+from wharf.operators.checks import KeyViolation, expression, table_diff
 from wharf.operators.upsert import SchemaChangeError, latest_per_key, merge_with_schema_change
 from wharf.plans.history import History, RunOrderError
 from wharf.plans.incremental import IncrementalModel, StagingTypeError
@@ -118,3 +116,12 @@ def test_sentinel_versions_close_like_open_ones(spark):
     h.run(spark.createDataFrame([(1, "z")], schema), T(2024, 1, 2))
     got = rows(h.read().select("id", "v", "valid_to"))
     assert got == [(1, "a", T(2024, 1, 2)), (1, "z", end), (2, "b", T(2024, 1, 2))]
+
+
+def test_expression_check_and_history_split(spark):
+    df = spark.createDataFrame([(1, 5), (2, -1), (3, None)], "id bigint, amount bigint")
+    assert sorted(r.id for r in expression(df, "amount >= 0").collect()) == [2, 3]
+    spec = scd2.SnapshotSpec(key=("id",), open_until=T(9999, 12, 31))
+    hist = spark.createDataFrame([(1, T(9999, 12, 31)), (1, T(2024, 1, 2)), (2, None)], "id bigint, valid_to timestamp_ntz")
+    opened, closed = scd2.split_history(hist, spec)
+    assert sorted(r.id for r in opened.collect()) == [1, 2] and [r.id for r in closed.collect()] == [1]

@@ -6,7 +6,6 @@ import io
 import re
 
 import pandas as pd
-import pytest
 
 from wharf.plans import seeds as S
 from wharf.sources import csv_seed

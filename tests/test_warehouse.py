@@ -1,7 +1,6 @@
 """The table store: versions, failed writes, views, drops, segments."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from wharf.operators.checks import KeyViolation
 from wharf.sinks.warehouse import Warehouse

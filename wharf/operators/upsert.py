@@ -45,15 +45,6 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return kept.unionByName(batch.select(*target.columns))
 
 
-def upsert_newer(target: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Upsert that keeps, per key, whichever of the target and batch rows is greater by ``order_by``.
-
-    Applying the same batch twice, or a batch cut into pieces in any order,
-    gives the same table.
-    """
-    return latest_per_key(target.unionByName(batch, allowMissingColumns=True), keys, order_by)
-
-
 def reconcile(target_schema: T.StructType, batch: DataFrame, mode: str = "ignore") -> tuple[DataFrame, list[str]]:
     """Fit a batch to the target's columns under a schema-change mode.
 

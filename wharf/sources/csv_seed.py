@@ -36,8 +36,6 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIMESTAMP_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)(Z|[+-][0-9]{2}:[0-9]{2})?$"
 INTERVAL_TEXT = r"^(([0-9]+) days?, )?([0-9]+):([0-9]{2}):([0-9]{2})(\.([0-9]{1,6}))?$"
 
-TYPE_ORDER = ("bigint", "double", "boolean", "date", "timestamp", "interval", "string")
-
 
 def parse_fields(files: DataFrame) -> DataFrame:
     """Every field of every record, header included: ``file_id, record_no, column_no, value``.
