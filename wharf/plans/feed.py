@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from wharf.operators import checks
 from wharf.operators.upsert import latest_per_key
@@ -39,13 +38,21 @@ def validate(feed: DataFrame, customer_ids: DataFrame) -> DataFrame:
 
 def route(warehouse: Warehouse, validated: DataFrame, clean: str = "order_changes_clean",
           quarantine: str = "order_changes_quarantine") -> DataFrame:
-    """Write accepted rows (feed columns) and rejected rows (with reason); return both as one result."""
-    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
+    """Write accepted rows (feed columns) and rejected rows (with reason); return both as one result.
+
+    The validated feed is written once, split by outcome, and each half is
+    committed as its table, so every row lands in exactly one of them.
+    """
+    scratch = warehouse.scratch_folder(clean)
     try:
-        good = warehouse.write(clean, validated.where(F.col("reason").isNull()).drop("reason"))
-        bad = warehouse.write(quarantine, validated.where(F.col("reason").isNotNull()))
+        validated.withColumn("__accepted", F.col("reason").isNull()).write.partitionBy("__accepted").parquet(scratch)
+        full = validated.schema
+        feed_only = T.StructType([f for f in full.fields if f.name != "reason"])
+        warehouse.commit_folder(clean, f"{scratch}/__accepted=true", feed_only)
+        warehouse.commit_folder(quarantine, f"{scratch}/__accepted=false", full)
     finally:
-        validated.unpersist()
+        warehouse.discard(scratch)
+    good, bad = warehouse.read(clean), warehouse.read(quarantine)
     return good.withColumn("reason", F.lit(None).cast("string")).unionByName(bad)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from wharf.operators.upsert import latest_per_key, upsert
 from wharf.plans.feed import validate
@@ -92,12 +92,19 @@ def quarantine_micro_batches(stream: DataFrame, customer_ids: DataFrame, warehou
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        checked = validate(batch, customer_ids).cache()
+        done = warehouse.segments(quarantine)
+        if epoch in done:
+            return
+        checked = validate(batch, customer_ids)
+        scratch = warehouse.scratch_folder(clean)
         try:
-            warehouse.append_segment(clean, epoch, checked.where(F.col("reason").isNull()).drop("reason"))
-            warehouse.append_segment(quarantine, epoch, checked.where(F.col("reason").isNotNull()))
+            checked.withColumn("__accepted", F.col("reason").isNull()).write.partitionBy("__accepted").parquet(scratch)
+            feed_only = T.StructType([f for f in checked.schema.fields if f.name != "reason"])
+            # The quarantine segment is committed last and marks the micro-batch done.
+            warehouse.commit_segment_folder(clean, epoch, f"{scratch}/__accepted=true", feed_only)
+            warehouse.commit_segment_folder(quarantine, epoch, f"{scratch}/__accepted=false", checked.schema)
         finally:
-            checked.unpersist()
+            warehouse.discard(scratch)
 
     run_until_caught_up(stream, handle, checkpoint)
     good = warehouse.read_segments(clean)
