@@ -96,7 +96,7 @@ def table_diff_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.table_diff(a, b, SIX)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------- expected results as SQL (DuckDB)
 QUARANTINE_SQL = """select b.batch_id, b.loaded_at, b.order_id, b.updated_at, b.status, b.user_id,
   case when b.status is null then 'null_status'
        when b.status not in ('placed','shipped','completed','return_pending','returned') then 'bad_status'

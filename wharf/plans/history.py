@@ -254,7 +254,7 @@ def status_durations(history: DataFrame, end: dt.datetime) -> DataFrame:
             .agg(F.sum(span).cast("bigint").alias("duration_us"), F.count(F.lit(1)).alias("n_versions")))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------- expected results as SQL (DuckDB)
 VERSION_IDS_SQL = """select image_at, order_id,
   md5(cast(order_id as varchar) || '|' || strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f')) as scd_id
   from order_images"""

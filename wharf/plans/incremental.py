@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from wharf.operators.checks import KeyViolation
 from wharf.operators.upsert import latest_per_key, merge_with_schema_change
 from wharf.session import run_folder
 from wharf.sinks.warehouse import Warehouse
@@ -52,16 +53,22 @@ class IncrementalModel:
     ``mode`` is the schema-change mode; ``staging='table'`` freezes each
     batch into a staging table before the target is touched and merges from
     it; ``watermark`` names a column whose high-water mark in the target
-    filters later batches to strictly newer rows.
+    filters later batches to strictly newer rows.  With ``latest_by`` the
+    model reduces each batch to its latest row per key itself; keys are then
+    unique by construction and only NULL keys are looked for, in the raw
+    batch rows, before anything is written.  Without it a batch must hold
+    one row per key, which is checked.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: list[str], mode: str = "ignore",
-                 staging: str = "view", watermark: str | None = None, partition_col: str | None = None):
+                 staging: str = "view", watermark: str | None = None, partition_col: str | None = None,
+                 latest_by: list[str] | None = None):
         if staging not in ("view", "table"):
             raise ValueError("staging must be 'view' or 'table'")
         self.wh, self.name, self.key = warehouse, name, list(key)
         self.mode, self.staging, self.watermark = mode, staging, watermark
         self.partition_col = partition_col
+        self.latest_by = list(latest_by) if latest_by else None
 
     @property
     def staging_name(self) -> str:
@@ -94,18 +101,31 @@ class IncrementalModel:
                                            f"target has {target.schema[field.name].dataType.simpleString()}")
         return staged
 
+    def _reduce(self, batch: DataFrame) -> tuple[DataFrame, bool]:
+        """The batch as one row per key, and whether its keys are already verified."""
+        if not self.latest_by:
+            return batch, False
+        missing = F.lit(False)
+        for k in self.key:
+            missing = missing | F.col(k).isNull()
+        if not batch.where(missing).isEmpty():
+            raise KeyViolation(f"{self.name}: batch has a NULL key {self.key}")
+        return latest_per_key(batch, self.key, self.latest_by), True
+
     def run(self, batch_id: int, batch: DataFrame) -> DataFrame:
-        """Apply one batch (already reduced to one row per key) and commit the new target."""
+        """Apply one batch and commit the new target."""
         applied = self.applied()
         if applied is not None and batch_id <= applied:
             return self.wh.read(self.name)
+        batch, verified = self._reduce(batch)
         if not self.wh.exists(self.name):
             staged = self._stage(batch, None)
             props = {"batch_id": batch_id, "high_water": self._mark_after(staged, None)}
             if self.partition_col:
-                result = self.wh.write_partitions(self.name, staged, self.partition_col, key=self.key, props=props)
+                result = self.wh.write_partitions(self.name, staged, self.partition_col, key=self.key, props=props,
+                                                  key_verified=verified)
             else:
-                result = self.wh.write(self.name, staged, key=self.key, props=props)
+                result = self.wh.write(self.name, staged, key=self.key, props=props, key_verified=verified)
         else:
             target = self.wh.read(self.name)
             mark = self.high_water()
@@ -113,16 +133,17 @@ class IncrementalModel:
                 batch = batch.where(F.col(self.watermark) > ntz(mark))
             staged = self._stage(batch, target)
             if self.partition_col:
-                result = self._merge_partitions(staged, batch_id, mark)
+                result = self._merge_partitions(staged, batch_id, mark, verified)
             else:
                 merged = merge_with_schema_change(target, staged, self.key, self.mode)
-                result = self.wh.write(self.name, merged, key=self.key, key_source=staged,
+                result = self.wh.write(self.name, merged, key=self.key, key_source=staged, key_verified=verified,
                                        props={"batch_id": batch_id, "high_water": self._mark_after(staged, mark)})
         if self.staging == "table":
             self.wh.drop(self.staging_name)
         return result
 
-    def _merge_partitions(self, staged: DataFrame, batch_id: int, mark: dt.datetime | None) -> DataFrame:
+    def _merge_partitions(self, staged: DataFrame, batch_id: int, mark: dt.datetime | None,
+                          verified: bool) -> DataFrame:
         """Upsert into only the partitions the batch touches; the rest carry over unread.
 
         A key must stay in one partition (here: an order keeps its order
@@ -132,6 +153,7 @@ class IncrementalModel:
         current = self.wh.read(self.name, partitions=touched)
         merged = merge_with_schema_change(current, staged, self.key, self.mode)
         return self.wh.write_partitions(self.name, merged, self.partition_col, key=self.key, key_source=staged,
+                                        key_verified=verified,
                                         props={"batch_id": batch_id, "high_water": self._mark_after(staged, mark)})
 
     def run_pending(self, batches: Iterable[tuple[int, DataFrame]], max_runs: int | None = None) -> DataFrame:
@@ -143,7 +165,7 @@ class IncrementalModel:
                 continue
             if max_runs is not None and done >= max_runs:
                 break
-            self.run(batch_id, latest_order_rows(rows))
+            self.run(batch_id, rows if self.latest_by else latest_order_rows(rows))
             done += 1
         return self.wh.read(self.name)
 
@@ -169,7 +191,8 @@ def run_feed(spark: SparkSession, batches: Iterable[tuple[int, DataFrame]], mode
              staging: str = "view", watermark: str | None = None) -> DataFrame:
     """Apply every batch to a new incremental orders table; return the final target."""
     wh = Warehouse.in_shared_dir(spark, "incremental")
-    model = IncrementalModel(wh, "orders", ["order_id"], mode=mode, staging=staging, watermark=watermark)
+    model = IncrementalModel(wh, "orders", ["order_id"], mode=mode, staging=staging, watermark=watermark,
+                             latest_by=["updated_at"])
     return model.run_pending(batches)
 
 
@@ -181,7 +204,7 @@ def incremental_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``incremental_orders``, stored by order month: each run rewrites only the months its batch touches."""
     wh = Warehouse.in_shared_dir(spark, "incremental")
-    model = IncrementalModel(wh, "orders", ["order_id"], partition_col="order_month")
+    model = IncrementalModel(wh, "orders", ["order_id"], partition_col="order_month", latest_by=["updated_at"])
     feed = _feed(spark, data_dir).withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
     return model.run_pending(feed_batches(feed, [*ORDER_COLUMNS, "order_month"])).select(*ORDER_COLUMNS)
 
@@ -212,7 +235,7 @@ def incremental_orders_with_restarts(spark: SparkSession, data_dir: str,
     root = run_folder(spark, "incremental-restarts")
     feed = _feed(spark, data_dir)
     for i, stop_at in enumerate(stops):
-        model = IncrementalModel(Warehouse(spark, root), "orders", ["order_id"])
+        model = IncrementalModel(Warehouse(spark, root), "orders", ["order_id"], latest_by=["updated_at"])
         applied = model.applied() or 0
         if i % 2 == 0:
             model.run_pending(feed_batches(feed), max_runs=max(stop_at - applied, 0))
@@ -222,7 +245,7 @@ def incremental_orders_with_restarts(spark: SparkSession, data_dir: str,
             if pending:
                 batch_id, rows = pending[0]
                 _interrupted_write(model, batch_id, latest_order_rows(rows))
-    model = IncrementalModel(Warehouse(spark, root), "orders", ["order_id"])
+    model = IncrementalModel(Warehouse(spark, root), "orders", ["order_id"], latest_by=["updated_at"])
     return model.run_pending(feed_batches(feed))
 
 
@@ -283,7 +306,7 @@ def dedupe_latest_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(_feed(spark, data_dir), ["order_id"], ["updated_at", "batch_id"])
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------- expected results as SQL (DuckDB)
 LATEST_BY_BATCH_SQL = """select order_id, user_id, order_date, status, updated_at, channel, batch_id from (
   select *, row_number() over (partition by order_id order by batch_id desc, updated_at desc) as rn
   from order_batches) where rn = 1"""

@@ -184,7 +184,7 @@ def feed_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
                                       F.count(F.lit(1)).alias("num_rows"))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------- expected results as SQL (DuckDB)
 _DISTINCT_CUSTOMERS = "(select distinct id, first_name, last_name, email from shop_customers)"
 NAME_LENGTHS_SQL = f"""select id, cast(length(first_name) as int) as first_name_chars,
   cast(length(last_name) as int) as last_name_chars, cast(strlen(last_name) as int) as last_name_bytes

@@ -121,7 +121,7 @@ def shop_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     return run_declared_tests(views, customers, orders)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------- expected results as SQL (DuckDB)
 UNIQUE_CUSTOMER_ID_SQL = """select id as unique_field, count(*) as n_records from shop_customers
   where id is not null group by id having count(*) > 1"""
 NOT_NULL_PAYMENT_AMOUNT_SQL = "select * from shop_payments where amount is null"

@@ -194,7 +194,7 @@ def payments_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.publish_view("stg_payments", lambda: stg_payments(read_table(spark, data_dir, "shop_payments")))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------- expected results as SQL (DuckDB)
 # Each statement states what a job returns, over the raw tables as views.
 CUSTOMER_MART_SQL = """
 with customers as (select distinct id, first_name, last_name from shop_customers),

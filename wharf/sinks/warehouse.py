@@ -146,15 +146,17 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(tmp)
         try:
-            written = self.spark.read.schema(df.schema).option("basePath", tmp).parquet(tmp)
+            def written() -> DataFrame:
+                return self.spark.read.schema(df.schema).option("basePath", tmp).parquet(tmp)
+
             if key and not key_verified:
-                keyed = written if key_source is None else key_source
+                keyed = written() if key_source is None else key_source
                 bad = primary_key(keyed.select(*key), key)
                 if not bad.isEmpty():
                     sample = [r.asDict() for r in bad.limit(5).collect()]
                     raise KeyViolation(f"{name}: NULL or repeated key {list(key)}, e.g. {sample}")
             if check is not None:
-                check(written)
+                check(written())
             record = {
                 "kind": "table",
                 "schema": df.schema.json(),

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from wharf.operators.checks import KeyViolation
 from wharf.operators.upsert import latest_per_key, upsert
 from wharf.plans.feed import validate
 from wharf.plans.history import History
@@ -46,12 +47,18 @@ def upsert_micro_batches(stream: DataFrame, warehouse: Warehouse, name: str, key
     def handle(batch: DataFrame, epoch: int) -> None:
         if epoch <= _applied_epoch(warehouse, name):
             return
+        # Keys are unique after the reduction; only a NULL key can break them.
+        missing = F.lit(False)
+        for k in key:
+            missing = missing | F.col(k).isNull()
+        if not batch.where(missing).isEmpty():
+            raise KeyViolation(f"{name}: micro-batch {epoch} has a NULL key {key}")
         latest = latest_per_key(batch, key, order_by)
         if not warehouse.exists(name):
-            warehouse.write(name, latest, key=key, props={"epoch": epoch})
+            warehouse.write(name, latest, key=key, key_verified=True, props={"epoch": epoch})
         else:
             merged = upsert(warehouse.read(name), latest, key)
-            warehouse.write(name, merged, key=key, key_source=latest, props={"epoch": epoch})
+            warehouse.write(name, merged, key=key, key_verified=True, props={"epoch": epoch})
 
     run_until_caught_up(stream, handle, checkpoint)
     return warehouse.read(name)
