@@ -156,3 +156,39 @@ def test_kind_specific_loads(spark):
             "bigint", "bigint", "double", "boolean", "date", "timestamp_ntz", "string"]
         look = S.seed_type_overrides(spark, folder)
         assert dict((f.name, f.dataType.simpleString()) for f in look.schema.fields)["looks_like_a_bool"] == "string"
+
+
+def _write_csv(header, records, line_end):
+    out = io.StringIO(newline="")
+    w = csv.writer(out, lineterminator=line_end, quoting=csv.QUOTE_MINIMAL)
+    w.writerow(header)
+    for rec in records:
+        w.writerow(rec)
+    return out.getvalue()
+
+
+def test_parser_round_trips_generated_files(spark):
+    from hypothesis import HealthCheck, given, settings, strategies as st
+
+    text = st.text(alphabet=st.sampled_from(list('ab ,"\n\r\té東0-.')), max_size=8)
+    table = st.integers(min_value=1, max_value=4).flatmap(
+        lambda n: st.tuples(st.lists(st.text(alphabet="xyz", min_size=1, max_size=3), min_size=n, max_size=n),
+                            st.lists(st.lists(text, min_size=n, max_size=n), max_size=6),
+                            st.sampled_from(["\n", "\r\n"])))
+
+    @settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(table, min_size=1, max_size=4))
+    def check(tables):
+        bodies, want = [], []
+        for file_id, (header, records, line_end) in enumerate(tables, start=1):
+            # A record of one empty field would be a blank line, which is no record at all.
+            records = [r for r in records if not (len(r) == 1 and r[0] == "")]
+            bodies.append((file_id, f"f_{file_id}.csv", _write_csv(header, records, line_end)))
+            for i, rec in enumerate(records, start=1):
+                for j, v in enumerate(rec, start=1):
+                    want.append((file_id, i, j, header[j - 1], v if v != "" else None))
+        files = spark.createDataFrame(bodies, "file_id bigint, file_name string, body string")
+        got = [tuple(r) for r in csv_seed.parse_records(files).collect()]
+        assert norm_rows(got) == norm_rows(want)
+
+    check()
