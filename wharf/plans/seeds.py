@@ -72,7 +72,8 @@ def load_seeds(warehouse: Warehouse, files: DataFrame,
         layouts = file_layouts(files, csv_seed.infer_types(files, fields), overrides)
         refused = fields.where((F.col("record_no") > 0) & (F.col("column_no") == 1) & F.col("value").isNull()) \
             .select("file_id").distinct()
-        accepted = layouts.join(refused, "file_id", "left_anti")
+        # One row per file, kept for the loop below so inference runs once.
+        accepted = layouts.join(refused, "file_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         groups = accepted.select("kind", "signature").distinct().orderBy("kind", "signature").collect()
         tables = {}
         for i, g in enumerate(groups):
@@ -85,6 +86,7 @@ def load_seeds(warehouse: Warehouse, files: DataFrame,
             rows = keep_last_record(wide, ["file_id", key]).drop("record_no")
             name = f"seed_{g['kind']}" if f"seed_{g['kind']}" not in tables else f"seed_{g['kind']}_{i}"
             tables[name] = warehouse.write(name, rows, key=["file_id", key], partition_by=["file_id"])
+        accepted.unpersist()
         return {"tables": tables, "refused": refused}
     finally:
         fields.unpersist()

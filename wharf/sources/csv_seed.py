@@ -43,7 +43,12 @@ def parse_fields(files: DataFrame) -> DataFrame:
     ``record_no`` 0 is the header; data records count from 1.  ``value`` is
     the unquoted text, NULL when the field is empty.
     """
-    records = files.select(
+    # Parsing is CPU-bound and a few large bodies can arrive in one scan
+    # partition, so the files are first spread over the cluster by file id.
+    # The explicit partition count keeps adaptive execution from merging
+    # them back into one task.
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
+    records = spread.select(
         "file_id",
         F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD), 0)).alias("record_no", "record"),
     )
