@@ -100,3 +100,18 @@ def test_month_partitioned_runs_match_and_touch_only_their_months(spark):
     assert second["2024-01"] == first["2024-01"]
     assert second["2024-02"] != first["2024-02"]
     assert sorted(map(tuple, wh.read("t").collect())) == [(1, "a", "2024-01"), (2, "c", "2024-02"), (3, "d", "2024-03")]
+
+
+def test_merge_on_read_matches_and_appends_only_batches(spark):
+    folder = data_dir()
+    assert_same(I.incremental_orders_merge_on_read(spark, folder), I.LATEST_BY_BATCH_SQL, folder)
+    wh = Warehouse.in_shared_dir(spark, "mor")
+    model = I.MergeOnReadModel(wh, "t", ["id"], latest_by=["u"], compact_every=2)
+    schema = "id bigint, u bigint, v string"
+    model.run(1, spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (2, 2, "b2")], schema))
+    model.run(2, spark.createDataFrame([(2, 0, "late"), (3, 1, "c"), (4, 1, "extra")], schema))
+    model.run(3, spark.createDataFrame([(1, 5, "z")], schema))
+    model.run(3, spark.createDataFrame([(1, 9, "replayed")], schema))
+    assert wh.props("t__base")["props"]["through"] == 2
+    assert sorted(map(tuple, model.read().collect())) == [(1, 5, "z"), (2, 0, "late"), (3, 1, "c"), (4, 1, "extra")]
+    assert [tuple(r)[0] for r in wh.read_segments("t__deltas", after=2).collect()] == [1]

@@ -170,6 +170,105 @@ class IncrementalModel:
         return self.wh.read(self.name)
 
 
+class MergeOnReadModel:
+    """A keyed table whose runs append their batch and whose reads resolve the latest row per key.
+
+    Each run reduces its batch to one row per key and commits it as one
+    segment tagged with the run number, so a run writes only its batch and
+    never rewrites the table.  A read takes, per key, the row of the latest
+    run across the compacted base and the newer segments (a partial
+    aggregate, so each task sends one row per key).  ``compact_every`` runs,
+    the current state is written as a new base; segments up to it are then
+    no longer read.  Batch columns are fitted to the first run's columns
+    (new batch columns are dropped, a missing one is an error).
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, key: list[str], latest_by: list[str],
+                 compact_every: int | None = None, watermark: str | None = None):
+        self.wh, self.name, self.key, self.latest_by = warehouse, name, list(key), list(latest_by)
+        self.compact_every, self.watermark = compact_every, watermark
+
+    @property
+    def deltas(self) -> str:
+        return f"{self.name}__deltas"
+
+    @property
+    def base(self) -> str:
+        return f"{self.name}__base"
+
+    def _base_through(self) -> int:
+        return self.wh.props(self.base).get("props", {}).get("through", 0) if self.wh.exists(self.base) else 0
+
+    def applied(self) -> int | None:
+        runs = self.wh.segments(self.deltas)
+        return runs[-1] if runs else None
+
+    def _columns(self) -> list[str] | None:
+        runs = self.wh.segments(self.deltas)
+        if not runs:
+            return None
+        first = self.wh.read_segments(self.deltas, upto=runs[0])
+        return [c for c in first.columns if c != "__run"]
+
+    def _high_water(self) -> dt.datetime | None:
+        runs = self.wh.segments(self.deltas)
+        mark = self.wh.segment_props(self.deltas, runs[-1]).get("high_water") if runs else None
+        return dt.datetime.fromisoformat(mark) if mark else None
+
+    def run(self, batch_id: int, batch: DataFrame) -> None:
+        """Append one batch as the segment of run ``batch_id`` (skipped when already applied)."""
+        applied = self.applied()
+        if applied is not None and batch_id <= applied:
+            return
+        missing = F.lit(False)
+        for k in self.key:
+            missing = missing | F.col(k).isNull()
+        if not batch.where(missing).isEmpty():
+            raise KeyViolation(f"{self.name}: batch has a NULL key {self.key}")
+        columns = self._columns()
+        mark = self._high_water()
+        if columns is not None:
+            lacking = [c for c in columns if c not in batch.columns]
+            if lacking:
+                raise ValueError(f"{self.name}: batch lacks columns {lacking}")
+            batch = batch.select(*columns)
+            if self.watermark and mark is not None:
+                batch = batch.where(F.col(self.watermark) > ntz(mark))
+        reduced = latest_per_key(batch, self.key, self.latest_by)
+        newest = reduced.agg(F.max(self.watermark)).first()[0] if self.watermark else None
+        marks = [m for m in (mark, newest) if m is not None]
+        self.wh.append_segment(self.deltas, batch_id, reduced.withColumn("__run", F.lit(batch_id).cast("bigint")),
+                               props={"high_water": max(marks).isoformat() if marks else None})
+        if self.compact_every and batch_id - self._base_through() >= self.compact_every:
+            self.compact()
+
+    def read(self) -> DataFrame:
+        """The current table: per key, the row of the latest run."""
+        through = self._base_through()
+        parts = []
+        if through:
+            parts.append(self.wh.read(self.base))
+        newer = self.wh.read_segments(self.deltas, after=through)
+        if newer is not None:
+            parts.append(newer)
+        if not parts:
+            raise LookupError(f"{self.name} has no runs")
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+        return latest_per_key(rows, self.key, ["__run"]).drop("__run")
+
+    def compact(self) -> DataFrame:
+        """Write the current state as the new base; later reads start from it."""
+        through = self.applied()
+        current = self.read().withColumn("__run", F.lit(through).cast("bigint"))
+        # One row per key by construction (latest per key over non-NULL keys).
+        return self.wh.write(self.base, current, key=self.key, key_verified=True, props={"through": through})
+
+    def run_pending(self, batches: Iterable[tuple[int, DataFrame]]) -> DataFrame:
+        for batch_id, rows in batches:
+            self.run(batch_id, rows)
+        return self.read()
+
+
 def full_refresh(warehouse: Warehouse, name: str, feed: DataFrame) -> DataFrame:
     """Rebuild the incremental orders table from the whole feed in one pass, then swap it in.
 
@@ -209,6 +308,13 @@ def incremental_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame
     return model.run_pending(feed_batches(feed, [*ORDER_COLUMNS, "order_month"])).select(*ORDER_COLUMNS)
 
 
+def incremental_orders_merge_on_read(spark: SparkSession, data_dir: str, compact_every: int = 4) -> DataFrame:
+    """As ``incremental_orders``, but each run appends only its batch; reads resolve the latest run per order."""
+    wh = Warehouse.in_shared_dir(spark, "incremental")
+    model = MergeOnReadModel(wh, "orders", ["order_id"], latest_by=["updated_at"], compact_every=compact_every)
+    return model.run_pending(feed_batches(_feed(spark, data_dir))).select(*ORDER_COLUMNS)
+
+
 def incremental_orders_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``incremental_orders``, freezing each batch into a staging table first."""
     return run_feed(spark, feed_batches(_feed(spark, data_dir)), staging="table")

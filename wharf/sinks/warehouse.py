@@ -353,12 +353,13 @@ class Warehouse:
     def segments(self, name: str) -> list[int]:
         return sorted(int(e[4:]) for e in fs.list_names(self.spark, self.table_path(name)) if e.startswith("seg="))
 
-    def read_segments(self, name: str, upto: int | None = None, schema: T.StructType | None = None) -> DataFrame | None:
-        """Rows of the committed segments numbered up to ``upto``, under a widened schema.
+    def read_segments(self, name: str, upto: int | None = None, schema: T.StructType | None = None,
+                      after: int | None = None) -> DataFrame | None:
+        """Rows of the committed segments numbered in ``(after, upto]``, under a widened schema.
 
         Older segments that lack a later column read it as NULL; nothing is rewritten.
         """
-        chosen = [s for s in self.segments(name) if upto is None or s <= upto]
+        chosen = [s for s in self.segments(name) if (upto is None or s <= upto) and (after is None or s > after)]
         if not chosen:
             return None
         fields: dict[str, T.StructField] = {}
