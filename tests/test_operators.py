@@ -125,3 +125,19 @@ def test_expression_check_and_history_split(spark):
     hist = spark.createDataFrame([(1, T(9999, 12, 31)), (1, T(2024, 1, 2)), (2, None)], "id bigint, valid_to timestamp_ntz")
     opened, closed = scd2.split_history(hist, spec)
     assert sorted(r.id for r in opened.collect()) == [1, 2] and [r.id for r in closed.collect()] == [1]
+
+
+def test_history_compaction_keeps_every_version(spark):
+    spec = scd2.SnapshotSpec(key=("id",), hard_deletes="invalidate")
+    h = _history(spark, spec, "compact")
+    schema = "id bigint, v string"
+    images = [[(1, "a"), (2, "b")], [(1, "a2")], [(1, "a3"), (2, "b")], [(2, "b2")]]
+    for day, rows_ in enumerate(images, start=1):
+        h.run(spark.createDataFrame(rows_, schema), T(2024, 1, day))
+        if day == 2:
+            h.compact()
+    before = rows(h.read())
+    h.compact()
+    assert rows(h.read()) == before
+    assert h.wh.props("h__closed_base")["props"]["through"] == 4
+    assert len(before) == 6

@@ -53,11 +53,43 @@ class History:
     def open_versions(self) -> DataFrame:
         return self.wh.read(self.open_name)
 
+    @property
+    def closed_base_name(self) -> str:
+        return f"{self.name}__closed_base"
+
+    def _compacted_through(self) -> int:
+        if not self.wh.exists(self.closed_base_name):
+            return 0
+        return self.wh.props(self.closed_base_name)["props"]["through"]
+
     def closed_versions(self) -> DataFrame | None:
+        """Closed versions: the compacted base plus the segments of later committed runs."""
         last = self.last_run()
         if last is None:
             return None
-        return self.wh.read_segments(self.closed_name, upto=last[0], schema=self.open_versions().schema)
+        schema = self.open_versions().schema
+        through = self._compacted_through()
+        newer = self.wh.read_segments(self.closed_name, upto=last[0], schema=schema, after=through)
+        if not through:
+            return newer
+        base = self.wh.read(self.closed_base_name)
+        return base if newer is None else base.unionByName(newer, allowMissingColumns=True)
+
+    def compact(self) -> None:
+        """Fold the closed segments of all committed runs into a new closed base.
+
+        Later reads list one base plus the newer segments, however many runs
+        have passed.  Closed versions never change, so the base is their
+        union; segments stay in place and are simply no longer read.
+        """
+        last = self.last_run()
+        if last is None or last[0] <= self._compacted_through():
+            return
+        closed = self.closed_versions()
+        if closed is None:
+            return
+        self.wh.write(self.closed_base_name, closed, key=[self.spec.names["scd_id"]], key_verified=True,
+                      props={"through": last[0]})
 
     def read(self) -> DataFrame:
         """Every version, closed and open."""
@@ -102,13 +134,19 @@ class History:
         finally:
             self.wh.discard(scratch)
 
-    def run_all(self, images: Iterable[tuple[dt.datetime, DataFrame]]) -> DataFrame:
-        """Run every image later than the last run, in order; return the history."""
+    def run_all(self, images: Iterable[tuple[dt.datetime, DataFrame]], compact_every: int | None = None) -> DataFrame:
+        """Run every image later than the last run, in order; return the history.
+
+        With ``compact_every``, closed versions are compacted whenever that
+        many runs have passed since the last compaction.
+        """
         last = self.last_run()
         for t, rows in images:
             if last is not None and t <= last[1]:
                 continue
             self.run(rows, t)
+            if compact_every and self.last_run()[0] - self._compacted_through() >= compact_every:
+                self.compact()
         return self.read()
 
 
