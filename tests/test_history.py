@@ -194,3 +194,16 @@ def test_history_does_not_depend_on_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert shifted == utc
     assert as_of == sorted(map(tuple, H.orders_as_of(spark, folder).collect()))
+
+
+@pytest.mark.parametrize("job,sql", [
+    (H.orders_snapshot, H.ORDERS_SNAPSHOT_SQL),
+    (H.orders_snapshot_check_cols, H.CHECK_COLS_SNAPSHOT_SQL),
+    (H.orders_snapshot_sentinel, H.SENTINEL_SNAPSHOT_SQL),
+    (H.orders_snapshot_invalidate, H.INVALIDATE_SNAPSHOT_SQL),
+    (H.orders_as_of, H.ORDERS_AS_OF_SQL),
+    (H.order_status_durations, H.STATUS_DURATIONS_SQL),
+], ids=["snapshot", "check_cols", "sentinel", "invalidate", "as_of", "durations"])
+def test_history_matches_window_sql(spark, job, sql):
+    folder = data_dir()
+    assert_same(job(spark, folder), sql, folder)

@@ -300,3 +300,54 @@ SNAPSHOT_INIT_SQL = """select md5(cast(order_id as varchar) || '|' || strftime(i
   order_id, customer_id, order_date, status, amount, updated_at, image_at as scd_updated_at, image_at as valid_from,
   cast(null as timestamp) as valid_to
   from order_images where image_at = (select min(image_at) from order_images)"""
+
+# A version starts at a key's first appearance or where its checked values differ from the
+# previous appearance; absent keys stay open.
+_CHANGES_ALL = """customer_id is distinct from p_customer_id or order_date is distinct from p_order_date
+  or status is distinct from p_status or amount is distinct from p_amount or updated_at is distinct from p_updated_at"""
+_APPEARANCES = """select *, row_number() over w as rn, lag(customer_id) over w as p_customer_id,
+    lag(order_date) over w as p_order_date, lag(status) over w as p_status, lag(amount) over w as p_amount,
+    lag(updated_at) over w as p_updated_at, lag(image_no) over w as p_image_no
+  from (select *, dense_rank() over (order by image_at) as image_no from order_images)
+  window w as (partition by order_id order by image_at)"""
+
+
+def _kept_open_sql(changed: str, open_end: str) -> str:
+    return f"""with a as ({_APPEARANCES}),
+  v as (select *, lead(image_at) over (partition by order_id order by image_at) as next_start
+        from a where rn = 1 or {changed})
+  select md5(cast(order_id as varchar) || '|' || strftime(image_at, '%Y-%m-%d %H:%M:%S.%f')) as scd_id,
+    order_id, customer_id, order_date, status, amount, updated_at, image_at as scd_updated_at,
+    image_at as valid_from, {open_end} as valid_to from v"""
+
+
+ORDERS_SNAPSHOT_SQL = _kept_open_sql(_CHANGES_ALL, "next_start")
+CHECK_COLS_SNAPSHOT_SQL = _kept_open_sql(
+    "status is distinct from p_status or amount is distinct from p_amount", "next_start")
+SENTINEL_SNAPSHOT_SQL = _kept_open_sql(_CHANGES_ALL, "coalesce(next_start, timestamp '9999-12-31 00:00:00')")
+
+# With invalidation a version is a run of consecutive images with equal values; it ends at the
+# image after its last appearance (the key is gone there, or a new version starts).
+_INVALIDATE_VERSIONS = f"""with a as ({_APPEARANCES}),
+  s as (select *, sum(case when rn = 1 or image_no <> p_image_no + 1 or {_CHANGES_ALL} then 1 else 0 end)
+          over (partition by order_id order by image_at) as version_no from a),
+  v as (select order_id, version_no, min(image_at) as valid_from, max(image_no) as last_no,
+          any_value(customer_id order by image_at) as customer_id, any_value(order_date order by image_at) as order_date,
+          any_value(status order by image_at) as status, any_value(amount order by image_at) as amount,
+          any_value(updated_at order by image_at) as updated_at
+        from s group by order_id, version_no),
+  images as (select distinct image_at, dense_rank() over (order by image_at) as image_no from order_images),
+  hist as (select v.*, i.image_at as valid_to from v left join images i on i.image_no = v.last_no + 1)"""
+INVALIDATE_SNAPSHOT_SQL = _INVALIDATE_VERSIONS + """
+  select md5(cast(order_id as varchar) || '|' || strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f')) as scd_id,
+    order_id, customer_id, order_date, status, amount, updated_at, valid_from as scd_updated_at, valid_from, valid_to
+  from hist"""
+ORDERS_AS_OF_SQL = _INVALIDATE_VERSIONS + """,
+  moments as (select distinct image_at + interval 3 day as m from order_images)
+  select m as as_of, order_id, customer_id, order_date, status, amount, updated_at
+  from hist join moments on valid_from <= m and (valid_to is null or valid_to > m)"""
+STATUS_DURATIONS_SQL = _INVALIDATE_VERSIONS + """
+  select order_id, status,
+    sum(epoch_us(coalesce(valid_to, (select max(image_at) from order_images))) - epoch_us(valid_from)) as duration_us,
+    count(*) as n_versions
+  from hist where status is not null group by order_id, status"""
