@@ -203,7 +203,9 @@ def test_history_does_not_depend_on_the_session_zone(spark):
     (H.orders_snapshot_invalidate, H.INVALIDATE_SNAPSHOT_SQL),
     (H.orders_as_of, H.ORDERS_AS_OF_SQL),
     (H.order_status_durations, H.STATUS_DURATIONS_SQL),
-], ids=["snapshot", "check_cols", "sentinel", "invalidate", "as_of", "durations"])
+    (H.orders_snapshot_timestamp, H.TIMESTAMP_SNAPSHOT_SQL),
+    (H.snapshot_changes, H.SNAPSHOT_CHANGES_SQL),
+], ids=["snapshot", "check_cols", "sentinel", "invalidate", "as_of", "durations", "timestamp", "changes"])
 def test_history_matches_window_sql(spark, job, sql):
     folder = data_dir()
     assert_same(job(spark, folder), sql, folder)

@@ -351,3 +351,34 @@ STATUS_DURATIONS_SQL = _INVALIDATE_VERSIONS + """
     sum(epoch_us(coalesce(valid_to, (select max(image_at) from order_images))) - epoch_us(valid_from)) as duration_us,
     count(*) as n_versions
   from hist where status is not null group by order_id, status"""
+
+# Under the timestamp strategy the open version always starts at the greatest updated_at seen so
+# far, so a version starts where an appearance's updated_at exceeds every earlier one.
+TIMESTAMP_SNAPSHOT_SQL = """with a as (
+    select *, row_number() over w as rn,
+      max(updated_at) over (w rows between unbounded preceding and 1 preceding) as prev_max
+    from order_images window w as (partition by order_id order by image_at)),
+  v as (select *, lead(updated_at) over (partition by order_id order by image_at) as next_from
+        from a where rn = 1 or updated_at > prev_max)
+  select md5(cast(order_id as varchar) || '|' || strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f')) as scd_id,
+    order_id, customer_id, order_date, status, amount, updated_at, updated_at as scd_updated_at,
+    updated_at as valid_from, next_from as valid_to from v"""
+
+SNAPSHOT_CHANGES_SQL = _INVALIDATE_VERSIONS.replace(
+    "from order_images", "from (select * from order_images where image_at < (select max(image_at) from order_images))"
+) + """,
+  opened as (select * from hist where valid_to is null),
+  latest as (select * from order_images where image_at = (select max(image_at) from order_images))
+  select coalesce(l.order_id, o.order_id) as order_id,
+    case when o.order_id is null then 'insert' when l.order_id is null then 'delete' else 'update' end as change_type,
+    case when l.order_id is null then o.customer_id else l.customer_id end as customer_id,
+    case when l.order_id is null then o.order_date else l.order_date end as order_date,
+    case when l.order_id is null then o.status else l.status end as status,
+    case when l.order_id is null then o.amount else l.amount end as amount,
+    case when l.order_id is null then o.updated_at else l.updated_at end as updated_at,
+    (select max(image_at) from order_images) as change_at
+  from opened o full outer join latest l on o.order_id = l.order_id
+  where o.order_id is null or l.order_id is null
+     or o.customer_id is distinct from l.customer_id or o.order_date is distinct from l.order_date
+     or o.status is distinct from l.status or o.amount is distinct from l.amount
+     or o.updated_at is distinct from l.updated_at"""
