@@ -205,7 +205,8 @@ def test_history_does_not_depend_on_the_session_zone(spark):
     (H.order_status_durations, H.STATUS_DURATIONS_SQL),
     (H.orders_snapshot_timestamp, H.TIMESTAMP_SNAPSHOT_SQL),
     (H.snapshot_changes, H.SNAPSHOT_CHANGES_SQL),
-], ids=["snapshot", "check_cols", "sentinel", "invalidate", "as_of", "durations", "timestamp", "changes"])
+    (H.orders_snapshot_new_record, H.NEW_RECORD_SNAPSHOT_SQL),
+], ids=["snapshot", "check_cols", "sentinel", "invalidate", "as_of", "durations", "timestamp", "changes", "new_record"])
 def test_history_matches_window_sql(spark, job, sql):
     folder = data_dir()
     assert_same(job(spark, folder), sql, folder)

@@ -115,3 +115,8 @@ def test_merge_on_read_matches_and_appends_only_batches(spark):
     assert wh.props("t__base")["props"]["through"] == 2
     assert sorted(map(tuple, model.read().collect())) == [(1, 5, "z"), (2, 0, "late"), (3, 1, "c"), (4, 1, "extra")]
     assert [tuple(r)[0] for r in wh.read_segments("t__deltas", after=2).collect()] == [1]
+
+
+def test_watermark_runs_match_closed_form_sql(spark):
+    for folder in (data_dir(), odd_dir()):
+        assert_same(I.incremental_orders_watermark(spark, folder).select(*COLS), I.WATERMARK_SQL, folder)

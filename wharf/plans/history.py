@@ -382,3 +382,18 @@ SNAPSHOT_CHANGES_SQL = _INVALIDATE_VERSIONS.replace(
      or o.customer_id is distinct from l.customer_id or o.order_date is distinct from l.order_date
      or o.status is distinct from l.status or o.amount is distinct from l.amount
      or o.updated_at is distinct from l.updated_at"""
+
+# With tombstones, each version closed because its key is gone is followed by a deleted-flag
+# version from that moment until the key's next appearance.
+NEW_RECORD_SNAPSHOT_SQL = _INVALIDATE_VERSIONS + """,
+  live as (select *, md5(cast(order_id as varchar) || '|' || strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f')) as scd_id
+           from hist),
+  gone as (select l.*, (select min(a2.image_at) from a a2 where a2.order_id = l.order_id and a2.image_no > l.last_no)
+                   as back_at
+           from live l where l.valid_to is not null)
+  select scd_id, order_id, customer_id, order_date, status, amount, updated_at, valid_from as scd_updated_at,
+    valid_from, valid_to, false as is_deleted from live
+  union all
+  select md5(scd_id || '|' || strftime(valid_to, '%Y-%m-%d %H:%M:%S.%f')), order_id, customer_id, order_date, status,
+    amount, updated_at, valid_to, valid_to, back_at, true
+  from gone where back_at is null or back_at > valid_to"""

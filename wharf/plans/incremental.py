@@ -426,3 +426,13 @@ UPSERT_LATEST_BATCH_SQL = """with b as (
   select id as order_id, user_id, order_date, status, updated_at, channel from shop_orders
   where id not in (select order_id from b)
   union all select * from b"""
+
+# Every row a run keeps is newer than the mark, so the mark before run r is the running maximum
+# of the earlier batches' greatest updated_at.
+WATERMARK_SQL = """with bm as (select batch_id, max(updated_at) as m from order_batches group by batch_id),
+  marks as (select batch_id, max(m) over (order by batch_id rows between unbounded preceding and 1 preceding) as mark
+            from bm),
+  kept as (select b.* from order_batches b join marks k using (batch_id) where k.mark is null or b.updated_at > k.mark)
+  select order_id, user_id, order_date, status, updated_at, channel, batch_id from (
+    select *, row_number() over (partition by order_id order by batch_id desc, updated_at desc) as rn from kept)
+  where rn = 1"""
