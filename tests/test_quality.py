@@ -38,3 +38,9 @@ def test_shop_build_reports_twenty_tests(spark):
     assert not rows["not_null_orders_amount"].passed
     for r in rows.values():
         assert r.passed == (r.failures == 0)
+
+
+def test_balance_and_build_match_sql(spark):
+    for folder in (data_dir(), odd_dir()):
+        assert_same(Q.order_amount_balance(spark, folder), Q.AMOUNT_BALANCE_SQL, folder)
+        assert_same(Q.shop_build(spark, folder), Q.SHOP_BUILD_SQL, folder)

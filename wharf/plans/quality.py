@@ -136,3 +136,43 @@ PAYMENT_ORDER_EXISTS_SQL = """select p.order_id as from_field from shop_payments
   where p.order_id is not null and not exists (select 1 from shop_orders o where o.id = p.order_id)"""
 FEED_PRIMARY_KEY_SQL = """select batch_id, order_id, count(*) as n_records from order_batches
   group by batch_id, order_id having count(*) > 1 or batch_id is null or order_id is null"""
+
+AMOUNT_BALANCE_SQL = f"""with m as ({shop.ORDER_MART_SQL})
+  select order_id, amount,
+    case when credit_card_amount is null and coupon_amount is null and bank_transfer_amount is null
+              and gift_card_amount is null then null
+         else cast(coalesce(credit_card_amount, 0) + coalesce(coupon_amount, 0) + coalesce(bank_transfer_amount, 0)
+                   + coalesce(gift_card_amount, 0) as decimal(22,2)) end as methods_total
+  from m"""
+AMOUNT_BALANCE_SQL = f"select * from ({AMOUNT_BALANCE_SQL}) where amount is distinct from methods_total"
+
+
+def _shop_build_sql() -> str:
+    statuses = ", ".join(f"'{s}'" for s in shop.ORDER_STATUSES)
+    methods = ", ".join(f"'{m}'" for m in shop.PAYMENT_METHODS)
+    tests = [
+        ("unique_stg_customers_customer_id", "select count(*) from (select customer_id from stg_c where customer_id is not null group by customer_id having count(*) > 1)"),
+        ("unique_stg_orders_order_id", "select count(*) from (select order_id from stg_o where order_id is not null group by order_id having count(*) > 1)"),
+        ("unique_stg_payments_payment_id", "select count(*) from (select payment_id from stg_p where payment_id is not null group by payment_id having count(*) > 1)"),
+        ("unique_customers_customer_id", "select count(*) from (select customer_id from cm where customer_id is not null group by customer_id having count(*) > 1)"),
+        ("unique_orders_order_id", "select count(*) from (select order_id from om where order_id is not null group by order_id having count(*) > 1)"),
+        ("not_null_stg_customers_customer_id", "select count(*) from stg_c where customer_id is null"),
+        ("not_null_stg_orders_order_id", "select count(*) from stg_o where order_id is null"),
+        ("not_null_stg_payments_payment_id", "select count(*) from stg_p where payment_id is null"),
+        ("not_null_customers_customer_id", "select count(*) from cm where customer_id is null"),
+        ("not_null_orders_order_id", "select count(*) from om where order_id is null"),
+        ("not_null_orders_customer_id", "select count(*) from om where customer_id is null"),
+        ("not_null_orders_amount", "select count(*) from om where amount is null"),
+        *[(f"not_null_orders_{m}_amount", f"select count(*) from om where {m}_amount is null") for m in shop.PAYMENT_METHODS],
+        ("accepted_values_stg_orders_status", f"select count(distinct status) from stg_o where status is not null and status not in ({statuses})"),
+        ("accepted_values_orders_status", f"select count(distinct status) from om where status is not null and status not in ({statuses})"),
+        ("accepted_values_stg_payments_payment_method", f"select count(distinct payment_method) from stg_p where payment_method is not null and payment_method not in ({methods})"),
+        ("relationships_orders_customer_id", "select count(*) from om where customer_id is not null and customer_id not in (select customer_id from cm where customer_id is not null)"),
+    ]
+    body = " union all ".join(f"select '{name}' as test_name, ({q}) as failures" for name, q in tests)
+    return f"""with stg_c as ({shop.STG_CUSTOMERS_SQL}), stg_o as ({shop.STG_ORDERS_SQL}), stg_p as ({shop.STG_PAYMENTS_SQL}),
+  cm as ({shop.CUSTOMER_MART_SQL}), om as ({shop.ORDER_MART_SQL})
+  select test_name, failures, failures = 0 as passed from ({body})"""
+
+
+SHOP_BUILD_SQL = _shop_build_sql()
