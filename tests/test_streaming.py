@@ -29,14 +29,14 @@ def test_upsert_stream_survives_restart_and_replay(spark):
 
     first = sorted((r.order_id, r.status) for r in run().collect())
     assert first == [(1, "shipped"), (2, "returned"), (3, "placed")]
-    versions = Warehouse(spark, f"{root}/tables").versions("orders")
+    segments = Warehouse(spark, f"{root}/tables").segments("orders__deltas")
 
     # Forget that the last micro-batch was committed: the restarted query replays it.
     commits = sorted(n for n in fs.list_names(spark, f"{checkpoint}/commits") if not n.startswith("."))
     fs.delete(spark, f"{checkpoint}/commits/{commits[-1]}")
     again = sorted((r.order_id, r.status) for r in run().collect())
     assert again == first
-    assert Warehouse(spark, f"{root}/tables").versions("orders") == versions
+    assert Warehouse(spark, f"{root}/tables").segments("orders__deltas") == segments
 
     _land(spark, landing, 2, [(3, 3, t, "completed")])
     final = sorted((r.order_id, r.status) for r in run().collect())

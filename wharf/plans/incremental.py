@@ -196,8 +196,9 @@ class MergeOnReadModel:
     def base(self) -> str:
         return f"{self.name}__base"
 
-    def _base_through(self) -> int:
-        return self.wh.props(self.base).get("props", {}).get("through", 0) if self.wh.exists(self.base) else 0
+    def _base_through(self) -> int | None:
+        """The last run folded into the base, or None before the first compaction."""
+        return self.wh.props(self.base).get("props", {}).get("through") if self.wh.exists(self.base) else None
 
     def applied(self) -> int | None:
         runs = self.wh.segments(self.deltas)
@@ -239,14 +240,16 @@ class MergeOnReadModel:
         marks = [m for m in (mark, newest) if m is not None]
         self.wh.append_segment(self.deltas, batch_id, reduced.withColumn("__run", F.lit(batch_id).cast("bigint")),
                                props={"high_water": max(marks).isoformat() if marks else None})
-        if self.compact_every and batch_id - self._base_through() >= self.compact_every:
+        through = self._base_through()
+        pending = [s for s in self.wh.segments(self.deltas) if through is None or s > through]
+        if self.compact_every and len(pending) >= self.compact_every:
             self.compact()
 
     def read(self) -> DataFrame:
         """The current table: per key, the row of the latest run."""
         through = self._base_through()
         parts = []
-        if through:
+        if through is not None:
             parts.append(self.wh.read(self.base))
         newer = self.wh.read_segments(self.deltas, after=through)
         if newer is not None:

@@ -1,10 +1,10 @@
 """Streaming jobs: the change feed, payments and order images read as streams.
 
 All sinks go through ``foreachBatch`` into the table store.  Every commit
-records the micro-batch (epoch) that produced it, so when a stopped query
-restarts from its checkpoint and replays the last micro-batch, the replay
-is recognised and skipped: each micro-batch lands exactly once, all or
-nothing.  Queries run with ``availableNow``: they process what has arrived
+is tied to the micro-batch (epoch) that produced it, so when a stopped
+query restarts from its checkpoint and replays the last micro-batch, the
+replay is recognised and skipped: each micro-batch lands exactly once, all
+or nothing.  Queries run with ``availableNow``: they process what has arrived
 and stop, which is how a scheduled streaming job catches up.
 """
 
@@ -14,8 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from wharf.operators.checks import KeyViolation
-from wharf.operators.upsert import latest_per_key, upsert
+from wharf.plans.incremental import MergeOnReadModel
 from wharf.plans.feed import validate
 from wharf.plans.history import History
 from wharf.plans.shop import dollars
@@ -33,35 +32,24 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
         raise RuntimeError(str(query.exception()))
 
 
-def _applied_epoch(warehouse: Warehouse, name: str) -> int:
-    if not warehouse.exists(name):
-        return -1
-    return warehouse.props(name).get("props", {}).get("epoch", -1)
-
-
 # ------------------------------------------------------------ order upserts
 def upsert_micro_batches(stream: DataFrame, warehouse: Warehouse, name: str, key: list[str],
-                         order_by: list[str], checkpoint: str) -> DataFrame:
-    """Upsert each micro-batch by ``key``: within it, the row greatest by ``order_by`` wins."""
+                         order_by: list[str], checkpoint: str, compact_every: int | None = 8) -> DataFrame:
+    """Upsert each micro-batch by ``key``: within it, the row greatest by ``order_by`` wins.
+
+    The target is kept merge-on-read: a micro-batch appends its reduced rows
+    as the segment of its epoch (so its cost is its own size, and a replayed
+    epoch finds its segment and is skipped); reads take each key's row from
+    the latest epoch, and every ``compact_every`` epochs the state is folded
+    into a new base.
+    """
+    table = MergeOnReadModel(warehouse, name, key, latest_by=order_by, compact_every=compact_every)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if epoch <= _applied_epoch(warehouse, name):
-            return
-        # Keys are unique after the reduction; only a NULL key can break them.
-        missing = F.lit(False)
-        for k in key:
-            missing = missing | F.col(k).isNull()
-        if not batch.where(missing).isEmpty():
-            raise KeyViolation(f"{name}: micro-batch {epoch} has a NULL key {key}")
-        latest = latest_per_key(batch, key, order_by)
-        if not warehouse.exists(name):
-            warehouse.write(name, latest, key=key, key_verified=True, props={"epoch": epoch})
-        else:
-            merged = upsert(warehouse.read(name), latest, key)
-            warehouse.write(name, merged, key=key, key_verified=True, props={"epoch": epoch})
+        table.run(epoch, batch)
 
     run_until_caught_up(stream, handle, checkpoint)
-    return warehouse.read(name)
+    return table.read()
 
 
 # ----------------------------------------------------------- payment totals
@@ -74,18 +62,14 @@ def payment_totals(stream: DataFrame, warehouse: Warehouse, name: str, checkpoin
     totals = (stream.where(F.col("order_id").isNotNull()).groupBy("order_id")
               .agg(F.count(F.lit(1)).alias("n_payments"), F.sum("amount").alias("amount_cents")))
 
+    # Update mode emits one row per touched order and micro-batch; the latest epoch's row wins.
+    table = MergeOnReadModel(warehouse, name, ["order_id"], latest_by=["n_payments"], compact_every=8)
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        if epoch <= _applied_epoch(warehouse, name):
-            return
-        if not warehouse.exists(name):
-            warehouse.write(name, batch, key=["order_id"], props={"epoch": epoch})
-        else:
-            warehouse.write(name, upsert(warehouse.read(name), batch, ["order_id"]), key=["order_id"],
-                            key_source=batch, props={"epoch": epoch})
+        table.run(epoch, batch)
 
     run_until_caught_up(totals, handle, checkpoint, output_mode="update")
-    stored = warehouse.read(name)
-    return stored.select("order_id", "n_payments", dollars("amount_cents").alias("amount"))
+    return table.read().select("order_id", "n_payments", dollars("amount_cents").alias("amount"))
 
 
 # ------------------------------------------------------- feed validation
