@@ -206,7 +206,9 @@ def test_history_does_not_depend_on_the_session_zone(spark):
     (H.orders_snapshot_timestamp, H.TIMESTAMP_SNAPSHOT_SQL),
     (H.snapshot_changes, H.SNAPSHOT_CHANGES_SQL),
     (H.orders_snapshot_new_record, H.NEW_RECORD_SNAPSHOT_SQL),
-], ids=["snapshot", "check_cols", "sentinel", "invalidate", "as_of", "durations", "timestamp", "changes", "new_record"])
+    (H.orders_snapshot_timestamp_invalidate, H.TIMESTAMP_INVALIDATE_SNAPSHOT_SQL),
+], ids=["snapshot", "check_cols", "sentinel", "invalidate", "as_of", "durations", "timestamp", "changes", "new_record",
+        "timestamp_invalidate"])
 def test_history_matches_window_sql(spark, job, sql):
     folder = data_dir()
     assert_same(job(spark, folder), sql, folder)

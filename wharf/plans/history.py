@@ -397,3 +397,40 @@ NEW_RECORD_SNAPSHOT_SQL = _INVALIDATE_VERSIONS + """,
   select md5(scd_id || '|' || strftime(valid_to, '%Y-%m-%d %H:%M:%S.%f')), order_id, customer_id, order_date, status,
     amount, updated_at, valid_to, valid_to, back_at, true
   from gone where back_at is null or back_at > valid_to"""
+
+# The timestamp strategy with invalidation depends on each key's state after every run (its open
+# version's start and payload, and its last closing time), so it is stated as a recursion over the
+# images; versions are the distinct open states, each ending where the state first changes.
+TIMESTAMP_INVALIDATE_SNAPSHOT_SQL = """with recursive
+  imgs as (select image_at, dense_rank() over (order by image_at) as k from (select distinct image_at from order_images)),
+  rows as (select i.k, o.order_id, o.customer_id, o.order_date, o.status, o.amount, o.updated_at
+           from order_images o join imgs i using (image_at)),
+  keys as (select distinct order_id from order_images),
+  state(k, order_id, f, customer_id, order_date, status, amount, updated_at, c) as (
+    select 1, kk.order_id, r.updated_at, r.customer_id, r.order_date, r.status, r.amount, r.updated_at,
+           cast(null as timestamp)
+    from keys kk left join rows r on r.order_id = kk.order_id and r.k = 1
+    union all
+    select s.k + 1, s.order_id,
+      case when r.order_id is null then null
+           when s.f is null then case when s.c is null or r.updated_at > s.c then r.updated_at else t.image_at end
+           when r.updated_at > s.f then r.updated_at else s.f end,
+      case when r.order_id is not null and (s.f is null or r.updated_at > s.f) then r.customer_id else s.customer_id end,
+      case when r.order_id is not null and (s.f is null or r.updated_at > s.f) then r.order_date else s.order_date end,
+      case when r.order_id is not null and (s.f is null or r.updated_at > s.f) then r.status else s.status end,
+      case when r.order_id is not null and (s.f is null or r.updated_at > s.f) then r.amount else s.amount end,
+      case when r.order_id is not null and (s.f is null or r.updated_at > s.f) then r.updated_at else s.updated_at end,
+      case when r.order_id is null and s.f is not null then t.image_at else s.c end
+    from state s join imgs t on t.k = s.k + 1
+    left join rows r on r.order_id = s.order_id and r.k = s.k + 1),
+  versions as (select order_id, f, min(k) as k0, any_value(customer_id) as customer_id, any_value(order_date) as order_date,
+                 any_value(status) as status, any_value(amount) as amount, any_value(updated_at) as updated_at
+               from state where f is not null group by order_id, f),
+  ends as (select v.order_id, v.f, min(s.k) as k1 from versions v join state s
+             on s.order_id = v.order_id and s.k > v.k0 and s.f is distinct from v.f group by v.order_id, v.f)
+  select md5(cast(v.order_id as varchar) || '|' || strftime(v.f, '%Y-%m-%d %H:%M:%S.%f')) as scd_id,
+    v.order_id, v.customer_id, v.order_date, v.status, v.amount, v.updated_at, v.f as scd_updated_at,
+    v.f as valid_from, coalesce(s.f, t.image_at) as valid_to
+  from versions v left join ends e on e.order_id = v.order_id and e.f = v.f
+  left join state s on s.order_id = e.order_id and s.k = e.k1
+  left join imgs t on t.k = e.k1"""
