@@ -72,3 +72,22 @@ def test_registered_plans_have_no_python_udfs_or_cartesian_products(spark):
         plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, f"{job.__name__} plan has {bad}"
+
+
+def test_published_view_is_queryable_from_sql(spark):
+    wh = Warehouse.in_shared_dir(spark, "wh-test")
+    wh.publish_view("small_numbers", lambda: spark.range(3).withColumnRenamed("id", "n"))
+    assert [r.n for r in spark.sql("select n from small_numbers order by n").collect()] == [0, 1, 2]
+
+
+def test_leftover_staging_table_is_replaced_not_reused(spark):
+    from wharf.plans.incremental import IncrementalModel
+
+    wh = Warehouse.in_shared_dir(spark, "wh-test")
+    model = IncrementalModel(wh, "t", ["id"], staging="table")
+    model.run(1, spark.createDataFrame([(1, "a")], "id bigint, v string"))
+    # A stopped run left a staging table behind with rows of its own.
+    wh.write("t__staging", spark.createDataFrame([(9, "stale")], "id bigint, v string"))
+    model.run(2, spark.createDataFrame([(2, "b")], "id bigint, v string"))
+    assert sorted(map(tuple, wh.read("t").collect())) == [(1, "a"), (2, "b")]
+    assert not wh.exists("t__staging")
