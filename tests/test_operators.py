@@ -141,3 +141,23 @@ def test_history_compaction_keeps_every_version(spark):
     assert rows(h.read()) == before
     assert h.wh.props("h__closed_base")["props"]["through"] == 4
     assert len(before) == 6
+
+
+def test_latest_per_key_matches_plain_python_on_generated_rows(spark):
+    from hypothesis import HealthCheck, given, settings, strategies as st
+
+    row = st.tuples(st.integers(0, 4), st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 3), st.text("ab", max_size=2))
+
+    @settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(row, max_size=25, unique_by=lambda r: (r[0], r[1], r[2])))
+    def check(rows_):
+        want = {}
+        for k, b, u, s in rows_:
+            rank = (b is not None, b if b is not None else 0, u)
+            if k not in want or rank > want[k][0]:
+                want[k] = (rank, (k, b, u, s))
+        df = spark.createDataFrame(rows_, "k bigint, b bigint, u bigint, s string")
+        got = sorted(tuple(r) for r in latest_per_key(df, ["k"], ["b", "u"]).collect())
+        assert got == sorted(v for _, v in want.values())
+
+    check()
