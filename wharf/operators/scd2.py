@@ -153,7 +153,8 @@ def _compare(open_versions: DataFrame, source: DataFrame, t: dt.datetime, spec:
         diff = F.lit(False)
         for c in checked:
             if c in added:
-                diff = F.lit(True)
+                # A checked column the history lacks counts as a change for every key.
+                diff = diff | F.lit(True)
             elif c in hist_payload:
                 diff = diff | ~F.col(f"o__{c}").eqNullSafe(F.col(f"s__{c}"))
         changed = diff

@@ -79,8 +79,7 @@ def reconcile(target_schema: T.StructType, batch: DataFrame, mode: str = "ignore
         if missing:
             raise SchemaChangeError(f"batch lacks target columns {missing}")
         return batch.select(*cast_common(list(target_fields))), []
-    if mode == "append_new_columns":
-        return batch.select(*cast_common(batch_cols)), extra
+    # append_new_columns and sync_all_columns both keep the batch's columns; they differ in merging.
     return batch.select(*cast_common(batch_cols)), extra
 
 
