@@ -117,7 +117,11 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .withColumn("held_out", in_fold(F.col("doc_id"), held_out))
     training = rows.where("not held_out").select("text")
     counts = Stored(training.mapInArrow(_count_words, COUNTS).groupBy("word").agg(F.sum("n").alias("n")), "words").df
-    frequent = counts.orderBy(F.desc("n"), "word").limit(known_words).toPandas()
+    # The lowest count that at most known_words words reach; counts are gathered by sixteenths of a doubling.
+    level = F.floor(F.log2("n") * 16).cast("int")
+    levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).toPandas().sort_values("level", ascending=False)
+    low = levels["level"][levels["words"].cumsum() <= known_words].min()
+    frequent = counts.where(level >= (int(low) if low == low else 1 << 20)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     known = dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist()))
     own = list(dict.fromkeys([END, *list(known)[:own_words - 1]]))
     shared = classes - len(own)

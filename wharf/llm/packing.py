@@ -21,23 +21,53 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class WordIds(dict):
     """Token ids of blank-free words as little-endian bytes, filled on first use.
 
-    The tokenizer drops white space and never lets a token span it, so a
-    text's ids are the ids of its words in a row.
+    For tokenizers that lower-case, drop white space, keep letters apart from
+    punctuation and mark the last token of a word: a text's ids are then the ids
+    of its words in a row.  A closing mark and capitals are split off before a
+    word is looked up, and the new ones of a text are encoded together.
     """
 
+    MARKS = ".,;:!?"
+
     def __init__(self, tokenizer_file: str, limit: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
+        self.parts: dict[str, bytes] = {}
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def _learn(self, parts: set[str]) -> None:
+        letters = [p for p in parts if p.isalpha()]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) == len(letters):
+            raw, at = ids.tobytes(), 0
+            for part, end in zip(letters, (4 * ends).tolist()):
+                self.parts[part] = raw[at:end]
+                at = end
+            parts = parts.difference(letters)
+        parts = list(parts)
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self.parts[part] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self]
+        new = {word for word in set(words) if word not in self}
         if len(self) + len(new) > self.limit:
             self.clear()
-            new = list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+            self.parts.clear()
+            new = set(words)
+        split = {}
+        for word in new:
+            core = word[:-1] if word[-1:] in self.MARKS and word[-2:-1].isalpha() else word
+            mark = word[len(core):]
+            # Sigma is the one letter whose small form depends on its neighbours.
+            split[word] = (core.lower() if core.isalpha() and "\u03a3" not in core else core), mark
+        if unknown := {part for pair in split.values() for part in pair}.difference(self.parts):
+            self._learn(unknown)
+        for word, (core, mark) in split.items():
+            self[word] = self.parts[core] + self.parts[mark]
         return b"".join(map(self.__getitem__, words))
 
 
