@@ -167,9 +167,10 @@ def last_day(c: Column | str, part: str = "month") -> Column:
 
 
 def current_timestamp_utc() -> Column:
-    """The current time as a zone-less timestamp in the session's zone (UTC by convention)."""
-    return F.localtimestamp()
+    """The current time in UTC as a zone-less timestamp, whatever the session's zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())
 
 
 def current_date_utc() -> Column:
-    return F.current_date()
+    """The current date in UTC, whatever the session's zone."""
+    return current_timestamp_utc().cast("date")

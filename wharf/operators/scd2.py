@@ -162,7 +162,7 @@ def _compare(open_versions: DataFrame, source: DataFrame, t: dt.datetime, spec:
         replace_at = t_lit
     else:
         src_time = F.col(f"s__{spec.updated_at}").cast("timestamp_ntz")
-        changed = src_time > F.col(f"o__{n['valid_from']}")
+        changed = F.coalesce(src_time > F.col(f"o__{n['valid_from']}"), F.lit(False))  # no source time: no change seen
         # A key coming back after a deletion restarts at its source time only
         # if that is later than the deletion; otherwise at the run time, so
         # version ids never repeat and versions never overlap.

@@ -53,6 +53,10 @@ class History:
     def open_versions(self) -> DataFrame:
         return self.wh.read(self.open_name)
 
+    def _closed_segments(self) -> list[int]:
+        """Segments that belong to committed runs, as the open table's record names them."""
+        return self.wh.props(self.open_name)["props"].get("closed", []) if self.wh.exists(self.open_name) else []
+
     @property
     def closed_base_name(self) -> str:
         return f"{self.name}__closed_base"
@@ -69,7 +73,8 @@ class History:
             return None
         schema = self.open_versions().schema
         through = self._compacted_through()
-        newer = self.wh.read_segments(self.closed_name, upto=last[0], schema=schema, after=through)
+        newer = self.wh.read_segments(self.closed_name, upto=last[0], schema=schema, after=through,
+                                      only=self._closed_segments())
         if not through:
             return newer
         base = self.wh.read(self.closed_base_name)
@@ -108,7 +113,10 @@ class History:
         repeated = primary_key(source.select(*spec.key), list(spec.key))
         if not repeated.isEmpty():
             raise KeyViolation(f"source repeats or lacks keys {list(spec.key)}")
-        props = {"run": 1 if last is None else last[0] + 1, "t": t.isoformat()}
+        # A run that stopped between its two commits leaves a segment behind.  Its number is
+        # never used again, and the open table's record decides which segments count.
+        run = max([0 if last is None else last[0], *self.wh.segments(self.closed_name)]) + 1
+        props = {"run": run, "t": t.isoformat(), "closed": []}
         if last is None:
             self.wh.write(self.open_name, scd2.initial_history(source, t, spec), key=list(spec.key), props=props)
             return
@@ -120,8 +128,9 @@ class History:
                 returning = source.select(*spec.key).join(opened.select(*spec.key), list(spec.key), "left_anti")
                 last_closed = scd2.last_close_per_key(closed.join(returning, list(spec.key), "left_semi"), spec)
         step = scd2.snapshot_step(opened, source, t, spec, last_closed)
+        props["closed"] = [*self._closed_segments(), run]
         # One pass writes both outcomes; the closed segment is committed
-        # first, then the open version, whose commit completes the run.
+        # first, then the open version, whose record names it and completes the run.
         scratch = self.wh.scratch_folder(self.name)
         try:
             step.write.partitionBy("__role").parquet(scratch)

@@ -280,8 +280,9 @@ def full_refresh(warehouse: Warehouse, name: str, feed: DataFrame) -> DataFrame:
     batch_id, then updated_at, wins: the state the incremental runs reach.
     """
     latest = latest_per_key(feed.select(*ORDER_COLUMNS), ["order_id"], ["batch_id", "updated_at"])
-    last_batch = feed.agg(F.max("batch_id")).first()[0]
-    return warehouse.write(name, latest, key=["order_id"], props={"batch_id": last_batch})
+    last_batch, newest = feed.agg(F.max("batch_id"), F.max("updated_at")).first()
+    return warehouse.write(name, latest, key=["order_id"], props={
+        "batch_id": last_batch, "high_water": newest.isoformat() if newest else None})
 
 
 # --------------------------------------------------------------------- jobs

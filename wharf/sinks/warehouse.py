@@ -35,9 +35,13 @@ _PROPS = "_wharf.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def partition_name(value) -> str:
-    """The manifest name of a partition value (NULL has Spark's default-partition name)."""
-    return NULL_PARTITION if value is None else str(value)
+def partition_names(spark: SparkSession, values: Sequence) -> set[str]:
+    """The manifest names of partition values: Spark's own text for each, as its writer names folders.
+
+    NULL and empty text share Spark's default partition.
+    """
+    texts = spark.range(1).select(*[F.lit(v).cast("string") for v in values]).first() if values else []
+    return {text or NULL_PARTITION for text in texts}
 
 
 class Warehouse:
@@ -111,7 +115,7 @@ class Warehouse:
         if record.get("parts") is not None:
             parts = record["parts"]
             if partitions is not None:
-                wanted = {partition_name(v) for v in partitions}
+                wanted = partition_names(self.spark, list(partitions))
                 parts = {v: p for v, p in parts.items() if v in wanted}
             folders = [f"{self.table_path(name)}/{p}" for p in sorted(parts.values())]
             if not folders:
@@ -169,6 +173,8 @@ class Warehouse:
         except BaseException:
             fs.delete(self.spark, tmp)
             raise
+        if self._views.pop(name, None):
+            self.read(name).createOrReplaceTempView(name)  # SQL must not go on reading the replaced view
         return self.read(name)
 
     def _commit(self, name: str, tmp: str) -> int:
@@ -285,7 +291,7 @@ class Warehouse:
                 if entry.startswith("__part="):
                     value = urllib.parse.unquote(entry[len("__part="):])
                     written[value] = f"{_VERSION_PREFIX}{version:08d}/{entry}"
-            dropped = {partition_name(v) for v in replace}
+            dropped = partition_names(self.spark, list(replace))
             parts = {v: p for v, p in old_parts.items() if v not in written and v not in dropped}
             parts.update(written)
             record = {"kind": "table", "schema": df.schema.json(), "key": list(key) if key else None,
@@ -354,12 +360,15 @@ class Warehouse:
         return sorted(int(e[4:]) for e in fs.list_names(self.spark, self.table_path(name)) if e.startswith("seg="))
 
     def read_segments(self, name: str, upto: int | None = None, schema: T.StructType | None = None,
-                      after: int | None = None) -> DataFrame | None:
+                      after: int | None = None, only: Sequence[int] | None = None) -> DataFrame | None:
         """Rows of the committed segments numbered in ``(after, upto]``, under a widened schema.
 
+        With ``only``, segments whose numbers it doesn't hold are left out.
+
         Older segments that lack a later column read it as NULL; nothing is rewritten.
         """
-        chosen = [s for s in self.segments(name) if (upto is None or s <= upto) and (after is None or s > after)]
+        chosen = [s for s in self.segments(name) if (upto is None or s <= upto) and (after is None or s > after)
+                  and (only is None or s in only)]
         if not chosen:
             return None
         fields: dict[str, T.StructField] = {}

@@ -7,7 +7,7 @@ every file is parsed by the task that holds it and no row passes through
 Python.
 
 The CSV dialect: comma separator, ``"`` quotes a field that holds commas,
-quotes (doubled) or line breaks; every record ends with LF or CRLF; the
+quotes (doubled) or line breaks; every record ends with LF or CRLF (the last one may lack it); the
 first record is the header; an empty field is a missing value.
 
 Type inference takes, per file and column, the first rule that holds for
@@ -22,19 +22,21 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, functions as F
 
 # Field and record patterns of the dialect.
-_QUOTED = r'"[^"]*(?:""[^"]*)*"'
-_FIELD = rf'(?:{_QUOTED}|[^",\r\n]*)'
-_RECORD = rf'{_FIELD}(?:,{_FIELD})*\r?\n'
-_FIELD_IN_RECORD = rf',({_QUOTED}|[^",]*)'
+# Possessive quantifiers never step back, so a field or record of any size is read
+# in one pass and without recursion.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
+_RECORD = rf'\G(?!\z){_FIELD}(?:,{_FIELD})*+(?:\r?\n|\r?\z)'
+_FIELD_IN_RECORD = rf',({_QUOTED}|[^",]*+)'
 
 # Value patterns of the inference rules, in the order they are tried.
-BIGINT_TEXT = r"^-?[0-9]+$"
-DOUBLE_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-FRACTION_TEXT = r"^-?[0-9]+\.[0-9]+$"
-BOOLEAN_TEXT = r"^(?i)(true|false)$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)(Z|[+-][0-9]{2}:[0-9]{2})?$"
-INTERVAL_TEXT = r"^(([0-9]+) days?, )?([0-9]+):([0-9]{2}):([0-9]{2})(\.([0-9]{1,6}))?$"
+BIGINT_TEXT = r"^-?[0-9]+\z"
+DOUBLE_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+FRACTION_TEXT = r"^-?[0-9]+\.[0-9]+\z"
+BOOLEAN_TEXT = r"^(?i)(true|false)\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+INTERVAL_TEXT = r"^(([0-9]+) days?, )?([0-9]+):([0-9]{2}):([0-9]{2})(\.([0-9]{1,6}))?\z"
 
 
 def parse_fields(files: DataFrame) -> DataFrame:
@@ -48,12 +50,13 @@ def parse_fields(files: DataFrame) -> DataFrame:
     # The explicit partition count keeps adaptive execution from merging
     # them back into one task.
     spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
-    records = spread.select(
-        "file_id",
-        F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD), 0)).alias("record_no", "record"),
-    )
-    stripped = F.when(F.col("record").endswith("\r\n"), F.expr("left(record, length(record) - 2)")) \
-        .otherwise(F.expr("left(record, length(record) - 1)"))
+    split = spread.select("file_id", F.char_length("body").alias("size"),
+                          F.regexp_extract_all("body", F.lit(_RECORD), 0).alias("records"))
+    read = F.aggregate("records", F.lit(0), lambda n, record: n + F.char_length(record))
+    whole = F.when(read == F.col("size"), F.col("records")).otherwise(F.raise_error(F.concat(
+        F.lit("CSV file "), F.col("file_id").cast("string"), F.lit(" is malformed after character "), read.cast("string"))))
+    records = split.select("file_id", F.posexplode(whole).alias("record_no", "record"))
+    stripped = F.regexp_replace("record", r"\r?\n?\z", "")
     fields = records.select(
         "file_id", "record_no",
         F.posexplode(F.regexp_extract_all(F.concat(F.lit(","), stripped), F.lit(_FIELD_IN_RECORD), 1))
@@ -149,7 +152,8 @@ def duration_interval(text: Column) -> Column:
 def convert(text: Column, column_type: str) -> Column:
     """The text value converted to an inferred or declared type."""
     if column_type == "bigint":
-        return F.when(text.rlike(BIGINT_TEXT), text.try_cast("bigint"))
+        too_large = F.raise_error(F.concat(F.lit("integer beyond 64 bits in a seed: "), text))
+        return F.when(text.rlike(BIGINT_TEXT), F.coalesce(text.try_cast("bigint"), too_large))
     if column_type == "double":
         return text.try_cast("double")
     if column_type == "boolean":
