@@ -161,8 +161,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     scored = Stored(documents_with_key(docs, id_col, text_col).select(
         "doc_id", "text_key", F.coalesce(fold, F.lit(False)).alias("held_out"), features("text").alias("features")), "features").df
     known = labels.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{label_col}`").cast("int").alias("label"))
-    rows = (scored.where("not held_out").join(known.where("label in (0, 1)"), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "label", "features").limit(max_training_rows)
+    labelled = scored.where("not held_out").join(known.where("label in (0, 1)"), "doc_id")
+    # Thin out by hash first, to a little over the bound, so that few more rows than wanted are sorted and sent.
+    share = min(1.0, 1.1 * max_training_rows / max(1, labelled.count()))
+    rows = (labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+            .orderBy(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)), "doc_id", "label", "features").limit(max_training_rows)
             .select("features", "label").toPandas())
     x = np.array(rows["features"].tolist(), float).reshape(-1, len(FEATURES))
     model = fit_additive(x, rows["label"].to_numpy(float))
