@@ -50,6 +50,7 @@ class PieceTransducer:
         whole = any("\n" in p or SPACE in p.lstrip(SPACE) for p in self.ids if len(p) > 1)
         self.units = re.compile(r"(?s).+" if whole else rf"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
         self.weights: dict[tuple[str, str], bool] = {}
+        self.known: dict[str, str] = {}
         self.cache: dict[str, bytes] = {}
         self.cache_size = cache_size
 
@@ -70,13 +71,21 @@ class PieceTransducer:
 
     def shortest_path(self, unit: str) -> list[str]:
         """The pieces (or single characters without a piece) on the path of finite weight."""
-        last = [""]
+        last, ids, weights, known = [""], self.ids, self.weights, self.known
         for end in range(1, len(unit) + 1):
-            for start in range(max(0, end - self.longest), end):
-                arc = unit[start:end]
-                if (arc in self.ids or end - start == 1) and self._finite(last[start], arc):
-                    last.append(arc)
-                    break
+            # Words share their beginnings, and the best arc to a position depends on nothing after it.
+            found = known.get(unit[:end]) if end <= 32 else None
+            if found is None:
+                for start in range(max(0, end - self.longest), end):
+                    arc = unit[start:end]
+                    if arc in ids or end - start == 1:
+                        finite = weights.get((last[start], arc))
+                        if self._finite(last[start], arc) if finite is None else finite:
+                            found = arc
+                            break
+                if end <= 32:
+                    known[unit[:end]] = found
+            last.append(found)
         path, end = [], len(unit)
         while end:
             path.append(last[end])
@@ -88,9 +97,9 @@ class PieceTransducer:
         if not text:
             return b""
         units = self.units.findall((self.prefix + text).replace(" ", SPACE))
-        if len(self.cache) + len(self.weights) > self.cache_size * 4 or len(self.cache) > self.cache_size:
-            self.cache.clear()
-            self.weights.clear()
+        for store in (self.cache, self.weights, self.known):
+            if len(store) > self.cache_size:
+                store.clear()
         for unit in set(units).difference(self.cache):
             ids = [i for arc in self.shortest_path(unit)
                    for i in ([self.ids[arc]] if arc in self.ids else [self.bytes[b] for b in arc.encode()])]
