@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a blank inside pieces
 NORMAL, UNKNOWN, BYTE = 1, 2, 6  # piece types of the model file
+SHARED = 32  # characters of a word whose paths are kept for other words
 
 
 class PieceTransducer:
@@ -42,7 +43,7 @@ class PieceTransducer:
         self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == NORMAL}
         self.score = {p.piece: p.score for p in model.pieces if p.type == NORMAL}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == BYTE}
-        self.longest = max(map(len, self.ids))
+        self.heads = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
         self.surface = [p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else
                         bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else
                         " ⁇ ".encode() if p.type == UNKNOWN else b"" for p in model.pieces]
@@ -50,42 +51,60 @@ class PieceTransducer:
         whole = any("\n" in p or SPACE in p.lstrip(SPACE) for p in self.ids if len(p) > 1)
         self.units = re.compile(r"(?s).+" if whole else rf"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
         self.weights: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, str] = {}
+        self.known: dict[str, tuple[str, str]] = {}  # beginning of a word -> state and last arc there
+        self.steps: dict[str, tuple[str, tuple[str, ...]]] = {}
         self.cache: dict[str, bytes] = {}
         self.cache_size = cache_size
 
+    def _step(self, seen: str) -> tuple[str, tuple[str, ...]]:
+        """The state after reading ``seen`` (a state and one character), and the arcs that end there, longest first.
+
+        A state is the longest end of the text so far that begins a piece.
+        """
+        ends = [seen[i:] for i in range(len(seen))]
+        arcs = tuple(arc for arc in ends if arc in self.ids or len(arc) == 1)
+        self.steps[seen] = found = next((end for end in ends if end in self.heads), ""), arcs
+        return found
+
     def _finite(self, last: str, arc: str) -> bool:
         """Whether ``arc`` weighs nothing after ``last`` (empty at the start): the model leaves the two as they are."""
-        found = self.weights.get((last, arc))
-        if found is None:
-            parts = list(last + arc)
-            while len(parts) > 1:
-                scores = [self.score.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-                best = max(scores)
-                if best == -np.inf:
-                    break
-                at = scores.index(best)
-                parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            found = self.weights[last, arc] = parts == [x for x in (last, arc) if x]
+        score, none = self.score.get, -np.inf
+        parts, border = list(last + arc), len(last)
+        gains = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while gains and (best := max(gains)) > none:
+            at = gains.index(best)
+            if at == border - 1:
+                break
+            border -= at < border
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del gains[at]
+            if at:
+                gains[at - 1] = score(parts[at - 1] + parts[at], none)
+            if at < len(gains):
+                gains[at] = score(parts[at] + parts[at + 1], none)
+        found = self.weights[last, arc] = parts == [x for x in (last, arc) if x]
         return found
 
     def shortest_path(self, unit: str) -> list[str]:
         """The pieces (or single characters without a piece) on the path of finite weight."""
-        last, ids, weights, known = [""], self.ids, self.weights, self.known
-        for end in range(1, len(unit) + 1):
-            # Words share their beginnings, and the best arc to a position depends on nothing after it.
-            found = known.get(unit[:end]) if end <= 32 else None
-            if found is None:
-                for start in range(max(0, end - self.longest), end):
-                    arc = unit[start:end]
-                    if arc in ids or end - start == 1:
-                        finite = weights.get((last[start], arc))
-                        if self._finite(last[start], arc) if finite is None else finite:
-                            found = arc
-                            break
-                if end <= 32:
-                    known[unit[:end]] = found
-            last.append(found)
+        # Words share their beginnings, and the best arc to a position depends on nothing after it.
+        steps, weights, known = self.steps, self.weights, self.known
+        at = min(len(unit), SHARED)
+        while at and unit[:at] not in known:
+            at -= 1
+        state = known[unit[:at]][0] if at else ""
+        last = ["", *[known[unit[:end]][1] for end in range(1, at + 1)]]
+        for end in range(at + 1, len(unit) + 1):
+            seen = state + unit[end - 1]
+            state, arcs = steps.get(seen) or self._step(seen)
+            for arc in arcs:
+                pair = last[end - len(arc)], arc
+                finite = weights.get(pair)
+                if self._finite(*pair) if finite is None else finite:
+                    break
+            last.append(arc)
+            if end <= SHARED:
+                known[unit[:end]] = state, arc
         path, end = [], len(unit)
         while end:
             path.append(last[end])
@@ -97,7 +116,7 @@ class PieceTransducer:
         if not text:
             return b""
         units = self.units.findall((self.prefix + text).replace(" ", SPACE))
-        for store in (self.cache, self.weights, self.known):
+        for store in (self.cache, self.weights, self.known, self.steps):
             if len(store) > self.cache_size:
                 store.clear()
         for unit in set(units).difference(self.cache):
