@@ -1,4 +1,5 @@
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from wharf.plans import incremental as I
@@ -16,7 +17,21 @@ def test_incremental_orders_reaches_latest_by_batch(spark):
 def test_staged_and_restarted_runs_match(spark):
     folder = data_dir()
     assert_same(I.incremental_orders_staged(spark, folder).select(*COLS), I.LATEST_BY_BATCH_SQL, folder)
-    assert_same(I.incremental_orders_with_restarts(spark, folder).select(*COLS), I.LATEST_BY_BATCH_SQL, folder)
+    feed = spark.read.parquet(f"{folder}/order_batches.parquet")
+    root = Warehouse.in_shared_dir(spark, "restarts").root
+
+    def restarted():
+        return I.IncrementalModel(Warehouse(spark, root), "orders", ["order_id"], latest_by=["updated_at"])
+
+    def stop(_written):
+        raise InterruptedError
+
+    restarted().run_pending(I.feed_batches(feed), max_runs=3)
+    stopped = restarted()
+    with pytest.raises(InterruptedError):
+        stopped.wh.write("orders", stopped.wh.read("orders").limit(1), props={"batch_id": 4}, check=stop)
+    assert restarted().applied() == I.feed_batch_ids(feed)[2]
+    assert_same(restarted().run_pending(I.feed_batches(feed)).select(*COLS), I.LATEST_BY_BATCH_SQL, folder)
 
 
 def test_full_refresh_matches(spark):

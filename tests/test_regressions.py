@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wharf.functions.dates import current_timestamp_utc
 from wharf.operators.scd2 import SnapshotSpec
+from wharf.operators.upsert import merge_with_schema_change
 from wharf.plans.history import History
 from wharf.plans.incremental import full_refresh
 from wharf.sinks.warehouse import Warehouse
@@ -107,3 +108,19 @@ def test_sql_reads_the_table_that_replaced_a_view(spark):
     wh.publish_view("replaced_view", lambda: spark.range(3))
     wh.write("replaced_view", spark.range(5))
     assert spark.sql("select * from replaced_view").count() == 5
+
+
+def test_upsert_refuses_values_that_change_type(spark):
+    target = spark.createDataFrame([(1, 10)], "id bigint, n int")
+    whole = spark.createDataFrame([(1, 3.0), (2, None)], "id int, n double")
+    assert sorted(map(tuple, merge_with_schema_change(target, whole, ["id"]).collect())) == [(1, 3), (2, None)]
+    with pytest.raises(Exception, match="does not fit int unchanged"):
+        merge_with_schema_change(target, spark.createDataFrame([(1, 3.7)], "id bigint, n double"), ["id"]).collect()
+
+
+def test_partitioned_writes_group_rows_first(spark):
+    rows = spark.range(0, 4000, 1, 16).selectExpr("id", "id % 10 as part")
+    store = Warehouse.in_shared_dir(spark, "grouped")
+    for stored in (store.write("whole", rows, key=["id"], partition_by=["part"]),
+                   store.write_partitions("scoped", rows, "part", key=["id"])):
+        assert stored.count() == 4000 and len(stored.inputFiles()) == 10

@@ -45,6 +45,15 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return kept.unionByName(batch.select(*target.columns))
 
 
+def _cast_unchanged(name: str, source: T.DataType, target: T.DataType) -> Column:
+    """Column ``name`` in the target's type; a value that doesn't survive the cast and its way back fails."""
+    if source == target:
+        return F.col(name)
+    value = F.col(name).cast(target)
+    lost = F.raise_error(F.lit(f"column {name}: a value does not fit {target.simpleString()} unchanged"))
+    return F.when(value.cast(source).eqNullSafe(F.col(name)), value).otherwise(lost.cast(target)).alias(name)
+
+
 def reconcile(target_schema: T.StructType, batch: DataFrame, mode: str = "ignore") -> tuple[DataFrame, list[str]]:
     """Fit a batch to the target's columns under a schema-change mode.
 
@@ -58,7 +67,8 @@ def reconcile(target_schema: T.StructType, batch: DataFrame, mode: str = "ignore
     * ``fail``: any difference is an error.
 
     Column types never change: a column present in both keeps the target's
-    type, and the batch value is cast to it.
+    type, and the batch value is cast to it.  A value that the target's type
+    cannot hold unchanged (3.7 for an integer) fails the run.
     """
     if mode not in SCHEMA_CHANGE_MODES:
         raise ValueError(f"unknown schema-change mode {mode!r}")
@@ -68,8 +78,8 @@ def reconcile(target_schema: T.StructType, batch: DataFrame, mode: str = "ignore
     extra = [c for c in batch_cols if c not in target_fields]
 
     def cast_common(cols: list[str]) -> list[Column]:
-        return [F.col(c).cast(target_fields[c].dataType).alias(c) if c in target_fields else F.col(c)
-                for c in cols]
+        return [_cast_unchanged(c, batch.schema[c].dataType, target_fields[c].dataType) if c in target_fields
+                else F.col(c) for c in cols]
 
     if mode == "fail":
         if missing or extra:

@@ -44,6 +44,14 @@ def partition_names(spark: SparkSession, values: Sequence) -> set[str]:
     return {text or NULL_PARTITION for text in texts}
 
 
+def _by_partition(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows grouped by stored partition, so that not every task writes a file into each of them.
+
+    Adaptive execution splits a partition that is too large for one task.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in cols])
+
+
 class Warehouse:
     """Named tables and views below ``root``."""
 
@@ -144,7 +152,9 @@ class Warehouse:
         """
         tmp = f"{self.table_path(name)}/_tmp-{uuid.uuid4().hex}"
         self._made.add(tmp)
-        writer_df = df.sortWithinPartitions(*sort_by) if sort_by else df
+        order = [*(partition_by or []), *(sort_by or [])]
+        writer_df = _by_partition(df, partition_by) if partition_by else df
+        writer_df = writer_df.sortWithinPartitions(*order) if order else writer_df
         writer = writer_df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -276,7 +286,7 @@ class Warehouse:
         tmp = f"{self.table_path(name)}/_tmp-{uuid.uuid4().hex}"
         self._made.add(tmp)
         try:
-            out = df.withColumn("__part", F.col(partition_col).cast("string"))
+            out = _by_partition(df.withColumn("__part", F.col(partition_col).cast("string")), ["__part"])
             out = out.sortWithinPartitions("__part", *(sort_by or []))
             out.write.mode("overwrite").partitionBy("__part").parquet(tmp)
             if key and not key_verified:
