@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,17 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a blank inside pieces
 NORMAL, UNKNOWN, BYTE = 1, 2, 6  # piece types of the model file
-SHARED = 32  # characters of a word whose paths are kept for other words
+
+
+class OnFirstUse(dict):
+    """A dict that works out a missing value from its key and keeps it."""
+
+    def __init__(self, work_out: Callable[[str], Any]):
+        self.work_out = work_out
+
+    def __missing__(self, key: str) -> Any:
+        self[key] = found = self.work_out(key)
+        return found
 
 
 class PieceTransducer:
@@ -50,24 +62,37 @@ class PieceTransducer:
         # No piece spans a line break, or goes on with a blank after another character: cut there.
         whole = any("\n" in p or SPACE in p.lstrip(SPACE) for p in self.ids if len(p) > 1)
         self.units = re.compile(r"(?s).+" if whole else rf"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
-        self.weights: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[str, str]] = {}  # beginning of a word -> state and last arc there
-        self.steps: dict[str, tuple[str, tuple[str, ...]]] = {}
-        self.cache: dict[str, bytes] = {}
         self.cache_size = cache_size
+        self._forget()
 
-    def _step(self, seen: str) -> tuple[str, tuple[str, ...]]:
+    def _forget(self) -> None:
+        """Start with empty stores; all of them fill on first use."""
+        self.n_known = 0
+        self.cache: dict[str, bytes] = {}
+        self.written = OnFirstUse(self._write)
+        self.weights = OnFirstUse(lambda arc: OnFirstUse(lambda last: self._finite(last, arc)))
+        self.states = OnFirstUse(lambda state: OnFirstUse(lambda char: self._step(state + char)))
+
+    def _write(self, arc: str) -> bytes:
+        """The ids an arc emits, as little-endian 32-bit numbers."""
+        self.n_known += 1
+        ids = [self.ids[arc]] if arc in self.ids else [self.bytes[b] for b in arc.encode()]
+        return np.array(ids, "<i4").tobytes()
+
+    def _step(self, seen: str) -> tuple[dict, list[tuple[int, str, dict]]]:
         """The state after reading ``seen`` (a state and one character), and the arcs that end there, longest first.
 
-        A state is the longest end of the text so far that begins a piece.
+        A state is the longest end of the text so far that begins a piece.  An
+        arc comes with its length and its weights after other arcs.
         """
+        self.n_known += 1
         ends = [seen[i:] for i in range(len(seen))]
-        arcs = tuple(arc for arc in ends if arc in self.ids or len(arc) == 1)
-        self.steps[seen] = found = next((end for end in ends if end in self.heads), ""), arcs
-        return found
+        arcs = [(len(arc), arc, self.weights[arc]) for arc in ends if arc in self.ids or len(arc) == 1]
+        return self.states[next((end for end in ends if end in self.heads), "")], arcs
 
     def _finite(self, last: str, arc: str) -> bool:
         """Whether ``arc`` weighs nothing after ``last`` (empty at the start): the model leaves the two as they are."""
+        self.n_known += 1
         score, none = self.score.get, -np.inf
         parts, border = list(last + arc), len(last)
         gains = [score(a + b, none) for a, b in zip(parts, parts[1:])]
@@ -82,29 +107,17 @@ class PieceTransducer:
                 gains[at - 1] = score(parts[at - 1] + parts[at], none)
             if at < len(gains):
                 gains[at] = score(parts[at] + parts[at + 1], none)
-        found = self.weights[last, arc] = parts == [x for x in (last, arc) if x]
-        return found
+        return parts == [x for x in (last, arc) if x]
 
     def shortest_path(self, unit: str) -> list[str]:
         """The pieces (or single characters without a piece) on the path of finite weight."""
-        # Words share their beginnings, and the best arc to a position depends on nothing after it.
-        steps, weights, known = self.steps, self.weights, self.known
-        at = min(len(unit), SHARED)
-        while at and unit[:at] not in known:
-            at -= 1
-        state = known[unit[:at]][0] if at else ""
-        last = ["", *[known[unit[:end]][1] for end in range(1, at + 1)]]
-        for end in range(at + 1, len(unit) + 1):
-            seen = state + unit[end - 1]
-            state, arcs = steps.get(seen) or self._step(seen)
-            for arc in arcs:
-                pair = last[end - len(arc)], arc
-                finite = weights.get(pair)
-                if self._finite(*pair) if finite is None else finite:
+        state, last = self.states[""], [""]
+        for end, char in enumerate(unit, 1):
+            state, arcs = state[char]
+            for length, arc, finite_after in arcs:
+                if finite_after[last[end - length]]:
                     break
             last.append(arc)
-            if end <= SHARED:
-                known[unit[:end]] = state, arc
         path, end = [], len(unit)
         while end:
             path.append(last[end])
@@ -116,13 +129,12 @@ class PieceTransducer:
         if not text:
             return b""
         units = self.units.findall((self.prefix + text).replace(" ", SPACE))
-        for store in (self.cache, self.weights, self.known, self.steps):
-            if len(store) > self.cache_size:
-                store.clear()
+        if self.n_known > self.cache_size:
+            self._forget()
+        if len(self.cache) > self.cache_size:
+            self.cache.clear()
         for unit in set(units).difference(self.cache):
-            ids = [i for arc in self.shortest_path(unit)
-                   for i in ([self.ids[arc]] if arc in self.ids else [self.bytes[b] for b in arc.encode()])]
-            self.cache[unit] = np.array(ids, "<i4").tobytes()
+            self.cache[unit] = b"".join(map(self.written.__getitem__, self.shortest_path(unit)))
         return b"".join(map(self.cache.__getitem__, units))
 
     def decode(self, ids: list[int]) -> str:
@@ -135,6 +147,12 @@ def _model_path(model_file: str | None) -> str:
     return model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+@functools.lru_cache(maxsize=2)
+def shared_transducer(model_file: str) -> PieceTransducer:
+    """One transducer per worker process: later tasks find what earlier ones worked out."""
+    return PieceTransducer(model_file)
+
+
 def encode_pieces(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id, ids`` (piece ids of the whole text) and ``n_ids``.
@@ -145,7 +163,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, id_col: str =
     path = _model_path(model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceTransducer(path)
+        pieces = shared_transducer(path)
         for batch in batches:
             found = [pieces.encode(t or "") for t in batch.column("text").to_pylist()]
             n = np.array([len(f) // 4 for f in found], np.int64)
@@ -165,9 +183,13 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFram
     path = _model_path(model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceTransducer(path)
+        pieces = shared_transducer(path)
         for batch in batches:
-            text = [None if ids is None else pieces.decode(ids) for ids in batch.column("ids").to_pylist()]
+            ids = batch.column("ids")
+            ends, values = ids.offsets.to_numpy().tolist(), ids.values.to_numpy(zero_copy_only=False)
+            # One text's ids at a time become Python numbers, not a whole batch's.
+            text = [pieces.decode(values[start:end].tolist()) if known else None
+                    for known, start, end in zip(ids.is_valid().to_pylist(), ends, ends[1:])]
             yield pa.record_batch([*batch.columns, pa.array(text, pa.string())], [*batch.schema.names, "text"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
