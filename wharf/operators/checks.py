@@ -85,30 +85,21 @@ def table_diff(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None,
     ``num_mismatched`` counts rows of either side that have no equal row on
     the other, ignoring multiplicity.  Rows are compared on ``columns``
     (default: all columns of ``a``); with ``null_safe`` two NULLs are equal.
-    The anti joins run on distinct rows with their counts, so repeated rows
-    are compared once.
+    Both tables are read once and meet in one aggregate over the compared
+    columns, which holds how often each side has a row.
     """
     cols = list(columns) if columns else list(a.columns)
-    a_rows = a.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-    b_rows = b.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-
-    def unmatched(left: DataFrame, right: DataFrame) -> DataFrame:
-        r = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols])
-        cond = None
+    rows = (a.select(*cols, F.lit(1).alias("__in_a"), F.lit(0).alias("__in_b"))
+            .unionByName(b.select(*cols, F.lit(0).alias("__in_a"), F.lit(1).alias("__in_b"))))
+    counted = rows.groupBy(*cols).agg(F.sum("__in_a").alias("__in_a"), F.sum("__in_b").alias("__in_b"))
+    matched = (F.col("__in_a") > 0) & (F.col("__in_b") > 0)
+    if not null_safe:
         for c in cols:
-            eq = left[c].eqNullSafe(r[f"__r_{c}"]) if null_safe else (left[c] == r[f"__r_{c}"])
-            cond = eq if cond is None else cond & eq
-        return left.join(r, cond, "left_anti")
-
-    tallies = (
-        a_rows.select(F.lit(1).alias("__sign"), F.lit(0).alias("__miss"), "__n")
-        .unionByName(b_rows.select(F.lit(-1).alias("__sign"), F.lit(0).alias("__miss"), "__n"))
-        .unionByName(unmatched(a_rows, b_rows).select(F.lit(0).alias("__sign"), F.lit(1).alias("__miss"), "__n"))
-        .unionByName(unmatched(b_rows, a_rows).select(F.lit(0).alias("__sign"), F.lit(1).alias("__miss"), "__n"))
-    )
-    return tallies.agg(
-        F.coalesce(F.sum(F.col("__sign") * F.col("__n")), F.lit(0)).cast("bigint").alias("row_count_difference"),
-        F.coalesce(F.sum(F.col("__miss") * F.col("__n")), F.lit(0)).cast("bigint").alias("num_mismatched"),
+            matched = matched & F.col(c).isNotNull()
+    unmatched = F.when(matched, F.lit(0)).otherwise(F.col("__in_a") + F.col("__in_b"))
+    return counted.agg(
+        F.coalesce(F.sum(F.col("__in_a") - F.col("__in_b")), F.lit(0)).cast("bigint").alias("row_count_difference"),
+        F.coalesce(F.sum(unmatched), F.lit(0)).cast("bigint").alias("num_mismatched"),
     )
 
 

@@ -14,10 +14,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from wharf.operators import scd2
 from wharf.operators.checks import KeyViolation, primary_key
+from wharf.operators.upsert import latest_per_key
 from wharf.sinks.warehouse import Warehouse
 from wharf.sources.scan import read_table
 from wharf.functions.dates import ntz
@@ -301,7 +302,42 @@ def status_durations(history: DataFrame, end: dt.datetime) -> DataFrame:
             .agg(F.sum(span).cast("bigint").alias("duration_us"), F.count(F.lit(1)).alias("n_versions")))
 
 
+def versions_from_changes(changes: DataFrame, values: list[str]) -> DataFrame:
+    """Every version of every order from all its changes at once, however late each was delivered.
+
+    A version opens at an order's first change and wherever one of ``values``
+    differs from the change just before it in ``updated_at`` order; it ends
+    where the next one opens.  Of changes with the same order and time the one
+    of the latest batch counts.  Both windows use one shuffle by order.
+    """
+    timeline = Window.partitionBy("order_id").orderBy("updated_at")
+    now = F.struct(*values)
+    dated = latest_per_key(changes.select("order_id", "updated_at", *values, "batch_id"),
+                           ["order_id", "updated_at"], ["batch_id"])
+    opened = (dated.withColumn("before", F.lag(now).over(timeline))
+              .where(F.col("before").isNull() | ~now.eqNullSafe(F.col("before"))))
+    return opened.select(scd2.key_and_time_id([F.col("order_id")], F.col("updated_at")).alias("scd_id"),
+                         "order_id", *values, F.col("updated_at").alias("valid_from"),
+                         F.lead("updated_at").over(timeline).alias("valid_to"))
+
+
+def order_history_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the order history from the whole change feed and store it, keyed by version id."""
+    versions = versions_from_changes(read_table(spark, data_dir, "order_batches"), ["user_id", "order_date", "status"])
+    return Warehouse.in_shared_dir(spark, "history").write("orders_from_feed", versions, key=["scd_id"])
+
+
 # ---------------------------------------- expected results as SQL (DuckDB)
+ORDER_HISTORY_FROM_FEED_SQL = """with c as (
+    select * from (select *, row_number() over (partition by order_id, updated_at order by batch_id desc) as rn
+                   from order_batches) where rn = 1),
+  p as (select *, row_number() over w as n, lag(user_id) over w as p_user_id, lag(order_date) over w as p_order_date,
+          lag(status) over w as p_status from c window w as (partition by order_id order by updated_at)),
+  v as (select * from p where n = 1 or user_id is distinct from p_user_id or order_date is distinct from p_order_date
+          or status is distinct from p_status)
+  select md5(cast(order_id as varchar) || '|' || strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f')) as scd_id, order_id,
+    user_id, order_date, status, updated_at as valid_from,
+    lead(updated_at) over (partition by order_id order by updated_at) as valid_to from v"""
 VERSION_IDS_SQL = """select image_at, order_id,
   md5(cast(order_id as varchar) || '|' || strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f')) as scd_id
   from order_images"""

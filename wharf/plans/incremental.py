@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wharf.operators.checks import KeyViolation
-from wharf.operators.upsert import latest_per_key, merge_with_schema_change
+from wharf.operators.upsert import latest_per_key, merge_with_schema_change, upsert
 from wharf.sinks.warehouse import Warehouse
 from wharf.sources.scan import read_table
 from wharf.functions.dates import ntz
@@ -339,8 +339,6 @@ def full_refresh_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed's latest batch into the current orders table by order id."""
-    from wharf.operators.upsert import upsert
-
     orders = read_table(spark, data_dir, "shop_orders").select(
         F.col("id").alias("order_id"), "user_id", "order_date", "status", "updated_at", "channel")
     feed = read_table(spark, data_dir, "order_batches")
@@ -371,6 +369,55 @@ def dedupe_latest_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(_feed(spark, data_dir), ["order_id"], ["updated_at", "batch_id"])
 
 
+def summarise_customers(orders: DataFrame) -> DataFrame:
+    """Per buyer: first and latest order date, number of orders and of returned ones."""
+    return orders.where(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("customer_id")).agg(
+        F.min("order_date").alias("first_order"), F.max("order_date").alias("most_recent_order"),
+        F.count(F.lit(1)).alias("number_of_orders"), F.count_if(F.col("status") == "returned").alias("returned_orders"))
+
+
+def refresh_summary(summary: DataFrame | None, orders: DataFrame, touched: DataFrame | None, run: int) -> DataFrame:
+    """``summary`` after a run: only ``touched`` customers are summed up again, all others keep their row.
+
+    ``changed_in`` becomes ``run`` where any value differs.  A touched customer
+    without orders keeps a row with NULL dates and counts of 0.
+    """
+    if summary is None:
+        return summarise_customers(orders).withColumn("changed_in", F.lit(run).cast("bigint"))
+    bought = orders.join(touched, orders["user_id"] == touched["customer_id"], "left_semi")
+    none = F.lit(0).cast("bigint")
+    now = touched.join(summarise_customers(bought), "customer_id", "left").select(
+        "customer_id", "first_order", "most_recent_order", F.coalesce("number_of_orders", none).alias("number_of_orders"),
+        F.coalesce("returned_orders", none).alias("returned_orders"))
+    values = F.struct(*[c for c in now.columns if c != "customer_id"])
+    before = summary.select("customer_id", values.alias("before"), "changed_in")
+    same = F.col("before").isNotNull() & values.eqNullSafe(F.col("before"))
+    dated = now.join(before, "customer_id", "left").select(
+        *now.columns, F.when(same, F.col("changed_in")).otherwise(F.lit(run)).cast("bigint").alias("changed_in"))
+    return upsert(summary, dated, ["customer_id"])
+
+
+def incremental_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A customer summary kept up to date with the incremental orders table, run by run.
+
+    A run touches the buyers that its batch names and those who held the
+    batch's orders before it, so an order that changes hands corrects both.
+    """
+    wh = Warehouse.in_shared_dir(spark, "incremental")
+    model = IncrementalModel(wh, "orders", ["order_id"], latest_by=["updated_at"])
+    summary = None
+    for run, batch in feed_batches(_feed(spark, data_dir)):
+        touched = None
+        if summary is not None:
+            held = wh.read("orders").join(batch.select("order_id"), "order_id", "left_semi").select("user_id")
+            buyers = held.unionByName(batch.select("user_id")).where("user_id is not null")
+            # Stored, because the orders it was read from are about to be replaced.
+            touched = wh.write("touched_customers", buyers.distinct().withColumnRenamed("user_id", "customer_id"))
+        orders = model.run(run, batch)
+        summary = wh.write("customer_summary", refresh_summary(summary, orders, touched, run), key=["customer_id"])
+    return summary
+
+
 # ---------------------------------------- expected results as SQL (DuckDB)
 LATEST_BY_BATCH_SQL = """select order_id, user_id, order_date, status, updated_at, channel, batch_id from (
   select *, row_number() over (partition by order_id order by batch_id desc, updated_at desc) as rn

@@ -16,7 +16,9 @@ from collections.abc import Mapping
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from wharf.operators.checks import KeyViolation, table_diff
 from wharf.operators.upsert import latest_per_key
+from wharf.plans import shop
 from wharf.sinks.warehouse import Warehouse
 from wharf.sources import csv_seed
 from wharf.sources.scan import read_table
@@ -113,6 +115,7 @@ def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("file_id", "record_no", "column_no", "column_name", "column_type", "value")
 
 
+ORDER_TYPES = {"id": "bigint", "user_id": "bigint", "order_date": "date", "status": "string"}
 PAYMENT_TYPES = {"id": "bigint", "order_id": "bigint", "payment_method": "string", "amount": "bigint"}
 TYPED_TYPES = {"id": "bigint", "amount": "double", "flag": "boolean", "created_on": "date",
                "created_at": "timestamp", "name": "string"}
@@ -129,6 +132,33 @@ def seed_load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.write("payments", rows, key=["file_id", "id"])
 
 
+def table_diff_payments_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the payments loaded from files with the shop's payments table."""
+    return table_diff(seed_load_payments(spark, data_dir), read_table(spark, data_dir, "shop_payments"),
+                      list(PAYMENT_TYPES))
+
+
+def seed_order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all order and payment files into two raw tables and build the order mart from these.
+
+    Files are applied in order of their id, so the last record of an id wins
+    over those of earlier files too.  A record without an id stops the load
+    before either table is written.
+    """
+    wh = Warehouse.in_shared_dir(spark, "seeds")
+    records = {kind: typed_seed(files_of_kind(_files(spark, data_dir), kind), types)[0].select(
+                   "file_id", "record_no", *types)
+               for kind, types in (("orders", ORDER_TYPES), ("payments", PAYMENT_TYPES))}
+    for kind, rows in records.items():
+        if not rows.where(F.col("id").isNull()).isEmpty():
+            raise KeyViolation(f"{kind} files hold a record without an id")
+    raw = {kind: wh.write(f"raw_{kind}", latest_per_key(rows, ["id"], ["file_id", "record_no"])
+                          .drop("file_id", "record_no"), key=["id"])
+           for kind, rows in records.items()}
+    mart = shop.mart_orders(shop.stg_orders(raw["orders"]), shop.stg_payments(raw["payments"]))
+    return wh.write("order_mart", mart, key=["order_id"])
+
+
 def seed_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mixed-type files with decimals, booleans, dates and zoned date-times typed (UTC)."""
     wide, _ = typed_seed(files_of_kind(_files(spark, data_dir), "typed"), TYPED_TYPES)
