@@ -41,7 +41,7 @@ class PieceTransducer:
     before it.
     """
 
-    def __init__(self, model_file: str, cache_size: int = 500_000):
+    def __init__(self, model_file: str, max_words: int = 150_000, max_arcs: int = 500_000):
         from sentencepiece import sentencepiece_model_pb2
 
         with open(model_file, "rb") as f:
@@ -62,7 +62,7 @@ class PieceTransducer:
         # No piece spans a line break, or goes on with a blank after another character: cut there.
         whole = any("\n" in p or SPACE in p.lstrip(SPACE) for p in self.ids if len(p) > 1)
         self.units = re.compile(r"(?s).+" if whole else rf"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
-        self.cache_size = cache_size
+        self.max_words, self.max_arcs = max_words, max_arcs
         self._forget()
 
     def _forget(self) -> None:
@@ -129,9 +129,9 @@ class PieceTransducer:
         if not text:
             return b""
         units = self.units.findall((self.prefix + text).replace(" ", SPACE))
-        if self.n_known > self.cache_size:
+        if self.n_known > self.max_arcs:
             self._forget()
-        if len(self.cache) > self.cache_size:
+        if len(self.cache) > self.max_words:
             self.cache.clear()
         for unit in set(units).difference(self.cache):
             self.cache[unit] = b"".join(map(self.written.__getitem__, self.shortest_path(unit)))
