@@ -43,9 +43,16 @@ def keep_first_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    groups = simhash_groups(docs, shingle=4, max_bits=4)
-    return _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """One row of every group of near-duplicates: the one with the smallest id, NULL ids last.
+
+    Each row gets a key of its own, stored with it, so that neither a row
+    delivered twice nor a group without any id leaves more than one row.
+    """
+    rows = Stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows").df
+    key = F.struct(F.col("doc.doc_id").isNull().alias("last"), "doc.doc_id", F.xxhash64("doc.text").alias("text_key"), "row")
+    groups = simhash_groups(rows.select(key.alias("doc_id"), "doc.text"), shingle=4, max_bits=4)
+    first = groups.where("doc_id = component_id").select("doc_id.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def keep_first_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
