@@ -242,3 +242,15 @@ def test_licenses(spark):
         (4, "(c) 1999 Nobody"), (5, None)], "doc_id long, text string")
     found = {tuple(r) for r in licenses.license_matches(docs, licenses.known_licenses(spark)).collect()}
     assert found == {(1, "text", 0, "MIT"), (2, "line", 1, "Apache-2.0")}
+
+
+def test_licenses_between_other_text(spark):
+    mit, zlib_text = (open(os.path.join(licenses.TEXTS, f"{n}.txt"), encoding="utf-8").read() for n in ("MIT", "Zlib"))
+    commented = "\n".join(f" * {line}" for line in mit.splitlines())
+    docs = spark.createDataFrame([
+        (1, f"A readme.\n\n{mit}\n\nMore prose."), (2, f"/*\n{commented}\n */\nint x;\n\n{zlib_text}\n{mit}"),
+        (3, mit[:-40])], "doc_id long, text string")
+    found = {tuple(r) for r in licenses.license_matches(docs, licenses.known_licenses(spark)).collect()}
+    after = len(mit.splitlines()) + 4
+    assert found == {(1, "passage", 2, "MIT"), (2, "passage", 1, "MIT"), (2, "passage", after, "Zlib"),
+                     (2, "passage", after + zlib_text.count("\n") + 1, "MIT")}

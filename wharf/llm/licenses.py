@@ -1,4 +1,4 @@
-"""Licence scan: whole texts, paragraphs and lines that are a known licence or notice."""
+"""Licence scan: known licence texts anywhere in a document, and lines or paragraphs that are a known notice."""
 
 from __future__ import annotations
 
@@ -9,21 +9,34 @@ from pyspark.sql import functions as F
 
 TEXTS = os.path.join(os.path.dirname(__file__), "license_texts")
 
-# Equivalent spellings: the first becomes the second before texts are compared.
+# Equivalent spellings of single words, so that line breaks between words don't matter.
 SPELLINGS = {
-    "licence": "license", "sub-license": "sublicense", "non-commercial": "noncommercial",
-    "organisation": "organization", "authorisation": "authorization", "recognised": "recognized",
-    "favour": "favor", "judgement": "judgment", "merchantibility": "merchantability",
-    "http:": "https:", "version ": "v", "per cent": "percent", "&": "and",
+    "licence": "license", "organisation": "organization", "authorisation": "authorization", "recognised": "recognized",
+    "favour": "favor", "judgement": "judgment", "merchantibility": "merchantability", "https:": "http:",
+    "version": "v", "&": "and",
 }
 
+# A line that begins with a copyright statement.
+COPYRIGHT = r"(?mi)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*"
 
-def canonical_text(text: Column) -> Column:
-    """Lower case, without copyright lines and punctuation, in one spelling, single-spaced."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©).*$", "")
+BREAK = "\f"  # stands on the blank line between two paragraphs
+
+
+def canonical_lines(text: Column) -> Column:
+    """Letters and digits only, in lower case and one spelling, without copyright statements.
+
+    Line breaks stay, and blank lines between paragraphs hold ``BREAK``.
+    """
+    text = F.regexp_replace(F.replace(text, F.lit(BREAK), F.lit(" ")), r"\n[ \t\r]*\n", f"\n{BREAK}\n")
+    text = F.lower(F.regexp_replace(text, COPYRIGHT, ""))
     for other, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(other), F.lit(usual))
-    return F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}\n{BREAK}]+", "")
+
+
+def joined(lines: Column) -> Column:
+    """Canonical lines as one string, the same however the text was wrapped."""
+    return F.replace(F.replace(lines, F.lit("\n"), F.lit("")), F.lit(BREAK), F.lit(""))
 
 
 def known_licenses(spark: SparkSession, folder: str = TEXTS) -> DataFrame:
@@ -38,26 +51,59 @@ def known_licenses(spark: SparkSession, folder: str = TEXTS) -> DataFrame:
     return spark.createDataFrame(rows, "license_id string, text string")
 
 
+def _passages(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Every place where ``docs`` (``doc_id, lines``) hold a text of ``known`` (``license_id, known``)."""
+    other = known.select(F.col("known").alias("other")).distinct()
+    longer = known.join(F.broadcast(other), F.contains("other", "known") & (F.col("other") != F.col("known")), "left")
+    longer = longer.groupBy("license_id", "known").agg(
+        F.sort_array(F.collect_set(F.when(F.col("other").isNotNull(), F.struct(F.char_length("other").alias("n"), "other"))),
+                     asc=False).alias("longer"))
+    found = docs.withColumn("text", joined(F.col("lines"))).join(F.broadcast(longer), F.contains("text", "known"))
+    # What belongs to a longer known text is blanked, so that only the longer one is reported there.
+    rest = F.aggregate("longer", F.col("text"), lambda t, x: F.replace(t, x["other"], F.repeat(F.lit(" "), x["n"])))
+    found = found.withColumn("rest", rest)
+    times = (F.char_length("rest") - F.char_length(F.replace("rest", "known", F.lit("")))) / F.char_length("known")
+    found = found.withColumn("times", times.cast("int")).where("times > 0").withColumn("nth", F.explode(F.expr("sequence(1, times)")))
+    found = found.withColumn("start", F.expr("char_length(substring_index(rest, known, nth))"))
+
+    def step(state: Column, line: Column) -> Column:
+        seen = state["seen"] + F.when(line == BREAK, 0).otherwise(F.char_length(line))
+        before = ~state["met"] & (seen <= F.col("start"))
+        return F.struct(seen.alias("seen"), (state["line"] + before.cast("int")).alias("line"), (~before).alias("met"))
+
+    begin = F.struct(F.lit(0).alias("seen"), F.lit(0).alias("line"), F.lit(False).alias("met"))
+    line = F.aggregate(F.split("lines", "\n", -1), begin, step, lambda state: state["line"])
+    whole = F.col("text") == F.col("known")
+    return found.select("doc_id", F.when(whole, "text").otherwise("passage").alias("unit"),
+                        F.when(whole, 0).otherwise(line).alias("position"), "license_id")
+
+
 def license_matches(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per match: ``doc_id, unit, position, license_id``.
 
-    ``unit`` is ``text``, ``paragraph`` (between blank lines) or ``line``, and ``position``
-    counts from 0 among the document's units of that kind.  A unit matches if its
-    canonical form as a whole has the digest of a known text's; units without
-    letters and digits never do, nor do NULL texts.  A text of one paragraph or
-    line is reported once, as the larger unit.  ``known`` is a catalogue of
-    texts, sent to all executors only if Spark measures it to be small.
+    Known texts of several lines are found anywhere, however they are wrapped,
+    indented or commented out: ``unit`` is ``text`` if nothing else is in the
+    document, else ``passage``, with the number of the line it begins in as
+    ``position``.  Within a longer known text, only the longer one counts.
+
+    Known texts of one line are notices, too short to be searched for inside
+    sentences: they match a whole ``text``, ``paragraph`` (between blank lines) or
+    ``line``, and ``position`` counts from 0 among the document's units of that
+    kind.  A document of one paragraph or line is reported once, as the larger
+    unit.  ``known`` is a catalogue of texts, which is sent to all executors.
     """
-    digests = known.select("license_id", canonical_text(F.col("text")).alias("known")).where("known <> ''").select(
-        "license_id", F.sha2("known", 256).alias("digest")).distinct()
-    text = F.col(f"`{text_col}`").cast("string")
-    units = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.array(text).alias("text"),
-                        F.split(text, r"\n[ \t\r]*\n", -1).alias("paragraph"), F.split(text, "\n", -1).alias("line"))
+    known = known.select("license_id", joined(canonical_lines(F.col("text"))).alias("known"),
+                         F.btrim("text", F.lit(" \t\r\n")).contains("\n").alias("long")).where("known <> ''").distinct()
+    docs = docs.select(F.col(f"`{id_col}`").alias("doc_id"), canonical_lines(F.col(f"`{text_col}`").cast("string")).alias("lines"))
+    digests = known.where("not long").select("license_id", F.sha2("known", 256).alias("digest"))
+    units = docs.select("doc_id", F.array("lines").alias("text"), F.split("lines", f"\n{BREAK}\n", -1).alias("paragraph"),
+                        F.split("lines", "\n", -1).alias("line"))
     units = units.select("doc_id", "text", F.when(F.size("paragraph") > 1, F.col("paragraph")).alias("paragraph"),
                          F.when(F.size("line") > F.size("paragraph"), F.col("line")).alias("line"))
     kinds = F.array(*[F.struct(F.lit(k).alias("unit"), F.col(k).alias("parts")) for k in ("text", "paragraph", "line")])
     parts = units.select("doc_id", F.explode(kinds).alias("u")).select(
         "doc_id", "u.unit", F.posexplode("u.parts").alias("position", "part"))
-    return (parts.withColumn("part", canonical_text(F.col("part"))).where("part <> ''")
-            .withColumn("digest", F.sha2("part", 256)).join(digests, "digest")
-            .select("doc_id", "unit", "position", "license_id"))
+    notices = (parts.withColumn("part", joined(F.col("part"))).where("part <> ''")
+               .withColumn("digest", F.sha2("part", 256)).join(F.broadcast(digests), "digest")
+               .select("doc_id", "unit", "position", "license_id"))
+    return notices.unionByName(_passages(docs, known.where("long").select("license_id", "known")))
