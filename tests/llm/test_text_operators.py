@@ -254,3 +254,17 @@ def test_licenses_between_other_text(spark):
     after = len(mit.splitlines()) + 4
     assert found == {(1, "passage", 2, "MIT"), (2, "passage", 1, "MIT"), (2, "passage", after, "Zlib"),
                      (2, "passage", after + zlib_text.count("\n") + 1, "MIT")}
+
+
+@pytest.mark.parametrize("before,license_id", [
+    ("# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in compliance with the License.\n"
+     "# You may obtain a copy of the License at\n#\n#     http://www.apache.org/licenses/LICENSE-2.0\n#\n"
+     "# Unless required by applicable law or agreed to in writing, software\n# distributed under the License is distributed on an \"AS IS\" BASIS,\n"
+     "# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.\n"
+     "# See the License for the specific language governing permissions and\n# limitations under the License.", "Apache-2.0"),
+    ("# This file is free software: you can redistribute it and/or modify it under\n# the terms of the GNU General Public License as published by the\n"
+     "# Free Software Foundation, either version 3 of the License, or (at your\n# option) any later version.", "GPL-3.0-or-later")])
+def test_file_headers(spark, before, license_id):
+    docs = spark.createDataFrame([(1, f"#!/bin/sh\n{before}\nexit 0\n")], "doc_id long, text string")
+    found = [tuple(r) for r in licenses.license_matches(docs, licenses.known_licenses(spark)).collect()]
+    assert found == [(1, "passage", 1, license_id)]
