@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import textwrap
 import zlib
 from collections import Counter
 
@@ -256,6 +257,16 @@ def test_licenses_between_other_text(spark):
                      (2, "passage", after + zlib_text.count("\n") + 1, "MIT")}
 
 
+@pytest.mark.parametrize("width", [68, 72, 76, 79])
+def test_known_licenses_in_usual_wrapping(spark, width):
+    known = licenses.known_licenses(spark).collect()
+    wrap = lambda text: "\n\n".join(textwrap.fill(p, width) if "opyright (" not in p else p for p in text.split("\n\n"))
+    docs = spark.createDataFrame([(i, f"Copyright 2020 Someone\n\n{wrap(r.text)}") for i, r in enumerate(known)], "doc_id long, text string")
+    found = {(r.doc_id, r.license_id) for r in licenses.license_matches(docs, licenses.known_licenses(spark)).collect()
+             if r.unit == "text"}
+    assert found >= {(i, r.license_id) for i, r in enumerate(known)}
+
+
 @pytest.mark.parametrize("before,license_id", [
     ("# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in compliance with the License.\n"
      "# You may obtain a copy of the License at\n#\n#     http://www.apache.org/licenses/LICENSE-2.0\n#\n"

@@ -16,8 +16,11 @@ SPELLINGS = {
     "version": "v", "&": "and",
 }
 
-# A line that begins with a copyright statement.
-COPYRIGHT = r"(?mi)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*"
+# A line that states who holds the copyright, unlike one of a licence's body that begins with the word.
+COPYRIGHT = (r"(?m)^[^\p{L}\p{N}\n]*(?:©|\([cC]\)[ \t]*(?:\d{4}|(?i:copyright))"
+             r"|(?i:copyright)[ \t:,]*(?:\([cC]\)|©|\d{4}|[\[<{])"
+             r"|(?:Copyright|COPYRIGHT)[ \t:]+(?i:by[ \t]+)?(?!(?i:holders?|owners?|notices?|licen[sc]es?|laws?|acts?|and|or"
+             r"|interests?|in|is|as|for|to|of|rights?|treaty|statements?|disclaimers?)\b)\p{Lu})[^\n]*")
 
 BREAK = "\f"  # stands on the blank line between two paragraphs
 
@@ -27,8 +30,11 @@ def canonical_lines(text: Column) -> Column:
 
     Line breaks stay, and blank lines between paragraphs hold ``BREAK``.
     """
+    # The slow pattern runs only where it can match; the dash keeps its line from being a blank one.
+    stated = F.lower(text).contains("copyright") | F.lower(text).contains("(c)") | text.contains("©")
+    text = F.when(stated, F.regexp_replace(text, COPYRIGHT, "-")).otherwise(text)
     text = F.regexp_replace(F.replace(text, F.lit(BREAK), F.lit(" ")), r"\n[ \t\r]*\n", f"\n{BREAK}\n")
-    text = F.lower(F.regexp_replace(text, COPYRIGHT, ""))
+    text = F.lower(text)
     for other, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(other), F.lit(usual))
     return F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}\n{BREAK}]+", "")
