@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import embeddings, exact, language_model, licenses, lines, packing, quality, repeats, sentence_pieces, simhash
+from wharf.llm import (divergence, embeddings, exact, fill_middle, language_model, licenses, lines, packing, quality,
+                       repeats, sentence_pieces, simhash, word_tokens)
 from wharf.sources.scan import read_table
 
 
@@ -62,3 +63,20 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text, paragraph and line of the documents that is a known licence or licence notice."""
     return licenses.license_matches(read_table(spark, data_dir, "documents"), licenses.known_licenses(spark))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has, with digests of its ids and of the text they decode to."""
+    encoded = word_tokens.encode_texts(read_table(spark, data_dir, "documents"))
+    return word_tokens.decode_ids(encoded).select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                                                  F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_with_moved_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The form of each document's fill-in-the-middle text, with digests of that text and of the text restored from it."""
+    return fill_middle.check_restoration(fill_middle.fill_in_middle(read_table(spark, data_dir, "documents")))
+
+
+def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's word use is from the other sources of its language, and the terms that set it apart."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))

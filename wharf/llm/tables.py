@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wharf.session import run_folder
 from wharf.sinks import fs
@@ -43,3 +48,14 @@ def same_document(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", tex
     """Join condition between raw documents and results that carry ``doc_id`` and ``text_key``."""
     key = F.xxhash64(F.coalesce(docs[f"`{text_col}`"].cast("string"), F.lit("")))
     return (key == found["text_key"]) & docs[f"`{id_col}`"].eqNullSafe(found["doc_id"])
+
+
+def batch_maker(schema: StructType) -> Callable[[list[tuple]], pa.RecordBatch]:
+    """A function for tasks that turns rows into an Arrow batch of ``schema``; no rows give an empty one."""
+    arrow = to_arrow_schema(schema)
+
+    def make(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(arrow)
+        return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+
+    return make
