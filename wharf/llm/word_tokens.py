@@ -6,13 +6,17 @@ import json
 import math
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wharf.llm.sentence_pieces import OnFirstUse
+
+# Letters and the marks after them are two words; an apostrophe may begin another one.
+USUAL = re.compile(r"([a-z]+)([!-&(-/:-@\[-`{-~]*)")
 MARK, MARK_WORD = "\0", "Ā"  # stands between words that are looked up together, and how it comes back
 
 
@@ -49,36 +53,45 @@ class WordTrie:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         spec = read_tokenizer(tokenizer_file)
         model, end = spec["model"], spec["model"]["end_of_word_suffix"]
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         vocab = model["vocab"]
         self.raw = {i: np.array([i], "<u4").tobytes() for i in token_texts(spec)}
-        # Merges in order, and for each token its right and left edge: itself and the parts it was made of
-        # there, each with the merge that used it up.
-        self.order: dict[tuple[int, int], int] = {}
-        self.right = {i: [(i, math.inf)] for i in vocab.values()}
-        self.left = {i: [(i, math.inf)] for i in vocab.values()}
-        made = {i for token, i in vocab.items() if len(token.removesuffix(end)) == 1}  # what merging can arrive at
+        self.order: dict[tuple[int, int], int] = {}  # merges by their parts
+        self.parts: dict[int, tuple[int, int, int]] = {}  # what a token is made of, and by which merge
         for at, pair in enumerate(model["merges"]):
             a, b = (vocab[part] for part in pair)
-            token = vocab["".join(pair)]
-            if a in made and b in made and self.stays_apart(a, b):
-                made.add(token)
-                self.right[token] += [(b, at), *self.right[b][1:]]
-                self.left[token] += [(a, at), *self.left[a][1:]]
             self.order[a, b] = at
-        self.closing = {token.removesuffix(end): i for token, i in vocab.items() if token.endswith(end) and i in made}
-        inner = {token: i for token, i in vocab.items() if not token.endswith(end) and i in made}
+            self.parts[vocab["".join(pair)]] = a, b, at
+        self.closing = {token.removesuffix(end): i for token, i in vocab.items() if token.endswith(end)}
+        inner = {token: i for token, i in vocab.items() if not token.endswith(end)}
         # Every beginning of a token, with the token it is itself, if any.
-        self.heads = {token[:n]: inner.get(token[:n]) for token in [*inner, *self.closing] for n in range(1, len(token) + 1)}
-        self.after = {i: Followers(self, i) for i in made}
-        self.start = Followers(self, None)
-
-    def stays_apart(self, a: int, b: int) -> bool:
-        """Whether token ``b`` may follow ``a``: no merge joins their edges before those edges are used up."""
-        for x, x_used in self.right[a]:
-            for y, y_used in self.left[b]:
-                # Of equal merges the left one comes first.
-                if self.order.get((x, y), math.inf) < x_used and self.order.get((x, y), math.inf) <= y_used:
+        self.heads = {token[:n]: None for token in [*inner, *self.closing] for n in range(1, len(token) + 1)} | inner
+        # Whether merging arrives at a token at all, and for each last token whether another may follow.
+        self.made = OnFirstUse(self._is_made)
+        self.after = OnFirstUse(lambda last: OnFirstUse(lambda token: self.made[token] and (
+            last is None or self._stay_apart(last, token))))
+
+    def _is_made(self, token: int) -> bool:
+        if token not in self.parts:
+            return True
+        a, b, at = self.parts[token]
+        return self.made[a] and self.made[b] and self._stay_apart(a, b, at)
+
+    def _edge(self, token: int, side: int, used: float) -> list[tuple[int, float]]:
+        """A token and the parts it is made of at its left (0) or right (1) edge, each with the merge that uses it up."""
+        found = [(token, used)]
+        while token in self.parts:
+            made_of = self.parts[token]
+            token = made_of[side]
+            found.append((token, made_of[2]))
+        return found
+
+    def _stay_apart(self, a: int, b: int, until: float = math.inf) -> bool:
+        """Whether no merge before ``until`` joins the edges of two neighbours before those edges are used up."""
+        left = self._edge(b, 0, until)
+        for x, x_used in self._edge(a, 1, until):
+            for y, y_used in left:
+                at = self.order.get((x, y))
+                if at is not None and at < x_used and at <= y_used:  # of equal merges the left one comes first
                     return False
         return True
 
@@ -89,85 +102,79 @@ class WordTrie:
         the lists hold the states on the path to the present one.
         """
         found, before = {}, ""
-        state, ids = [self.start], [b""]  # what may follow the encoding up to a node, and that encoding
-        reach = [0]  # the longest end of a node's text that begins a token
-        heads, closing, after, raw = self.heads, self.closing, self.after, self.raw
+        # A node: what may follow it, where its last token starts, that token's id, and how many of its last
+        # characters begin a token.
+        path = [(self.after[None], 0, b"", 0)]
+        head, closing, after, raw = self.heads.get, self.closing.get, self.after, self.raw
         for word in sorted(words):
             size = len(word)
-            shared = min(size, len(state)) - 1
+            shared = min(size, len(path)) - 1
             while before[:shared] != word[:shared]:
                 shared -= 1
-            del state[shared + 1:], ids[shared + 1:], reach[shared + 1:]
+            del path[shared + 1:]
             for at in range(shared + 1, size):
-                n = reach[-1] + 1
-                while word[at - n:at] not in heads:
-                    n -= 1
-                reach.append(n)
-                while (token := heads.get(word[at - n:at])) is None or not state[at - n][token]:
-                    n -= 1
-                state.append(after[token])
-                ids.append(ids[at - n] + raw[token])
-            n = reach[-1] + 1
-            while (token := closing.get(word[size - n:])) is None or not state[size - n][token]:
-                n -= 1
-            found[word] = ids[size - n] + raw[token]
+                start = at - path[-1][3] - 1
+                while (token := head(word[start:at], False)) is False:
+                    start += 1
+                reach = at - start
+                while token is None or not path[start][0][token]:
+                    start += 1
+                    token = head(word[start:at])
+                path.append((after[token], start, raw[token], reach))
+            start = size - path[-1][3] - 1
+            while (token := closing(word[start:])) is None or not path[start][0][token]:
+                start += 1
+            ids = raw[token]
+            if start:
+                parts = [ids]
+                while start:
+                    _, start, part, _ = path[start]
+                    parts.append(part)
+                ids = b"".join(parts[::-1])
+            found[word] = ids
             before = word
         return found
 
-
-class Followers(dict):
-    """Whether each token may follow ``last`` (None at the start of a word), worked out on first use."""
-
-    def __init__(self, trie: WordTrie, last: int | None):
-        self.trie, self.last = trie, last
-
-    def __missing__(self, token: int) -> bool:
-        self[token] = found = self.last is None or self.trie.stays_apart(self.last, token)
-        return found
-
-
-class TextEncoder:
-    """Ids of whole texts.
-
-    Texts are cut at blanks and line breaks into stretches; what became of a
-    stretch is kept for later texts, up to ``limit`` of them.
-    """
-
-    # Letters and the marks after them are two words; an apostrophe may begin another one.
-    USUAL = re.compile(r"([a-z]+)([!-&(-/:-@\[-`{-~]*)")
-
-    def __init__(self, tokenizer_file: str, limit: int = 400_000):
-        self.trie, self.limit = WordTrie(tokenizer_file), limit
-        self.special = {content.encode(): self.trie.raw[i] for content, i in self.trie.special.items()}
-        self.special_parts = re.compile(b"(" + b"|".join(map(re.escape, self.special)) + b")")
-        self.known: dict[bytes, bytes] = {}
-
-    def _split(self, text: str) -> list[str]:
-        """The words of a text by the tokenizer's own rules, in byte-level characters."""
-        tokenizer = self.trie.tokenizer
-        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
-
-    def _learn(self, new: set[bytes]) -> None:
-        split: dict[bytes, list[str]] = {}
+    def encode(self, stretches: list[str]) -> list[bytes]:
+        """The ids of blank-free stretches of text, each of one or more words."""
+        split: list[list[str]] = [[]] * len(stretches)
         other = []
-        for stretch in new:
-            text = stretch.decode()
-            if usual := self.USUAL.fullmatch(text):
-                split[stretch] = [word for word in usual.groups() if word]
+        for i, text in enumerate(stretches):
+            if usual := USUAL.fullmatch(text):
+                split[i] = [word for word in usual.groups() if word]
             elif MARK in text:
-                split[stretch] = self._split(text)
+                split[i] = self._words(text)
             else:
-                other.append(stretch)
+                other.append(i)
         words: list[str] = []
         ends = iter(other)
-        for word in self._split(f" {MARK} ".join([s.decode() for s in other] + [""])):
+        for word in self._words(f" {MARK} ".join([stretches[i] for i in other] + [""])):
             if word == MARK_WORD:
                 split[next(ends)], words = words, []
             else:
                 words.append(word)
-        ids = self.trie.encode_words({word for words in split.values() for word in words})
-        for stretch, words in split.items():
-            self.known[stretch] = ids[words[0]] if len(words) == 1 else b"".join([ids[word] for word in words])
+        ids = self.encode_words({word for words in split for word in words})
+        return [ids[words[0]] if len(words) == 1 else b"".join([ids[word] for word in words]) for words in split]
+
+    def _words(self, text: str) -> list[str]:
+        """The words of a text by the tokenizer's own rules, in byte-level characters."""
+        tokenizer = self.tokenizer
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+
+
+class TextEncoder:
+    """Ids of whole texts, which are cut at blanks and line breaks into stretches.
+
+    For tokenizers that lower-case and drop white space.  ``encode_new`` gives the
+    ids of stretches not seen before; they are kept for later texts, up to
+    ``limit`` of them.  ``special`` holds the ids of tokens that are recognised
+    wherever a text has them written out.
+    """
+
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], special: dict[bytes, bytes], limit: int = 400_000):
+        self.encode_new, self.special, self.limit = encode_new, special, limit
+        self.special_parts = re.compile(b"(" + b"|".join(map(re.escape, special)) + b")")
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text as little-endian 32-bit numbers."""
@@ -181,12 +188,18 @@ class TextEncoder:
             text[::2] = [(p if b"\xcc" in p or b"\xcd" in p else p.lower()).replace(b"\n", b" ") for p in text[::2]]
             for part in text[::2]:
                 new.update(part.split(b" "))
-        self._learn(new.difference(self.known))
+        learned = list(new.difference(self.known))
+        self.known.update(zip(learned, self.encode_new([stretch.decode() for stretch in learned])))
         known = self.known.__getitem__
         return [b"".join([self.special[part] if i % 2 else b"".join(map(known, part.split(b" ")))
                           for i, part in enumerate(text)]) for text in parts]
 
 
+def special_ids(spec: dict) -> dict[bytes, bytes]:
+    """The special tokens of a tokenizer file and their ids."""
+    return {t["content"].encode(): np.array([t["id"]], "<u4").tobytes() for t in spec["added_tokens"]}
+
+
 def tokenizer_path(tokenizer_file: str | None) -> str:
     return tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -195,6 +208,13 @@ def _schema(df: DataFrame, *more: str) -> str:
     return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema), *more])
 
 
+def few_at_a_time(batches: Iterable, rows: int = 1024) -> Iterator:
+    """Arrow batches or data frames in slices, so that a task holds the results of few texts at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch[at:at + rows]
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``ids`` and ``n_tokens``.
@@ -207,8 +227,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
     path = tokenizer_path(tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(path)
-        for batch in batches:
+        encoder = TextEncoder(WordTrie(path).encode, special_ids(read_tokenizer(path)))
+        for batch in few_at_a_time(batches):
             ids = encoder.encode(batch.column("text").to_pylist())
             n = pa.array([len(i) // 4 for i in ids], pa.int64())
             yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary()), n], ["doc_id", "ids", "n_tokens"])
@@ -227,7 +247,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         surface = token_texts(read_tokenizer(path)).__getitem__
-        for batch in batches:
+        for batch in few_at_a_time(batches):
             texts = [None if ids is None else b" ".join(map(surface, np.frombuffer(ids, "<u4").tolist()))
                      for ids in batch.column("ids").to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())],
