@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wharf.llm.tables import Stored
-from wharf.llm.word_tokens import TextEncoder, WordTrie, few_at_a_time, read_tokenizer, special_ids, tokenizer_path
+from wharf.llm.word_tokens import few_at_a_time, shared_encoder, tokenizer_path
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -30,7 +30,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(WordTrie(path).encode, special_ids(read_tokenizer(path)))
+        encoder = shared_encoder(path)
         for frame in few_at_a_time(frames):
             rows = []
             for doc_id, ids in zip(frame["doc_id"], encoder.encode(frame["text"].tolist())):

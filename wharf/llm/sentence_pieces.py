@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -13,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wharf.llm.tables import kept_in_worker
+
 SPACE = "▁"  # stands for a blank inside pieces
 NORMAL, UNKNOWN, BYTE = 1, 2, 6  # piece types of the model file
 
@@ -147,10 +148,9 @@ def _model_path(model_file: str | None) -> str:
     return model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-@functools.lru_cache(maxsize=2)
 def shared_transducer(model_file: str) -> PieceTransducer:
     """One transducer per worker process: later tasks find what earlier ones worked out."""
-    return PieceTransducer(model_file)
+    return kept_in_worker(("pieces", model_file), lambda: PieceTransducer(model_file))
 
 
 def encode_pieces(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id",

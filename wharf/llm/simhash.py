@@ -51,7 +51,6 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return documents_with_key(docs, id_col, text_col).select("doc_id", "text_key", bits("text").alias("bits"))
 
 
-@functools.cache
 def hamming_anchors(width: int) -> tuple[np.ndarray, np.ndarray]:
     """Codewords of the Hamming code of ``width`` bits (7 or 15) near every word.
 

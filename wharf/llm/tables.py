@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import sys
+import types
+from collections.abc import Callable, Hashable
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -59,3 +62,15 @@ def batch_maker(schema: StructType) -> Callable[[list[tuple]], pa.RecordBatch]:
         return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
     return make
+
+
+def kept_in_worker(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned in the first task of a worker process that asked for ``key``.
+
+    This package travels with each task and starts anew there, so such values
+    are kept under a module name of their own.
+    """
+    kept = vars(sys.modules.setdefault("kept_worker_values", types.ModuleType("kept_worker_values")))
+    if key not in kept:
+        kept[key] = make()
+    return kept[key]

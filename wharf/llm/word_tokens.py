@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharf.llm.sentence_pieces import OnFirstUse
+from wharf.llm.tables import kept_in_worker
 
 # Letters and the marks after them are two words; an apostrophe may begin another one.
 USUAL = re.compile(r"([a-z]+)([!-&(-/:-@\[-`{-~]*)")
@@ -200,6 +201,12 @@ def special_ids(spec: dict) -> dict[bytes, bytes]:
     return {t["content"].encode(): np.array([t["id"]], "<u4").tobytes() for t in spec["added_tokens"]}
 
 
+def shared_encoder(tokenizer_file: str) -> TextEncoder:
+    """One encoder per worker process: later tasks find the words of earlier ones."""
+    return kept_in_worker(("words", tokenizer_file), lambda: TextEncoder(
+        WordTrie(tokenizer_file).encode, special_ids(read_tokenizer(tokenizer_file))))
+
+
 def tokenizer_path(tokenizer_file: str | None) -> str:
     return tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -227,7 +234,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
     path = tokenizer_path(tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(WordTrie(path).encode, special_ids(read_tokenizer(path)))
+        encoder = shared_encoder(path)
         for batch in few_at_a_time(batches):
             ids = encoder.encode(batch.column("text").to_pylist())
             n = pa.array([len(i) // 4 for i in ids], pa.int64())
