@@ -124,16 +124,16 @@ def repeated_line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_chars: int = 10) -> DataFrame:
-    """``docs`` with its repeated lines gone from the text, and a struct ``lines`` of ``n_lines`` and ``n_dropped``.
+                        min_chars: int = 10, counts: str = "lines") -> DataFrame:
+    """``docs`` with its repeated lines gone from the text, and a struct named by ``counts`` of ``n_lines`` and ``n_dropped``.
 
     NULL text is one empty line and becomes empty.  All other columns stay,
-    but for one named ``lines``.  See ``repeated_line_bitmaps`` for the rule.
+    but for one named like the struct.  See ``repeated_line_bitmaps`` for the rule.
     """
     marks = repeated_line_bitmaps(docs, id_col, text_col, min_chars).hint("shuffle_hash")
     text = F.coalesce(docs[f"`{text_col}`"].cast("string"), F.lit(""))
-    counts = F.struct(F.size(F.split(text, "\n", -1)).cast("long").alias("n_lines"),
-                      F.coalesce(marks["n_dropped"], F.lit(0)).cast("long").alias("n_dropped"))
+    found = F.struct(F.size(F.split(text, "\n", -1)).cast("long").alias("n_lines"),
+                     F.coalesce(marks["n_dropped"], F.lit(0)).cast("long").alias("n_dropped"))
     kept = [_kept_lines(text, marks["keep_bitmap"]).alias(c) if c == text_col else docs[f"`{c}`"]
-            for c in docs.columns if c != "lines"]
-    return docs.join(marks, same_document(docs, marks, id_col, text_col), "left").select(*kept, counts.alias("lines"))
+            for c in docs.columns if c != counts]
+    return docs.join(marks, same_document(docs, marks, id_col, text_col), "left").select(*kept, found.alias(counts))

@@ -23,9 +23,9 @@ SHARD_BYTES = 1 << 20
 GROUP_ROWS = 2048
 SEPARATOR = b"\xff"  # no byte of UTF-8 text
 
-SEGMENTS = "anchor long, digest long, doc_id long, tag int, start int, n int"
-SLICES = "anchor long, salt int, split boolean, doc_id long, tag int, start int, n int, bytes binary"
-FOUND = "open long, doc_id long, tag int, start int, n int"
+SEGMENTS = "anchor long, digest long, doc_id long, tag long, start int, n int"
+SLICES = "anchor long, salt int, split boolean, doc_id long, tag long, start int, n int, bytes binary"
+FOUND = "open long, doc_id long, tag long, start int, n int"
 
 
 def text_segments(raw: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,7 +90,7 @@ def _segments(width: int):
             doc = frame.iloc[at[keep]]
             yield pa.record_batch([pa.array(anchor[keep]), pa.array(content[keep]),
                                    pa.array(doc["doc_id"], pa.int64(), from_pandas=True),
-                                   pa.array(doc["tag"].to_numpy(np.int32)), pa.array(start[keep].astype(np.int32)),
+                                   pa.array(doc["tag"].to_numpy(np.int64)), pa.array(start[keep].astype(np.int32)),
                                    pa.array(size.astype(np.int32))],
                                   names=["anchor", "digest", "doc_id", "tag", "start", "n"])
 
@@ -232,33 +232,29 @@ def _without_spans(texts: pd.Series, spans: pd.Series, widths: pd.Series) -> pd.
     return pd.DataFrame(rows, columns=["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 100) -> DataFrame:
-    """``docs`` without bytes that repeat earlier ones, and a struct ``repeats``.
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 100,
+                   counts: str = "repeats") -> DataFrame:
+    """``docs`` without bytes that repeat earlier ones, and a struct named by ``counts``.
 
     Texts are UTF-8 bytes (NULL: empty).  A byte goes if any ``width``-byte string
     over it also starts earlier: in a document with a smaller id (NULL ids come
     last), or further left in the same one.  Matches are judged on the input and
     never cross documents.  A row repeated under its id is the same document
-    and gets the same result.  ``repeats`` holds ``n_bytes, n_removed, n_spans`` (runs
+    and gets the same result.  The struct holds ``n_bytes, n_removed, n_spans`` (runs
     removed) and ``kept_sha256`` over the bytes that stay; the text column leaves
     out characters of which only a part stayed.  Other columns are unchanged,
-    but for one named ``repeats``.
+    but for one named like the struct.
     """
     if width < 2 * GRAM:
         raise ValueError(f"width must be at least {2 * GRAM} bytes")
     tagged = documents_with_key(docs, id_col, text_col).select(
-        F.col("doc_id").cast("long").alias("doc_id"), _tag(F.col("text_key")).alias("tag"), "text")
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text_key").alias("tag"), "text")
     spans = (repeated_spans(tagged, width).groupBy("doc_id", "tag")
              .agg(F.sort_array(F.collect_set(F.struct("start", "n"))).alias("spans")).hint("shuffle_hash"))
     text = F.coalesce(docs[f"`{text_col}`"].cast("string"), F.lit(""))
-    same = (_tag(F.xxhash64(text)) == spans["tag"]) & docs[f"`{id_col}`"].eqNullSafe(spans["doc_id"])
-    columns = [c for c in docs.columns if c != "repeats"]
+    same = (F.xxhash64(text) == spans["tag"]) & docs[f"`{id_col}`"].eqNullSafe(spans["doc_id"])
+    columns = [c for c in docs.columns if c != counts]
     cut = docs.join(spans, same, "left").select(
-        *[docs[f"`{c}`"] for c in columns if c != text_col], _without_spans(text, "spans", F.lit(width)).alias("repeats"))
-    return cut.select(*[F.col("repeats.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in columns],
-                      F.col("repeats").dropFields("text").alias("repeats"))
-
-
-def _tag(text_key: Column) -> Column:
-    """Tells apart different texts under one id, in four bytes."""
-    return text_key.bitwiseAND(0x7FFFFFFF).cast("int")
+        *[docs[f"`{c}`"] for c in columns if c != text_col], _without_spans(text, "spans", F.lit(width)).alias(counts))
+    return cut.select(*[F.col(f"`{counts}`.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in columns],
+                      F.col(f"`{counts}`").dropFields("text").alias(counts))
