@@ -31,6 +31,11 @@ def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.select(*[F.col(f"`{c}`") for c in columns])
 
 
+def _unused(docs: DataFrame) -> str:
+    """A column name that ``docs`` doesn't use."""
+    return "_" + "_".join(docs.columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, learned from the table of labels."""
     scores = quality_scores(docs, read_table(spark, data_dir, "labels"))
@@ -39,7 +44,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_first_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without lines that an earlier document holds."""
-    return _measured(drop_repeated_lines(docs), docs.columns)
+    return _measured(drop_repeated_lines(docs, counts=_unused(docs)), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def keep_first_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without passages of 100 bytes or more that start earlier."""
-    return _measured(remove_repeats(docs, width=100), docs.columns)
+    return _measured(remove_repeats(docs, width=100, counts=_unused(docs)), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
