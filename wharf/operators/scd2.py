@@ -11,7 +11,8 @@ the history and emits, from one full outer join on the business key:
 
 A row "changed" under the ``check`` strategy when any checked column
 differs, NULL equal to NULL; under ``timestamp`` when its updated-at value
-is later than the open version's start.
+is later than the open version's start.  The ``check`` strategy dates versions
+by the run, or by the source's updated-at value where one is named.
 
 Version ids are the MD5 of the key(s) and the version start as text,
 joined by '|', so re-running a run gives the same ids.
@@ -20,6 +21,7 @@ joined by '|', so re-running a run gives the same ids.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -35,7 +37,8 @@ class SnapshotSpec:
 
     ``check_cols`` is a list of columns or ``'all'`` (every source column
     except the key).  ``open_until`` replaces NULL as the end of open
-    versions.  The metadata column names can be renamed.
+    versions.  With ``null_keys`` parts of the key may be NULL, and NULL equals
+    NULL.  The metadata column names can be renamed.
     """
 
     key: tuple[str, ...]
@@ -44,6 +47,7 @@ class SnapshotSpec:
     updated_at: str | None = None
     hard_deletes: str = "ignore"
     open_until: dt.datetime | None = None
+    null_keys: bool = False
     names: dict = field(default_factory=lambda: {
         "scd_id": "scd_id", "scd_updated_at": "scd_updated_at", "valid_from": "valid_from",
         "valid_to": "valid_to", "is_deleted": "is_deleted"})
@@ -56,6 +60,16 @@ class SnapshotSpec:
         if self.strategy == "timestamp" and not self.updated_at:
             raise ValueError("the timestamp strategy needs an updated_at column")
 
+    @property
+    def replaces_versions(self) -> bool:
+        """Whether a new version can have the id of an older one, which it then replaces."""
+        return self.strategy == "check" and self.updated_at is not None
+
+    def same_key(self, left: list[Column], right: list[Column]) -> Column:
+        """Join condition between two sets of key columns."""
+        parts = [a.eqNullSafe(b) if self.null_keys else a == b for a, b in zip(left, right)]
+        return functools.reduce(Column.__and__, parts)
+
     @property
     def meta(self) -> list[str]:
         cols = [self.names[k] for k in ("scd_updated_at", "valid_from", "valid_to")]
@@ -103,7 +117,9 @@ def _checked(spec: SnapshotSpec, source_cols: list[str]) -> list[str]:
 def initial_history(source: DataFrame, t: dt.datetime, spec: SnapshotSpec) -> DataFrame:
     """First run: every source row becomes an open version."""
     n = spec.names
-    start = (F.col(spec.updated_at) if spec.strategy == "timestamp" else ntz(t)).cast("timestamp_ntz")
+    start = F.col(spec.updated_at).cast("timestamp_ntz") if spec.updated_at else ntz(t)
+    if spec.replaces_versions:
+        start = F.coalesce(start, ntz(t))
     payload = list(source.columns)
     cols = [key_and_time_id([F.col(k) for k in spec.key], start).alias(n["scd_id"]),
             *[F.col(c) for c in payload],
@@ -129,18 +145,14 @@ def _compare(open_versions: DataFrame, source: DataFrame, t: dt.datetime, spec:
     o = open_versions.select(*[F.col(c).alias(f"o__{c}") for c in open_versions.columns],
                              F.lit(True).alias("o__present"))
     s = source.select(*[F.col(c).alias(f"s__{c}") for c in src_payload], F.lit(True).alias("s__present"))
-    cond = None
-    for k in spec.key:
-        eq = F.col(f"o__{k}") == F.col(f"s__{k}")
-        cond = eq if cond is None else cond & eq
-    j = o.join(s, cond, "full_outer")
+    def key(prefix: str) -> list[Column]:
+        return [F.col(f"{prefix}__{k}") for k in spec.key]
+
+    j = o.join(s, spec.same_key(key("o"), key("s")), "full_outer")
     if last_closed is not None:
         lc = last_closed.select(*[F.col(k).alias(f"l__{k}") for k in spec.key], F.col("last_closed").alias("l__last"))
-        lcond = None
-        for k in spec.key:
-            eq = F.coalesce(F.col(f"s__{k}"), F.col(f"o__{k}")) == F.col(f"l__{k}")
-            lcond = eq if lcond is None else lcond & eq
-        j = j.join(lc, lcond, "left")
+        present = [F.when(F.col("s__present"), a).otherwise(b) for a, b in zip(key("s"), key("o"))]
+        j = j.join(lc, spec.same_key(present, key("l")), "left")
 
     has_o = F.col("o__present").isNotNull()
     has_s = F.col("s__present").isNotNull()
@@ -159,7 +171,9 @@ def _compare(open_versions: DataFrame, source: DataFrame, t: dt.datetime, spec:
                 diff = diff | ~F.col(f"o__{c}").eqNullSafe(F.col(f"s__{c}"))
         changed = diff
         live_start = t_lit
-        replace_at = t_lit
+        if spec.updated_at:  # a row without a source time is dated by the run
+            live_start = F.coalesce(F.col(f"s__{spec.updated_at}").cast("timestamp_ntz"), t_lit)
+        replace_at = live_start
     else:
         src_time = F.col(f"s__{spec.updated_at}").cast("timestamp_ntz")
         changed = F.coalesce(src_time > F.col(f"o__{n['valid_from']}"), F.lit(False))  # no source time: no change seen
@@ -228,8 +242,10 @@ def snapshot_step(open_versions: DataFrame, source: DataFrame, t: dt.datetime, s
     keep = version("open", f["has_o"] & ~f["close_replaced"] & ~f["close_gone"], from_o, o_meta)
     closed_meta = dict(o_meta)
     closed_meta["valid_to"] = F.when(f["close_gone"], f["t"]).otherwise(f["replace_at"])
-    closed = version("closed", f["close_replaced"] | f["close_gone"], from_o, closed_meta)
     start = f["live_start"]
+    # A new version with the open one's id takes its place.
+    takes_place = F.lit(spec.replaces_versions) & f["close_replaced"] & (F.col(f"o__{n['valid_from']}") == start)
+    closed = version("closed", (f["close_replaced"] & ~takes_place) | f["close_gone"], from_o, closed_meta)
     live_meta = {"scd_id": key_and_time_id([F.col(f"s__{k}") for k in spec.key], start),
                  "scd_updated_at": start, "valid_from": start, "valid_to": open_end,
                  "is_deleted": F.lit(False)}

@@ -12,9 +12,10 @@ rewrites the same segment.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from wharf.operators import scd2
 from wharf.operators.checks import KeyViolation, primary_key
@@ -74,12 +75,21 @@ class History:
             return None
         schema = self.open_versions().schema
         through = self._compacted_through()
+        replaces = self.spec.replaces_versions
         newer = self.wh.read_segments(self.closed_name, upto=last[0], schema=schema, after=through,
-                                      only=self._closed_segments())
-        if not through:
-            return newer
-        base = self.wh.read(self.closed_base_name)
-        return base if newer is None else base.unionByName(newer, allowMissingColumns=True)
+                                      only=self._closed_segments(), number_as="__run" if replaces else None)
+        base = self.wh.read(self.closed_base_name) if through else None
+        if base is None or newer is None:
+            closed = newer if base is None else base
+        else:
+            closed = base.unionByName(newer, allowMissingColumns=True)
+        if closed is None or not replaces:
+            return closed
+        # Of the versions with one id the latest run's counts, which may also be open by now.
+        version = [self.spec.names["scd_id"]]
+        if "__run" in closed.columns:
+            closed = latest_per_key(closed.fillna(0, ["__run"]), version, ["__run"]).drop("__run")
+        return closed.join(self.open_versions().select(*version), version, "left_anti")
 
     def compact(self) -> None:
         """Fold the closed segments of all committed runs into a new closed base.
@@ -111,7 +121,8 @@ class History:
         last = self.last_run()
         if last is not None and t <= last[1]:
             raise RunOrderError(f"run time {t} is not later than the previous run at {last[1]}")
-        repeated = primary_key(source.select(*spec.key), list(spec.key))
+        keys = source.select(*spec.key)
+        repeated = keys.groupBy(*spec.key).count().where("count > 1") if spec.null_keys else primary_key(keys, list(spec.key))
         if not repeated.isEmpty():
             raise KeyViolation(f"source repeats or lacks keys {list(spec.key)}")
         # A run that stopped between its two commits leaves a segment behind.  Its number is
@@ -119,15 +130,19 @@ class History:
         run = max([0 if last is None else last[0], *self.wh.segments(self.closed_name)]) + 1
         props = {"run": run, "t": t.isoformat(), "closed": []}
         if last is None:
-            self.wh.write(self.open_name, scd2.initial_history(source, t, spec), key=list(spec.key), props=props)
+            self.wh.write(self.open_name, scd2.initial_history(source, t, spec), key=list(spec.key), key_verified=True, props=props)
             return
         opened = self.open_versions()
         last_closed = None
         if spec.strategy == "timestamp" and spec.hard_deletes != "ignore":
             closed = self.closed_versions()
             if closed is not None:
-                returning = source.select(*spec.key).join(opened.select(*spec.key), list(spec.key), "left_anti")
-                last_closed = scd2.last_close_per_key(closed.join(returning, list(spec.key), "left_semi"), spec)
+                def key(df: DataFrame) -> list[Column]:
+                    return [df[k] for k in spec.key]
+
+                returning = keys.join(opened, spec.same_key(key(keys), key(opened)), "left_anti")
+                last_closed = scd2.last_close_per_key(
+                    closed.join(returning, spec.same_key(key(closed), key(returning)), "left_semi"), spec)
         step = scd2.snapshot_step(opened, source, t, spec, last_closed)
         props["closed"] = [*self._closed_segments(), run]
         # One pass writes both outcomes; the closed segment is committed
@@ -235,6 +250,29 @@ def orders_snapshot_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _history_job(spark, data_dir, order_spec(open_until=FAR_FUTURE))
 
 
+def orders_snapshot_check_updated_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order history that compares all columns but dates each version by the source's updated_at."""
+    return _history_job(spark, data_dir, order_spec(updated_at="updated_at"))
+
+
+def buyer_order_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order histories keyed by buyer and order together, one for each way to treat vanished rows.
+
+    An order that changes hands vanishes under one key and appears under another;
+    orders without a buyer have a key of their own.
+    """
+    columns = ["customer_id", "order_id", *[c for c in IMAGE_COLUMNS if c not in ("customer_id", "order_id")]]
+    images = list(split_images(_images(spark, data_dir), columns))
+    histories = []
+    for mode in scd2.HARD_DELETES:
+        spec = scd2.SnapshotSpec(key=("customer_id", "order_id"), hard_deletes=mode, null_keys=True)
+        history = build_history(spark, images, spec)
+        deleted = F.col("is_deleted") if mode == "new_record" else F.lit(False).alias("is_deleted")
+        histories.append(history.select(F.lit(mode).alias("delete_mode"), "scd_id", *columns, "scd_updated_at",
+                                        "valid_from", "valid_to", deleted))
+    return functools.reduce(DataFrame.unionByName, histories)
+
+
 def snapshot_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first run alone: the earliest image as a history of open versions, keyed by scd_id."""
     images = _images(spark, data_dir)

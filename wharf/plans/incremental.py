@@ -12,12 +12,14 @@ see; the run is simply redone.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wharf.operators.checks import KeyViolation
 from wharf.operators.upsert import latest_per_key, merge_with_schema_change, upsert
+from wharf.session import run_folder
 from wharf.sinks.warehouse import Warehouse
 from wharf.sources.scan import read_table
 from wharf.functions.dates import ntz
@@ -337,6 +339,23 @@ def full_refresh_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_refresh(wh, "orders", feed)
 
 
+DAILY_ORDERS = """select order_date, count(*) as n_orders, count_if(status = 'returned') as n_returned
+  from {orders} group by order_date"""
+
+
+def daily_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily order report, stored once as a view and read by another session after the orders table was replaced."""
+    root = run_folder(spark, "incremental")
+    wh = Warehouse(spark, root, database=re.sub(r"\W", "_", root.rsplit("/", 1)[1]))
+    model = IncrementalModel(wh, "orders", ["order_id"], latest_by=["updated_at"])
+    feed = _feed(spark, data_dir)
+    model.run_pending(feed_batches(feed), max_runs=1)
+    view = wh.store_view("daily_orders", DAILY_ORDERS.format(orders=wh.catalog_name("orders")))
+    model.run_pending(feed_batches(feed))
+    full_refresh(wh, "orders", feed)
+    return spark.newSession().table(view)
+
+
 def upsert_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed's latest batch into the current orders table by order id."""
     orders = read_table(spark, data_dir, "shop_orders").select(
@@ -433,6 +452,8 @@ UPSERT_LATEST_BATCH_SQL = """with b as (
   where id not in (select order_id from b)
   union all select * from b"""
 
+DAILY_ORDERS_SQL = f"with latest as ({LATEST_BY_BATCH_SQL}) {DAILY_ORDERS.format(orders='latest')}"
+
 # Every row a run keeps is newer than the mark, so the mark before run r is the running maximum
 # of the earlier batches' greatest updated_at.
 WATERMARK_SQL = """with bm as (select batch_id, max(updated_at) as m from order_batches group by batch_id),

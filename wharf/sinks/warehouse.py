@@ -53,11 +53,20 @@ def _by_partition(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 class Warehouse:
-    """Named tables and views below ``root``."""
+    """Named tables and views below ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``database``, all tables are also listed in Spark's catalog, in a
+    database of that name, and follow every commit.  Views stored there go on
+    working for any session after the tables under them are replaced; how long
+    they last is up to the catalog, which a metastore keeps for good.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
+        if database:
+            spark.sql(f"create database if not exists `{database}` location '{self.root}/_catalog'")
         self._made: set[str] = set()
         self._views: dict[str, Callable[[], DataFrame]] = {}
 
@@ -195,6 +204,8 @@ class Warehouse:
             raise RuntimeError(f"another writer committed {name} version {version} first")
         self._made.discard(tmp)
         self._made.add(target)
+        if self.database:
+            self._list_in_catalog(name, target)
         # Versions this store wrote itself and has now superseded are removed.
         for old in self.versions(name)[:-1]:
             old_path = self._version_path(name, old)
@@ -203,6 +214,34 @@ class Warehouse:
                 self._made.discard(old_path)
         return version
 
+    def catalog_name(self, name: str) -> str:
+        """The name of a table or stored view in SQL statements of any session."""
+        return f"`{self.database}`.`{name}`"
+
+    def _list_in_catalog(self, name: str, path: str) -> None:
+        """Let the catalog's entry point at the newest version; views refer to its name."""
+        record, entry = self.props(name), self.catalog_name(name)
+        if record["kind"] != "table":
+            self.spark.sql(f"drop table if exists {entry}")
+            return
+        if record.get("partition_by"):
+            raise ValueError(f"{name}: tables stored by partition cannot be listed in the catalog")
+        schema = T.StructType.fromJson(json.loads(record["schema"]))
+        if self.spark.catalog.tableExists(entry):
+            if self.spark.table(entry).schema == schema:
+                self.spark.sql(f"alter table {entry} set location '{path}'")
+                return
+            self.spark.sql(f"drop table {entry}")
+        self.spark.catalog.createTable(entry, path=path, source="parquet", schema=schema)
+
+    def store_view(self, name: str, query: str) -> str:
+        """Store a view over SQL text in the catalog, replacing one of that name; returns its full name.
+
+        No rows are stored.  The query names tables by their ``catalog_name``.
+        """
+        self.spark.sql(f"create or replace view {self.catalog_name(name)} as {query}")
+        return self.catalog_name(name)
+
     def scratch_folder(self, name: str) -> str:
         """A new hidden folder inside table ``name`` for a write that will be committed in parts."""
         tmp = f"{self.table_path(name)}/_tmp-{uuid.uuid4().hex}"
@@ -370,10 +409,12 @@ class Warehouse:
         return sorted(int(e[4:]) for e in fs.list_names(self.spark, self.table_path(name)) if e.startswith("seg="))
 
     def read_segments(self, name: str, upto: int | None = None, schema: T.StructType | None = None,
-                      after: int | None = None, only: Sequence[int] | None = None) -> DataFrame | None:
+                      after: int | None = None, only: Sequence[int] | None = None,
+                      number_as: str | None = None) -> DataFrame | None:
         """Rows of the committed segments numbered in ``(after, upto]``, under a widened schema.
 
-        With ``only``, segments whose numbers it doesn't hold are left out.
+        With ``only``, segments whose numbers it doesn't hold are left out.  ``number_as``
+        names a further column with the number of each row's segment.
 
         Older segments that lack a later column read it as NULL; nothing is rewritten.
         """
@@ -392,7 +433,8 @@ class Warehouse:
         merged = T.StructType(list(fields.values()))
         paths = [f"{self.table_path(name)}/seg={s:08d}" for s in chosen]
         df = self.spark.read.schema(merged).parquet(*paths)
-        return df.select(*[F.col(f.name) for f in merged.fields])
+        number = F.regexp_extract("_metadata.file_path", "seg(?:=|%3D)([0-9]+)", 1).cast("long")
+        return df.select(*[F.col(f.name) for f in merged.fields], *([number.alias(number_as)] if number_as else []))
 
     def abandoned_temporaries(self, name: str) -> list[str]:
         """Uncommitted folders left by stopped writes; they are never read."""
