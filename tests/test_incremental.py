@@ -29,7 +29,7 @@ def test_staged_and_restarted_runs_match(spark):
     restarted().run_pending(I.feed_batches(feed), max_runs=3)
     stopped = restarted()
     with pytest.raises(InterruptedError):
-        stopped.wh.write("orders", stopped.wh.read("orders").limit(1), props={"batch_id": 4}, check=stop)
+        stopped.wh.write("orders", stopped.wh.read("orders").limit(1), key=["order_id"], props={"batch_id": 4}, check=stop)
     assert restarted().applied() == I.feed_batch_ids(feed)[2]
     assert_same(restarted().run_pending(I.feed_batches(feed)).select(*COLS), I.LATEST_BY_BATCH_SQL, folder)
 

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from wharf.functions.dates import current_timestamp_utc
+from wharf.operators.checks import KeyViolation
 from wharf.operators.scd2 import SnapshotSpec
 from wharf.operators.upsert import merge_with_schema_change
 from wharf.plans.history import History
-from wharf.plans.incremental import full_refresh
+from wharf.plans.incremental import IncrementalModel, full_refresh
+from wharf.plans.seeds import typed_seed
 from wharf.sinks.warehouse import Warehouse
 from wharf.sources.csv_seed import convert, parse_fields
 
@@ -106,7 +108,7 @@ def test_current_time_is_utc_in_any_session_zone(spark):
 def test_sql_reads_the_table_that_replaced_a_view(spark):
     wh = Warehouse.in_shared_dir(spark, "views")
     wh.publish_view("replaced_view", lambda: spark.range(3))
-    wh.write("replaced_view", spark.range(5))
+    wh.write("replaced_view", spark.range(5), key=["id"])
     assert spark.sql("select * from replaced_view").count() == 5
 
 
@@ -124,3 +126,28 @@ def test_partitioned_writes_group_rows_first(spark):
     for stored in (store.write("whole", rows, key=["id"], partition_by=["part"]),
                    store.write_partitions("scoped", rows, "part", key=["id"])):
         assert stored.count() == 4000 and len(stored.inputFiles()) == 10
+
+
+def test_a_text_that_does_not_fit_its_declared_type_stops_the_load(spark):
+    from pyspark.errors import PySparkException
+
+    for text in ("12.5", "x7"):
+        with pytest.raises(PySparkException, match="not a bigint"):
+            spark.createDataFrame([(text,)], "v string").select(convert(F.col("v"), "bigint")).collect()
+
+
+def test_a_column_without_values_in_one_file_keeps_its_type(spark):
+    files = spark.createDataFrame([(1, "a_1.csv", "id,n\n1,5\n"), (2, "a_2.csv", "id,n\n2,\n")], "file_id bigint, file_name string, body string")
+    assert typed_seed(files)[1] == [("id", "bigint"), ("n", "bigint")]
+
+
+def test_a_table_without_a_key_is_refused(spark):
+    with pytest.raises(ValueError, match="key"):
+        Warehouse.in_shared_dir(spark).write("numbers", spark.range(2))
+
+
+def test_a_key_that_moves_to_another_partition_is_refused(spark):
+    model = IncrementalModel(Warehouse.in_shared_dir(spark), "t", ["id"], partition_col="month")
+    model.run(1, spark.createDataFrame([(1, "2024-01"), (2, "2024-02")], "id bigint, month string"))
+    with pytest.raises(KeyViolation):
+        model.run(2, spark.createDataFrame([(1, "2024-02")], "id bigint, month string"))

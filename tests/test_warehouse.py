@@ -18,13 +18,13 @@ def test_failed_write_leaves_previous_version_readable(spark):
 
 def test_view_and_table_replace_each_other(spark):
     wh = Warehouse.in_shared_dir(spark, "wh-test")
-    wh.write("x", spark.createDataFrame([(1,)], "id bigint"))
+    wh.write("x", spark.createDataFrame([(1,)], "id bigint"), key=["id"])
     source = {"n": 2}
     wh.publish_view("x", lambda: spark.range(source["n"]).withColumnRenamed("id", "id"))
     assert wh.kind("x") == "view" and wh.read("x").count() == 2
     source["n"] = 5
     assert wh.read("x").count() == 5
-    wh.write("x", spark.createDataFrame([(7,)], "id bigint"))
+    wh.write("x", spark.createDataFrame([(7,)], "id bigint"), key=["id"])
     assert wh.kind("x") == "table" and [r.id for r in wh.read("x").collect()] == [7]
 
 
@@ -41,9 +41,9 @@ def test_drop_and_empty_tables(spark):
 def test_other_process_keeps_versions_it_did_not_write(spark):
     root = Warehouse.in_shared_dir(spark, "wh-test").root
     first = Warehouse(spark, root)
-    first.write("t", spark.createDataFrame([(1,)], "id bigint"))
+    first.write("t", spark.createDataFrame([(1,)], "id bigint"), key=["id"])
     second = Warehouse(spark, root)
-    second.write("t", spark.createDataFrame([(2,)], "id bigint"))
+    second.write("t", spark.createDataFrame([(2,)], "id bigint"), key=["id"])
     assert second.versions("t") == [1, 2]
     assert [r.id for r in second.read("t").collect()] == [2]
     assert [r.id for r in second.read("t", version=1).collect()] == [1]
@@ -87,7 +87,7 @@ def test_leftover_staging_table_is_replaced_not_reused(spark):
     model = IncrementalModel(wh, "t", ["id"], staging="table")
     model.run(1, spark.createDataFrame([(1, "a")], "id bigint, v string"))
     # A stopped run left a staging table behind with rows of its own.
-    wh.write("t__staging", spark.createDataFrame([(9, "stale")], "id bigint, v string"))
+    wh.write("t__staging", spark.createDataFrame([(9, "stale")], "id bigint, v string"), key=())
     model.run(2, spark.createDataFrame([(2, "b")], "id bigint, v string"))
     assert sorted(map(tuple, wh.read("t").collect())) == [(1, "a"), (2, "b")]
     assert not wh.exists("t__staging")

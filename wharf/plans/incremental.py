@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from wharf.operators.checks import KeyViolation
 from wharf.operators.upsert import latest_per_key, merge_with_schema_change, upsert
 from wharf.session import run_folder
-from wharf.sinks.warehouse import Warehouse
+from wharf.sinks.warehouse import Warehouse, partition_names
 from wharf.sources.scan import read_table
 from wharf.functions.dates import ntz
 
@@ -94,7 +94,7 @@ class IncrementalModel:
         if self.staging == "view":
             return batch
         # A leftover staging table from a stopped run is replaced by this write, never reused.
-        staged = self.wh.write(self.staging_name, batch)
+        staged = self.wh.write(self.staging_name, batch, key=())
         if target is not None:
             for field in staged.schema.fields:
                 if field.name in target.columns and target.schema[field.name].dataType != field.dataType:
@@ -148,9 +148,16 @@ class IncrementalModel:
         """Upsert into only the partitions the batch touches; the rest carry over unread.
 
         A key must stay in one partition (here: an order keeps its order
-        month), so the rows it replaces are in the partitions it touches.
+        month), so the rows it replaces are in the partitions it touches.  A batch
+        that moves a key out of another one is refused.
         """
         touched = [r[0] for r in staged.select(self.partition_col).distinct().collect()]
+        names = partition_names(self.wh.spark, touched)
+        others = [p for p in self.wh.partitions(self.name) if p not in names]
+        if others:
+            elsewhere = self.wh.read(self.name, partitions=others).select(*self.key)
+            if not elsewhere.join(staged.select(*self.key), self.key, "left_semi").isEmpty():
+                raise KeyViolation(f"{self.name}: the batch moves a key to another partition")
         current = self.wh.read(self.name, partitions=touched)
         merged = merge_with_schema_change(current, staged, self.key, self.mode)
         return self.wh.write_partitions(self.name, merged, self.partition_col, key=self.key, key_source=staged,
@@ -180,12 +187,14 @@ class MergeOnReadModel:
     run across the compacted base and the newer segments (a partial
     aggregate, so each task sends one row per key).  ``compact_every`` runs,
     the current state is written as a new base; segments up to it are then
-    no longer read.  Batch columns are fitted to the first run's columns
-    (new batch columns are dropped, a missing one is an error).
+    no longer read.  New batch columns are dropped, or with
+    ``append_new_columns`` added to the table (NULL on rows already there); a
+    missing column is an error.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: list[str], latest_by: list[str],
-                 compact_every: int | None = None, watermark: str | None = None):
+                 compact_every: int | None = None, watermark: str | None = None, append_new_columns: bool = False):
+        self.append_new_columns = append_new_columns
         self.wh, self.name, self.key, self.latest_by = warehouse, name, list(key), list(latest_by)
         self.compact_every, self.watermark = compact_every, watermark
 
@@ -209,15 +218,21 @@ class MergeOnReadModel:
         runs = self.wh.segments(self.deltas)
         if not runs:
             return None
-        first = self.wh.read_segments(self.deltas, upto=runs[0])
-        return [c for c in first.columns if c != "__run"]
+        last = self.wh.read_segments(self.deltas, only=runs[-1:])
+        return [c for c in last.columns if c != "__run"]
 
     def _high_water(self) -> dt.datetime | None:
         runs = self.wh.segments(self.deltas)
         mark = self.wh.segment_props(self.deltas, runs[-1]).get("high_water") if runs else None
         return dt.datetime.fromisoformat(mark) if mark else None
 
-    def run(self, batch_id: int, batch: DataFrame) -> None:
+    def run_epoch(self, stream: str, epoch: int, batch: DataFrame) -> None:
+        """Apply one micro-batch of a stream as the next run, unless that stream has brought it already."""
+        run = self.wh.next_segment(self.deltas, stream, epoch)
+        if run is not None:
+            self.run(run, batch, {"stream": stream, "epoch": epoch})
+
+    def run(self, batch_id: int, batch: DataFrame, props: dict | None = None) -> None:
         """Append one batch as the segment of run ``batch_id`` (skipped when already applied)."""
         applied = self.applied()
         if applied is not None and batch_id <= applied:
@@ -233,21 +248,25 @@ class MergeOnReadModel:
             lacking = [c for c in columns if c not in batch.columns]
             if lacking:
                 raise ValueError(f"{self.name}: batch lacks columns {lacking}")
-            batch = batch.select(*columns)
+            added = [c for c in batch.columns if c not in columns] if self.append_new_columns else []
+            batch = batch.select(*columns, *added)
             if self.watermark and mark is not None:
                 batch = batch.where(F.col(self.watermark) > ntz(mark))
         reduced = latest_per_key(batch, self.key, self.latest_by)
         newest = reduced.agg(F.max(self.watermark)).first()[0] if self.watermark else None
         marks = [m for m in (mark, newest) if m is not None]
         self.wh.append_segment(self.deltas, batch_id, reduced.withColumn("__run", F.lit(batch_id).cast("bigint")),
-                               props={"high_water": max(marks).isoformat() if marks else None})
+                               props={"high_water": max(marks).isoformat() if marks else None, **(props or {})})
         through = self._base_through()
         pending = [s for s in self.wh.segments(self.deltas) if through is None or s > through]
         if self.compact_every and len(pending) >= self.compact_every:
             self.compact()
 
-    def read(self) -> DataFrame:
-        """The current table: per key, the row of the latest run."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current table: per key, the row of the latest run.
+
+        With ``keys`` only their rows, so that no others are shuffled.
+        """
         through = self._base_through()
         parts = []
         if through is not None:
@@ -258,6 +277,8 @@ class MergeOnReadModel:
         if not parts:
             raise LookupError(f"{self.name} has no runs")
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+        if keys is not None:
+            rows = rows.join(keys.select(*self.key), self.key, "left_semi")
         return latest_per_key(rows, self.key, ["__run"]).drop("__run")
 
     def compact(self) -> DataFrame:
@@ -429,9 +450,10 @@ def incremental_customer_summary(spark: SparkSession, data_dir: str) -> DataFram
         touched = None
         if summary is not None:
             held = wh.read("orders").join(batch.select("order_id"), "order_id", "left_semi").select("user_id")
-            buyers = held.unionByName(batch.select("user_id")).where("user_id is not null")
+            buyers = held.unionByName(latest_order_rows(batch).select("user_id")).where("user_id is not null")
             # Stored, because the orders it was read from are about to be replaced.
-            touched = wh.write("touched_customers", buyers.distinct().withColumnRenamed("user_id", "customer_id"))
+            touched = wh.write("touched_customers", buyers.distinct().withColumnRenamed("user_id", "customer_id"),
+                               key=["customer_id"], key_verified=True)
         orders = model.run(run, batch)
         summary = wh.write("customer_summary", refresh_summary(summary, orders, touched, run), key=["customer_id"])
     return summary

@@ -32,7 +32,7 @@ def typed_seed(files: DataFrame, overrides: Mapping[str, str] | None = None,
                fields: DataFrame | None = None) -> tuple[DataFrame, list[tuple[str, str]]]:
     """Wide typed rows of files that share one header, with the ``(name, type)`` layout used."""
     fields = csv_seed.parse_fields(files) if fields is None else fields
-    layout = csv_seed.column_layout(csv_seed.infer_types(files, fields), overrides)
+    layout = csv_seed.column_layout(csv_seed.infer_types(files, fields, without_values=None), overrides)
     long = fields.where(F.col("record_no") > 0)
     return csv_seed.typed_table(long, layout), layout
 

@@ -72,9 +72,12 @@ def mart_orders(stg_orders_df: DataFrame, stg_payments_df: DataFrame) -> DataFra
     payments has 0 for a method it did not use.  Payments on unknown orders
     appear nowhere.
     """
-    totals = order_payment_totals(stg_payments_df)
-    joined = stg_orders_df.join(totals, "order_id", "left")
-    return joined.select(
+    return orders_with_totals(stg_orders_df, order_payment_totals(stg_payments_df))
+
+
+def orders_with_totals(stg_orders_df: DataFrame, totals: DataFrame) -> DataFrame:
+    """The order mart from staged orders and what ``order_payment_totals`` gives for them."""
+    return stg_orders_df.join(totals, "order_id", "left").select(
         "order_id", "customer_id", "order_date", "status",
         *[dollars(f"{m}_cents").alias(f"{m}_amount") for m in PAYMENT_METHODS],
         dollars("amount_cents").alias("amount"),

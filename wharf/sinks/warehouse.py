@@ -149,7 +149,8 @@ class Warehouse:
               key_source: DataFrame | None = None, key_verified: bool = False) -> DataFrame:
         """Store ``df`` as the new version of table ``name`` and return the stored rows.
 
-        ``key`` makes the write refuse NULL or repeated keys; they are checked
+        Every table declares its ``key``; only scratch tables pass an empty one.
+        The write refuses NULL or repeated keys; they are checked
         on the written files, or, when ``key_source`` is given, on those rows
         instead.  An upsert passes its batch there: a unique target minus the
         batch's keys, plus a unique batch, is unique, so only the batch needs
@@ -159,6 +160,8 @@ class Warehouse:
         ``key_verified`` records the key without checking it, for callers that
         proved it already.
         """
+        if key is None:
+            raise ValueError(f"{name}: declare the table's key")
         tmp = f"{self.table_path(name)}/_tmp-{uuid.uuid4().hex}"
         self._made.add(tmp)
         order = [*(partition_by or []), *(sort_by or [])]
@@ -405,6 +408,21 @@ class Warehouse:
         path = f"{self.table_path(name)}/seg={segment:08d}/{_PROPS}"
         return json.loads(fs.read_text(self.spark, path)).get("props", {})
 
+    def next_segment(self, name: str, stream: str, epoch: int) -> int | None:
+        """The number for the segment of a stream's micro-batch, or None where that one is committed already.
+
+        Segments record the stream (its checkpoint) and epoch they came from, so
+        a stream with a new checkpoint goes on after the segments of others.
+        """
+        known = self.segments(name)
+        for segment in reversed(known):
+            props = self.segment_props(name, segment)
+            if props.get("stream") == stream:
+                if epoch <= props["epoch"]:
+                    return None
+                break
+        return known[-1] + 1 if known else 0
+
     def segments(self, name: str) -> list[int]:
         return sorted(int(e[4:]) for e in fs.list_names(self.spark, self.table_path(name)) if e.startswith("seg="))
 

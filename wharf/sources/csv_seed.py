@@ -83,8 +83,11 @@ def parse_records(files: DataFrame, fields: DataFrame | None = None) -> DataFram
         "file_id", "record_no", "column_no", "column_name", "value")
 
 
-def infer_types(files: DataFrame, fields: DataFrame | None = None) -> DataFrame:
-    """``file_id, column_no, column_name, column_type`` for every header column of every file."""
+def infer_types(files: DataFrame, fields: DataFrame | None = None, without_values: str | None = "string") -> DataFrame:
+    """``file_id, column_no, column_name, column_type`` for every header column of every file.
+
+    ``without_values`` is the type of columns that hold no value.
+    """
     fields = parse_fields(files) if fields is None else fields
     long = fields.where(F.col("record_no") > 0)
     v = F.col("value")
@@ -107,7 +110,7 @@ def infer_types(files: DataFrame, fields: DataFrame | None = None) -> DataFrame:
                    F.lit(False)).alias("is_timestamp"),
         all_match(INTERVAL_TEXT).alias("is_interval"),
     )
-    kind = (F.when(F.col("n") == 0, "string")
+    kind = (F.when(F.col("n") == 0, F.lit(without_values).cast("string"))
             .when(F.col("is_bigint"), "bigint")
             .when(F.col("is_number") & F.col("has_fraction"), "double")
             .when(F.col("is_boolean"), "boolean")
@@ -117,7 +120,7 @@ def infer_types(files: DataFrame, fields: DataFrame | None = None) -> DataFrame:
             .otherwise("string"))
     typed = stats.select("file_id", "column_no", kind.alias("column_type"))
     return headers(fields).join(typed, ["file_id", "column_no"], "left").select(
-        "file_id", "column_no", "column_name", F.coalesce("column_type", F.lit("string")).alias("column_type"))
+        "file_id", "column_no", "column_name", F.coalesce("column_type", F.lit(without_values).cast("string")).alias("column_type"))
 
 
 # ------------------------------------------------------------ conversions
@@ -150,7 +153,15 @@ def duration_interval(text: Column) -> Column:
 
 
 def convert(text: Column, column_type: str) -> Column:
-    """The text value converted to an inferred or declared type."""
+    """The text value converted to an inferred or declared type; a text that doesn't fit stops the load."""
+    if column_type == "string":
+        return text
+    misfit = F.raise_error(F.concat(F.lit(f"not a {column_type} in a seed: "), text))
+    return F.when(text.isNotNull(), F.coalesce(_converted(text, column_type), misfit))
+
+
+def _converted(text: Column, column_type: str) -> Column:
+    """The value of ``text``, or NULL where it doesn't fit the type."""
     if column_type == "bigint":
         too_large = F.raise_error(F.concat(F.lit("integer beyond 64 bits in a seed: "), text))
         return F.when(text.rlike(BIGINT_TEXT), F.coalesce(text.try_cast("bigint"), too_large))
@@ -161,11 +172,9 @@ def convert(text: Column, column_type: str) -> Column:
     if column_type == "date":
         return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
     if column_type == "timestamp":
-        return utc_timestamp(text)
+        return F.coalesce(utc_timestamp(text), F.when(text.rlike(DATE_TEXT), text.try_cast("timestamp_ntz")))
     if column_type == "interval":
         return duration_interval(text)
-    if column_type == "string":
-        return text
     raise ValueError(f"unknown seed column type {column_type!r}")
 
 
@@ -200,8 +209,8 @@ def column_layout(types: DataFrame, overrides: Mapping[str, str] | None = None)
 
 
 def _widen(kinds: set[str]) -> str:
-    if kinds <= {"bigint", "double"}:
+    if kinds and kinds <= {"bigint", "double"}:
         return "double"
-    if kinds <= {"date", "timestamp"}:
+    if kinds and kinds <= {"date", "timestamp"}:
         return "timestamp"
     return "string"

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from wharf.plans.incremental import MergeOnReadModel
 from wharf.plans.feed import validate
 from wharf.plans.history import History
-from wharf.plans.shop import dollars
+from wharf.plans.shop import dollars, order_payment_totals, orders_with_totals, stg_payments
 from wharf.sinks.warehouse import Warehouse
 from wharf.functions.dates import ntz
 
@@ -34,24 +34,67 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
 
 # ------------------------------------------------------------ order upserts
 def upsert_micro_batches(stream: DataFrame, warehouse: Warehouse, name: str, key: list[str],
-                         order_by: list[str], checkpoint: str, compact_every: int | None = 8) -> DataFrame:
+                         order_by: list[str], checkpoint: str, compact_every: int | None = 8,
+                         append_new_columns: bool = False) -> DataFrame:
     """Upsert each micro-batch by ``key``: within it, the row greatest by ``order_by`` wins.
 
     The target is kept merge-on-read: a micro-batch appends its reduced rows
-    as the segment of its epoch (so its cost is its own size, and a replayed
-    epoch finds its segment and is skipped); reads take each key's row from
-    the latest epoch, and every ``compact_every`` epochs the state is folded
-    into a new base.
+    as a segment that records its epoch (so its cost is its own size, and a
+    replayed epoch finds its segment and is skipped); reads take each key's row
+    from the latest one, and every ``compact_every`` epochs the state is folded
+    into a new base.  With ``append_new_columns`` a stream restarted with a wider
+    schema adds its columns to the target.
     """
-    table = MergeOnReadModel(warehouse, name, key, latest_by=order_by, compact_every=compact_every)
+    table = MergeOnReadModel(warehouse, name, key, latest_by=order_by, compact_every=compact_every,
+                             append_new_columns=append_new_columns)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        table.run(epoch, batch)
+        table.run_epoch(checkpoint, epoch, batch)
 
     run_until_caught_up(stream, handle, checkpoint)
     return table.read()
 
 
+# --------------------------------------------------------------- order mart
+def order_mart_micro_batches(changes: DataFrame, payments: DataFrame, warehouse: Warehouse, checkpoint: str,
+                             compact_every: int | None = 8) -> DataFrame:
+    """Keep the order mart current from order changes and payments, whichever arrives first.
+
+    Both streams feed one query, whose micro-batches update three tables in
+    turn: each order's latest change, what has been paid per order so far (also
+    for orders still unknown), and the mart rows of the orders touched.  Every
+    table remembers the micro-batch it took last.  After a stop the first two
+    skip what they have, and the mart rows are worked out again from them.
+    """
+    def table(name: str, order_by: list[str]) -> MergeOnReadModel:
+        return MergeOnReadModel(warehouse, name, ["order_id"], latest_by=order_by, compact_every=compact_every)
+
+    orders, paid, mart = table("orders", ["batch_id", "updated_at"]), table("paid", ["amount_cents"]), table("order_mart", ["status"])
+    both = changes.select(F.struct("*").alias("change"), _nothing(payments).alias("payment")).unionByName(
+        payments.where("order_id is not null").select(_nothing(changes).alias("change"), F.struct("*").alias("payment")))
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        changed = batch.where("change is not null").select("change.*")
+        new = order_payment_totals(stg_payments(batch.where("payment is not null").select("payment.*")))
+        orders.run_epoch(checkpoint, epoch, changed)
+        if paid.applied() is None:
+            paid.run_epoch(checkpoint, epoch, new)
+        else:
+            sums = [F.sum(c).alias(c) for c in new.columns if c != "order_id"]
+            paid.run_epoch(checkpoint, epoch, paid.read(new).unionByName(new).groupBy("order_id").agg(*sums))
+        touched = changed.select("order_id").unionByName(new.select("order_id"))
+        known = orders.read(touched).select("order_id", F.col("user_id").alias("customer_id"), "order_date", "status")
+        mart.run_epoch(checkpoint, epoch, orders_with_totals(known, paid.read(touched)))
+
+    run_until_caught_up(both, handle, checkpoint)
+    return mart.read()
+
+
+def _nothing(like: DataFrame) -> Column:
+    """A NULL in place of a row of ``like``."""
+    return F.lit(None).cast(like.schema)
+
+
 # ----------------------------------------------------------- payment totals
 def payment_totals(stream: DataFrame, warehouse: Warehouse, name: str, checkpoint: str) -> DataFrame:
     """Running per-order payment counts and totals; the running state lives in the checkpoint.
@@ -66,7 +109,7 @@ def payment_totals(stream: DataFrame, warehouse: Warehouse, name: str, checkpoin
     table = MergeOnReadModel(warehouse, name, ["order_id"], latest_by=["n_payments"], compact_every=8)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        table.run(epoch, batch)
+        table.run_epoch(checkpoint, epoch, batch)
 
     run_until_caught_up(totals, handle, checkpoint, output_mode="update")
     return table.read().select("order_id", "n_payments", dollars("amount_cents").alias("amount"))
@@ -78,13 +121,13 @@ def quarantine_micro_batches(stream: DataFrame, customer_ids: DataFrame, warehou
                              quarantine: str = "order_changes_quarantine") -> DataFrame:
     """Validate each micro-batch against the customers and append it to the clean or quarantine table.
 
-    Each micro-batch's rows land as segment ``epoch`` of each table; a
-    replayed micro-batch finds its segments committed and writes nothing.
+    Each micro-batch's rows land as one segment of each table; a replayed
+    micro-batch finds its segments committed and writes nothing.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        done = warehouse.segments(quarantine)
-        if epoch in done:
+        segment, source = warehouse.next_segment(quarantine, checkpoint, epoch), {"stream": checkpoint, "epoch": epoch}
+        if segment is None:
             return
         checked = validate(batch, customer_ids)
         scratch = warehouse.scratch_folder(clean)
@@ -92,8 +135,8 @@ def quarantine_micro_batches(stream: DataFrame, customer_ids: DataFrame, warehou
             checked.withColumn("__accepted", F.col("reason").isNull()).write.partitionBy("__accepted").parquet(scratch)
             feed_only = T.StructType([f for f in checked.schema.fields if f.name != "reason"])
             # The quarantine segment is committed last and marks the micro-batch done.
-            warehouse.commit_segment_folder(clean, epoch, f"{scratch}/__accepted=true", feed_only)
-            warehouse.commit_segment_folder(quarantine, epoch, f"{scratch}/__accepted=false", checked.schema)
+            warehouse.commit_segment_folder(clean, segment, f"{scratch}/__accepted=true", feed_only, source)
+            warehouse.commit_segment_folder(quarantine, segment, f"{scratch}/__accepted=false", checked.schema, source)
         finally:
             warehouse.discard(scratch)
 
@@ -119,6 +162,14 @@ def snapshot_micro_batches(stream: DataFrame, history: History, checkpoint: str,
     return history.read()
 
 
+def arrived_schema(spark: SparkSession, path: str) -> DataFrame:
+    """An empty frame with every column that the Parquet files below ``path`` have by now.
+
+    A stream started with it reads columns that older files lack as NULL.
+    """
+    return spark.read.option("mergeSchema", "true").parquet(path).limit(0)
+
+
 def file_stream(spark: SparkSession, path: str, like: DataFrame, files_per_batch: int | None = None) -> DataFrame:
     """A stream over Parquet files arriving in ``path`` (oldest first), with the schema of ``like``."""
     reader = spark.readStream.schema(like.schema).option("latestFirst", "false")
