@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from wharf.llm import fill_middle, word_tokens
+from wharf.llm import fill_middle, packing, word_tokens
 
 SCHEMA = "doc_id long, text string, ids int, n string, piece string"
 
@@ -56,6 +56,13 @@ def test_tokens_equal_the_tokenizer_s_own(docs, texts):
         assert found[i].decoded == own.decode(ids, skip_special_tokens=False)
 
 
+def test_word_store_of_packing_gives_the_same_tokens(texts):
+    path = word_tokens.tokenizer_path(None)
+    store, encoder = packing.WordIds(path), word_tokens.shared_encoder(path)
+    known = [t or "" for t in texts.values()]
+    assert [store.encode(t) for t in known] == encoder.encode([t.encode() for t in known])
+
+
 def plain_middle(doc_id, text):
     units = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text)
     digest = hashlib.sha256(f"42:{doc_id}".encode()).hexdigest()

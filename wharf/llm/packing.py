@@ -12,12 +12,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wharf.llm.tables import Stored
-from wharf.llm.word_tokens import few_at_a_time, shared_encoder, tokenizer_path
+from wharf.llm.tables import Stored, kept_in_worker
+from wharf.llm.word_tokens import tokenizer_path
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+class WordIds(dict):
+    """Token ids of blank-free words as little-endian bytes, filled on first use.
+
+    For tokenizers that lower-case, drop white space, keep letters apart from
+    punctuation and mark the last token of a word: a text's ids are then the ids
+    of its words in a row.  A closing mark and capitals are split off before a
+    word is looked up, and the new ones of a text are encoded together.
+    """
+
+    MARKS = ".,;:!?"
+
+    def __init__(self, tokenizer_file: str, limit: int = 500_000):
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
+        self.parts: dict[str, bytes] = {}
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def _learn(self, parts: set[str]) -> None:
+        letters = [p for p in parts if p.isalpha()]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) == len(letters):
+            raw, at = ids.tobytes(), 0
+            for part, end in zip(letters, (4 * ends).tolist()):
+                self.parts[part] = raw[at:end]
+                at = end
+            parts = parts.difference(letters)
+        parts = list(parts)
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self.parts[part] = np.array(found.ids, "<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        words = text.replace("\n", " ").split(" ")
+        new = {word for word in set(words) if word not in self}
+        if len(self) + len(new) > self.limit:
+            self.clear()
+            self.parts.clear()
+            new = set(words)
+        split = {}
+        for word in new:
+            # Some capitals become a letter and a sign, which would belong to the mark.
+            core = word[:-1] if word[-1:] in self.MARKS and word[-2:-1].lower().isalpha() else word
+            mark = word[len(core):]
+            # Sigma is the one letter whose small form depends on its neighbours.
+            split[word] = (core.lower() if core.isalpha() and "\u03a3" not in core else core), mark
+        if unknown := {part for pair in split.values() for part in pair}.difference(self.parts):
+            self._learn(unknown)
+        for word, (core, mark) in split.items():
+            self[word] = self.parts[core] + self.parts[mark]
+        return b"".join(map(self.__getitem__, words))
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Each document's ids, closed by ``end_id`` and cut into pieces of ``capacity``.
@@ -30,11 +84,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = shared_encoder(path)
-        for frame in few_at_a_time(frames):
+        words = kept_in_worker(("word ids", path), lambda: WordIds(path))
+        for frame in frames:
             rows = []
-            for doc_id, ids in zip(frame["doc_id"], encoder.encode(frame["text"].tolist())):
-                ids += end
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+                ids = words.encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
@@ -42,7 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
                 {"doc_id": "Int64"})
 
     return docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"),
-                       F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).cast("binary").alias("text")).mapInPandas(cut, PIECES)
+                       F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text")).mapInPandas(cut, PIECES)
 
 
 def match_sizes(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
