@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import textwrap
 import zlib
 from collections import Counter
@@ -279,3 +280,27 @@ def test_file_headers(spark, before, license_id):
     docs = spark.createDataFrame([(1, f"#!/bin/sh\n{before}\nexit 0\n")], "doc_id long, text string")
     found = [tuple(r) for r in licenses.license_matches(docs, licenses.known_licenses(spark)).collect()]
     assert found == [(1, "passage", 1, license_id)]
+
+
+def test_licenses_match_plain_search(spark, monkeypatch):
+    """Passages that begin within a line, touch, nest or come twice, and a catalogue looked up in slices."""
+    rng = random.Random(5)
+    words = ["any", "copy", "of", "this", "file", "may", "be", "used", "by", "you", "freely"]
+    texts = ["\n".join(" ".join(rng.choices(words, k=6)) for _ in range(3)) for _ in range(8)]
+    texts.append(f"{texts[0]}\nand always\n{texts[1]}")
+    letters = lambda text: "".join(c for c in text if c.isalnum())
+    docs = []
+    for i in range(60):
+        parts = [rng.choice(texts).replace("\n", rng.choice([" ", "\n", "\n# "])) if rng.random() < 0.6 else rng.choice(words)
+                 for _ in range(rng.randint(0, 6))]
+        docs.append((i, rng.choice([" ", "\n"]).join(parts)))
+    expected = []
+    for i, text in docs:
+        whole, starts = letters(text), []
+        for k, known in enumerate(map(letters, texts)):
+            starts += [(p, p + len(known), str(k)) for p in range(len(whole)) if whole.startswith(known, p)]
+        expected += [(i, k) for a, b, k in starts if not any(c <= a and b <= d and (a, b) != (c, d) for c, d, _ in starts)]
+    known = spark.createDataFrame([(str(k), t) for k, t in enumerate(texts)], "license_id string, text string")
+    monkeypatch.setattr(licenses, "KNOWN_AT_ONCE", 4)
+    found = licenses.license_matches(spark.createDataFrame(docs, "doc_id long, text string"), known).collect()
+    assert sorted((r.doc_id, r.license_id) for r in found) == sorted(expected)

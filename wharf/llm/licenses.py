@@ -1,10 +1,11 @@
-"""Licence scan: known licence texts anywhere in a document, and lines or paragraphs that are a known notice."""
+"""Licence scan by digest: known licence texts anywhere in a document, and lines or paragraphs that are a known notice."""
 
 from __future__ import annotations
 
+import functools
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TEXTS = os.path.join(os.path.dirname(__file__), "license_texts")
@@ -23,6 +24,8 @@ COPYRIGHT = (r"(?m)^[^\p{L}\p{N}\n]*(?:©|\([cC]\)[ \t]*(?:\d{4}|(?i:copyright))
              r"|interests?|in|is|as|for|to|of|rights?|treaty|statements?|disclaimers?)\b)\p{Lu})[^\n]*")
 
 BREAK = "\f"  # stands on the blank line between two paragraphs
+CUT = "y"  # cuts texts into parts, the same wherever a passage stands
+KNOWN_AT_ONCE = 200_000  # known texts whose digests are broadcast together, some 30 MB
 
 
 def canonical_lines(text: Column) -> Column:
@@ -57,31 +60,41 @@ def known_licenses(spark: SparkSession, folder: str = TEXTS) -> DataFrame:
     return spark.createDataFrame(rows, "license_id string, text string")
 
 
-def _passages(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Every place where ``docs`` (``doc_id, lines``) hold a text of ``known`` (``license_id, known``)."""
-    other = known.select(F.col("known").alias("other")).distinct()
-    longer = known.join(F.broadcast(other), F.contains("other", "known") & (F.col("other") != F.col("known")), "left")
-    longer = longer.groupBy("license_id", "known").agg(
-        F.sort_array(F.collect_set(F.when(F.col("other").isNotNull(), F.struct(F.char_length("other").alias("n"), "other"))),
-                     asc=False).alias("longer"))
-    found = docs.withColumn("text", joined(F.col("lines"))).join(F.broadcast(longer), F.contains("text", "known"))
-    # What belongs to a longer known text is blanked, so that only the longer one is reported there.
-    rest = F.aggregate("longer", F.col("text"), lambda t, x: F.replace(t, x["other"], F.repeat(F.lit(" "), x["n"])))
-    found = found.withColumn("rest", rest)
-    times = (F.char_length("rest") - F.char_length(F.replace("rest", "known", F.lit("")))) / F.char_length("known")
-    found = found.withColumn("times", times.cast("int")).where("times > 0").withColumn("nth", F.explode(F.expr("sequence(1, times)")))
-    found = found.withColumn("start", F.expr("char_length(substring_index(rest, known, nth))"))
+def _digests(known: DataFrame) -> DataFrame:
+    """What to look known texts (``license_id, known, long``) up by, one row per licence and text.
 
+    ``key`` is the hash of a whole notice.  Of a long text it is the hash of its
+    longest part between two ``CUT`` letters, which is part ``nth`` of ``parts``;
+    ``head`` characters lie before the first of these letters.  A long text with
+    fewer than two of them is looked up like a notice.
+    """
+    parts = F.split("known", CUT, -1)
+    inner = F.transform(parts, lambda part, i: F.struct(F.char_length(part).alias("n"), i.alias("i"), part.alias("part")))
+    longest = F.array_max(F.slice(inner, 2, F.greatest(F.size("parts") - 2, F.lit(0))))
+    known = known.withColumn("parts", parts).withColumn("longest", F.when(F.col("long"), longest))
+    return known.select(
+        "license_id", F.col("longest").isNotNull().alias("cut"), F.xxhash64(F.coalesce("longest.part", "known")).alias("key"),
+        F.col("longest.i").alias("nth"), F.size("parts").alias("parts_known"), F.char_length(F.col("parts")[0]).alias("head"),
+        F.char_length("known").alias("length"), F.sha2("known", 256).alias("digest"))
+
+
+def _line_of(lines: Column, start: Column) -> Column:
+    """Number of the line of ``lines`` that holds the letter or digit number ``start``."""
     def step(state: Column, line: Column) -> Column:
         seen = state["seen"] + F.when(line == BREAK, 0).otherwise(F.char_length(line))
-        before = ~state["met"] & (seen <= F.col("start"))
+        before = ~state["met"] & (seen <= start)
         return F.struct(seen.alias("seen"), (state["line"] + before.cast("int")).alias("line"), (~before).alias("met"))
 
     begin = F.struct(F.lit(0).alias("seen"), F.lit(0).alias("line"), F.lit(False).alias("met"))
-    line = F.aggregate(F.split("lines", "\n", -1), begin, step, lambda state: state["line"])
-    whole = F.col("text") == F.col("known")
-    return found.select("doc_id", F.when(whole, "text").otherwise("passage").alias("unit"),
-                        F.when(whole, 0).otherwise(line).alias("position"), "license_id")
+    return F.aggregate(F.split(lines, "\n", -1), begin, step, lambda state: state["line"])
+
+
+def _outermost(found: DataFrame) -> DataFrame:
+    """Notices, and those passages (``start`` to ``stop``) that don't lie within a longer one of the same text."""
+    text = ["doc_id", "text_hash", "cut"]
+    earlier = Window.partitionBy(*text).orderBy("start").rangeBetween(Window.unboundedPreceding, -1)
+    inside = (F.max("stop").over(earlier) >= F.col("stop")) | (F.max("stop").over(Window.partitionBy(*text, "start")) > F.col("stop"))
+    return found.withColumn("inside", F.coalesce(inside, F.lit(False))).where("not cut or not inside")
 
 
 def license_matches(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -96,20 +109,50 @@ def license_matches(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", t
     sentences: they match a whole ``text``, ``paragraph`` (between blank lines) or
     ``line``, and ``position`` counts from 0 among the document's units of that
     kind.  A document of one paragraph or line is reported once, as the larger
-    unit.  ``known`` is a catalogue of texts, which is sent to all executors.
+    unit.
+
+    Everything is found by digest, in one pass over the documents: their units, and
+    the parts between ``CUT`` letters, are joined with those of the known texts, and
+    a part that is met leads to the digest of the whole passage around it.  NULL and
+    empty texts match nothing.  ``known`` is a catalogue of texts; its digests are
+    sent to the executors, at most ``KNOWN_AT_ONCE`` at a time.
     """
     known = known.select("license_id", joined(canonical_lines(F.col("text"))).alias("known"),
                          F.btrim("text", F.lit(" \t\r\n")).contains("\n").alias("long")).where("known <> ''").distinct()
-    docs = docs.select(F.col(f"`{id_col}`").alias("doc_id"), canonical_lines(F.col(f"`{text_col}`").cast("string")).alias("lines"))
-    digests = known.where("not long").select("license_id", F.sha2("known", 256).alias("digest"))
-    units = docs.select("doc_id", F.array("lines").alias("text"), F.split("lines", f"\n{BREAK}\n", -1).alias("paragraph"),
-                        F.split("lines", "\n", -1).alias("line"))
-    units = units.select("doc_id", "text", F.when(F.size("paragraph") > 1, F.col("paragraph")).alias("paragraph"),
-                         F.when(F.size("line") > F.size("paragraph"), F.col("line")).alias("line"))
-    kinds = F.array(*[F.struct(F.lit(k).alias("unit"), F.col(k).alias("parts")) for k in ("text", "paragraph", "line")])
-    parts = units.select("doc_id", F.explode(kinds).alias("u")).select(
-        "doc_id", "u.unit", F.posexplode("u.parts").alias("position", "part"))
-    notices = (parts.withColumn("part", joined(F.col("part"))).where("part <> ''")
-               .withColumn("digest", F.sha2("part", 256)).join(F.broadcast(digests), "digest")
-               .select("doc_id", "unit", "position", "license_id"))
-    return notices.unionByName(_passages(docs, known.where("long").select("license_id", "known")))
+    digests = _digests(known)
+    # Without NULLs, Spark has no reason to normalise every text a second time in a filter.
+    text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
+    docs = docs.select(F.col(f"`{id_col}`").alias("doc_id"), canonical_lines(text).alias("lines"))
+    units = docs.select("doc_id", "lines", joined(F.col("lines")).alias("text"),
+                        F.split("lines", f"\n{BREAK}\n", -1).alias("paragraph"), F.split("lines", "\n", -1).alias("line"))
+    units = units.withColumn("parts", F.split("text", CUT, -1))
+
+    def numbered(unit: str, values: Column) -> Column:
+        return F.transform(values, lambda value, i: F.struct(
+            F.lit(unit).alias("unit"), i.alias("position"), F.xxhash64(value).alias("key"), value.alias("value")))
+
+    none = F.array().cast("array<string>")
+    entries = F.concat(
+        numbered("text", F.array("text")),
+        numbered("paragraph", F.when(F.size("paragraph") > 1, F.transform("paragraph", joined)).otherwise(none)),
+        numbered("line", F.when(F.size("line") > F.size("paragraph"), F.transform("line", joined)).otherwise(none)),
+        numbered("passage", F.col("parts")))
+    entries = units.select("doc_id", "lines", "text", "parts", F.explode(entries).alias("e")).select(
+        "doc_id", "lines", "text", "parts", "e.*", (F.col("e.unit") == "passage").alias("cut"))
+
+    slices = -(-digests.count() // KNOWN_AT_ONCE)
+    met = [entries.join(F.broadcast(digests.where(F.pmod("key", F.lit(slices)) == i)), ["key", "cut"]) for i in range(max(slices, 1))]
+    met = functools.reduce(DataFrame.unionByName, met)
+
+    # Where the matched value lies: a notice is its unit, a long text surrounds the part that was met.
+    first = F.col("position") - F.col("nth")
+    start = F.when(first >= 0, F.char_length(F.array_join(F.slice("parts", 1, F.greatest(first, F.lit(0)) + 1), CUT)) - F.col("head"))
+    met = met.withColumn("start", F.when(F.col("cut"), start).otherwise(0))
+    value = F.when(F.col("cut"), F.substring("text", F.col("start") + 1, F.col("length"))).otherwise(F.col("value"))
+    found = met.where((F.col("start") >= 0) & (F.sha2(value, 256) == F.col("digest")))
+    whole = F.col("cut") & (F.col("start") == 0) & (F.col("length") == F.char_length("text"))
+    found = found.select(
+        "doc_id", F.xxhash64("lines").alias("text_hash"), "cut", "start", (F.col("start") + F.col("length")).alias("stop"), "license_id",
+        F.when(whole, "text").otherwise(F.col("unit")).alias("unit"),
+        F.when(whole, 0).when(F.col("cut"), _line_of(F.col("lines"), F.col("start"))).otherwise(F.col("position")).alias("position"))
+    return _outermost(found).select("doc_id", "unit", "position", "license_id")
