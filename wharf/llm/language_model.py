@@ -96,7 +96,7 @@ def in_fold(doc_id: Column, fold: tuple[int, int]) -> Column:
 
 
 def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", held_out: tuple[int, int] = (7, 2),
-                own_words: int = 400, classes: int = 512, known_words: int = 100_000) -> DataFrame:
+                own_words: int | None = None, known_words: int = 100_000) -> DataFrame:
     """One row per row of ``docs``: how likely two models find its whole text.
 
     Columns: ``doc_id, held_out, n_tokens, n_known`` (tokens seen in training),
@@ -109,7 +109,9 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     it: the ``own_words`` most frequent words are classes of their own, the others
     share classes by their last two bytes and are drawn within a class by
     add-one frequency, so probabilities add up to one over words seen and one
-    unseen word per class.  Counts of words and of class pairs come from the
+    unseen word per class.  Unless given, ``own_words`` is ten times the cube root
+    of the vocabulary, so that the table of class pairs grows more slowly than the
+    vocabulary and fits a task.  Counts of words and of class pairs come from the
     whole corpus.  The ``known_words`` most frequent words travel with the tasks;
     the counts of all others are joined in.
     """
@@ -123,6 +125,8 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     low = levels["level"][levels["words"].cumsum() <= known_words].min()
     frequent = counts.where(level >= (int(low) if low == low else 1 << 20)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     known = dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist()))
+    own_words = own_words or max(2, round(10 * float(levels["words"].sum()) ** (1 / 3)))
+    classes = max(512, own_words * 32 // 25)
     own = list(dict.fromkeys([END, *list(known)[:own_words - 1]]))
     shared = classes - len(own)
     suffix = F.expr("if(length(word) > 2, substring(word, -2, 2), word)")
