@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     tied to the node's smallest neighbour, then every smaller one.  The graph
     shrinks to one star per component in a logarithmic number of rounds, and
     each round only aggregates minima, so a node with very many links is
-    reduced before the shuffle.
+    reduced before the shuffle.  Merge joins keep the links off the driver.
     """
     links = Stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
@@ -26,10 +26,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = links.df.unionByName(links.df.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-        large = (both.where("b > a").join(smallest, "a")
+        large = (both.where("b > a").join(smallest.hint("merge"), "a")
                  .select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").distinct())
         parents = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = (large.join(parents, "a")
+        small = (large.join(parents.hint("merge"), "a")
                  .select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
                  .select("e.a", "e.b").where("a <> b").distinct())

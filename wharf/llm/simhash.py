@@ -103,7 +103,9 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
     Every fingerprint goes to its own anchor in each band, and as a visitor to
     every anchor within the covering radius plus the band's threshold; an
-    anchor compares its owners with its visitors only.
+    anchor compares its owners with its visitors only.  A fingerprint has about
+    45 rows here, so their number says nothing about the size of ``prints``:
+    the join is a merge join, which never gathers a side on the driver.
     """
     @F.pandas_udf("array<int>")
     def own(values: pd.Series) -> pd.Series:
@@ -115,7 +117,7 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
     owners = prints.select(F.col("bits").alias("a"), F.explode(own("bits")).alias("anchor"))
     visitors = prints.select(F.col("bits").alias("b"), F.explode(visited("bits")).alias("anchor"))
-    return (owners.join(visitors, "anchor")
+    return (owners.join(visitors.hint("merge"), "anchor")
             .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
             .select("a", "b"))
 
@@ -127,14 +129,15 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Fingerprints link at ``max_bits`` or fewer differing bits; ``component_id``
     is the smallest id that links reach, the document's own included.  NULL and
     empty texts share fingerprint zero, which links like any other.  NULL ids
-    never name a component unless it has no other id.
+    never name a component unless it has no other id.  No join gathers a side on
+    the driver, since stored tables are much larger in memory than their files.
     """
     prints = Stored(fingerprints(docs, id_col, text_col, shingle), "fingerprints").df
     distinct = Stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes").df
-    members = connected_components(near_links(distinct.select("bits"), max_bits))
+    members = connected_components(near_links(distinct.select("bits"), max_bits)).hint("merge")
     named = distinct.join(members, distinct["bits"] == members["node"], "left").select(
         "bits", "first_id", F.coalesce("component", "bits").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = named.join(smallest, "component").select("bits", "component_id")
-    return prints.join(classes, "bits").select(
+    classes = named.join(smallest.hint("merge"), "component").select("bits", "component_id")
+    return prints.join(classes.hint("merge"), "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "text_key")
