@@ -57,7 +57,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     key = F.struct(F.col("doc.doc_id").isNull().alias("last"), "doc.doc_id", F.xxhash64("doc.text").alias("text_key"), "row")
     groups = simhash_groups(rows.select(key.alias("doc_id"), "doc.text"), shingle=4, max_bits=4)
     first = groups.where("doc_id = component_id").select("doc_id.row")
-    return rows.join(first, "row", "left_semi").select("doc.*")
+    return rows.join(first.hint("merge"), "row", "left_semi").select("doc.*")
 
 
 def keep_first_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

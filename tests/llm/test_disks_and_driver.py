@@ -13,3 +13,11 @@ def plan_of(df, capsys):
     capsys.readouterr()
     df.explain()
     return capsys.readouterr().out
+
+
+def test_near_duplicates_are_joined_without_the_driver(spark, capsys):
+    links = simhash.near_links(spark.createDataFrame([(0,), (1,), (-1,)], "bits long"))
+    assert "Broadcast" not in plan_of(links, capsys)
+    assert [tuple(r) for r in links.distinct().collect()] == [(0, 1)]
+    groups = simhash.simhash_groups(spark.createDataFrame([(1, "a b c d"), (2, "a b c d")], "doc_id long, text string"))
+    assert "Broadcast" not in plan_of(groups, capsys)
