@@ -21,3 +21,25 @@ def test_near_duplicates_are_joined_without_the_driver(spark, capsys):
     assert [tuple(r) for r in links.distinct().collect()] == [(0, 1)]
     groups = simhash.simhash_groups(spark.createDataFrame([(1, "a b c d"), (2, "a b c d")], "doc_id long, text string"))
     assert "Broadcast" not in plan_of(groups, capsys)
+
+
+def test_rows_to_keep_are_found_without_the_driver(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "e f g h")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert "Broadcast" not in plan_of(kept, capsys)
+    assert {r.doc_id for r in kept.collect()} == {1, 3}
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    stored = Stored(spark.range(1000).repartition(3, "id").groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert stored.df.count() == 7

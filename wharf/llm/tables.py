@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wharf.session import run_folder
+from wharf.session import run_folder, setting
 from wharf.sinks import fs
 
 
@@ -21,13 +21,16 @@ class Stored:
     """A DataFrame written once below the shared folder, which every executor can read again.
 
     It cuts the lineage: a lost executor costs a read of this table, not the
-    work before it.  ``drop`` removes the files once nothing reads them.
+    work before it.  What the write shuffled leaves the disks as soon as it is
+    done, and not when the driver happens to collect its garbage.  ``drop``
+    removes the files once nothing reads them.
     """
 
     def __init__(self, df: DataFrame, label: str):
         self._spark = df.sparkSession
         self._path = run_folder(self._spark, label)
-        df.write.parquet(self._path)
+        with setting(self._spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            df.write.parquet(self._path)
         self.df = self._spark.read.schema(df.schema).parquet(self._path)
 
     def drop(self) -> None:
