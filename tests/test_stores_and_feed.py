@@ -90,3 +90,15 @@ def test_retention_drops_and_keeps_whole_partitions(spark):
     assert sorted(r.id for r in wh.read("p").collect()) == [3, 4, 5]
     expire_partitions(wh, "p", "t", dt.timedelta(days=30), dt.datetime(2025, 7, 1), "m")
     assert sorted(r.id for r in wh.read("p").collect()) == [3, 4, 5]
+
+
+def test_rows_of_one_buyer_are_validated_by_several_tasks(spark):
+    rows = spark.createDataFrame([(i, 7, "placed") for i in range(200)], "order_id long, user_id long, status string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        checked = FD.validate(rows.coalesce(1), spark.createDataFrame([(7,), (7,), (None,)], "id long"))
+        parts = checked.rdd.glom().map(len).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(parts) == 200 and max(parts) < 200
+    assert checked.where("reason is null").count() == 200

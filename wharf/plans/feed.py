@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 from wharf.operators import checks
 from wharf.operators.upsert import latest_per_key
 from wharf.plans.shop import ORDER_STATUSES
+from wharf.session import setting
 from wharf.sinks.warehouse import Warehouse
 from wharf.sources.scan import read_table
 
 FEED_COLUMNS = ["batch_id", "loaded_at", "order_id", "user_id", "order_date", "status", "updated_at", "channel"]
 VALIDATED_COLUMNS = ["batch_id", "loaded_at", "order_id", "updated_at", "status", "user_id", "reason"]
+SHARES = 8
 SIX = ["order_id", "user_id", "order_date", "status", "updated_at", "channel"]
 
 
@@ -28,12 +30,18 @@ def validate(feed: DataFrame, customer_ids: DataFrame) -> DataFrame:
     """Feed rows with ``reason``; the customer lookup is a left join on distinct ids.
 
     Every feed row is kept once (the lookup side is distinct), so accepted
-    plus rejected rows are exactly the input.  A buyer holding a large share
-    of the feed only skews the streamed side, which adaptive execution splits.
+    plus rejected rows are exactly the input.  Each buyer's rows are dealt over
+    ``SHARES`` tasks, each with a copy of the ids, so that neither a buyer holding
+    much of the feed nor the rows without one fill a task.  The ids are hashed
+    and the feed streams past them, unsorted.
     """
     ids = customer_ids.select(F.col("id").alias("__known_id")).where(F.col("__known_id").isNotNull()).distinct()
-    joined = feed.join(ids, feed["user_id"] == ids["__known_id"], "left")
-    return joined.withColumn("reason", rejection_reason(F.col("__known_id").isNotNull())).drop("__known_id")
+    ids = ids.select("__known_id", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("__known_share"))
+    dealt = feed.withColumn("__share", F.pmod(F.xxhash64(*feed.columns), F.lit(SHARES)).cast("int"))
+    joined = dealt.join(ids.hint("shuffle_hash"), (F.col("user_id") == F.col("__known_id")) &
+                        (F.col("__share") == F.col("__known_share")), "left")
+    reason = rejection_reason(F.col("__known_id").isNotNull())
+    return joined.withColumn("reason", reason).drop("__known_id", "__known_share", "__share")
 
 
 def route(warehouse: Warehouse, validated: DataFrame, clean: str = "order_changes_clean",
@@ -45,7 +53,8 @@ def route(warehouse: Warehouse, validated: DataFrame, clean: str = "order_change
     """
     scratch = warehouse.scratch_folder(clean)
     try:
-        validated.withColumn("__accepted", F.col("reason").isNull()).write.partitionBy("__accepted").parquet(scratch)
+        with setting(warehouse.spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):  # both files open, so no sort
+            validated.withColumn("__accepted", F.col("reason").isNull()).write.partitionBy("__accepted").parquet(scratch)
         full = validated.schema
         feed_only = T.StructType([f for f in full.fields if f.name != "reason"])
         warehouse.commit_folder(clean, f"{scratch}/__accepted=true", feed_only)
