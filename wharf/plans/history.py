@@ -33,10 +33,18 @@ class RunOrderError(ValueError):
 
 
 class History:
-    """A type-2 history table kept by snapshot runs."""
+    """A type-2 history table kept by snapshot runs.
 
-    def __init__(self, warehouse: Warehouse, name: str, spec: scd2.SnapshotSpec):
+    With ``clustered``, open versions are stored in clusters by key, so that
+    a run over a source clustered alike shuffles neither.  Version ids are then
+    left out of the files where they follow from key and start: they are most
+    of a version's bytes.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, spec: scd2.SnapshotSpec, clustered: bool = False):
         self.wh, self.name, self.spec = warehouse, name, spec
+        self.cluster_by = list(spec.key) if clustered else []
+        self.leaves_ids_out = clustered and spec.hard_deletes != "new_record"
 
     @property
     def open_name(self) -> str:
@@ -53,7 +61,17 @@ class History:
         return props["run"], dt.datetime.fromisoformat(props["t"])
 
     def open_versions(self) -> DataFrame:
-        return self.wh.read(self.open_name)
+        return self._with_ids(self.wh.read(self.open_name))
+
+    def _with_ids(self, versions: DataFrame) -> DataFrame:
+        names = self.spec.names
+        if names["scd_id"] in versions.columns:
+            return versions
+        version_id = scd2.key_and_time_id([F.col(k) for k in self.spec.key], F.col(names["valid_from"]))
+        return versions.select(version_id.alias(names["scd_id"]), "*")
+
+    def _stored(self, versions: DataFrame) -> DataFrame:
+        return versions.drop(self.spec.names["scd_id"]) if self.leaves_ids_out else versions
 
     def _closed_segments(self) -> list[int]:
         """Segments that belong to committed runs, as the open table's record names them."""
@@ -73,11 +91,12 @@ class History:
         last = self.last_run()
         if last is None:
             return None
-        schema = self.open_versions().schema
+        schema = self.wh.read(self.open_name).schema
         through = self._compacted_through()
         replaces = self.spec.replaces_versions
         newer = self.wh.read_segments(self.closed_name, upto=last[0], schema=schema, after=through,
                                       only=self._closed_segments(), number_as="__run" if replaces else None)
+        newer = None if newer is None else self._with_ids(newer)
         base = self.wh.read(self.closed_base_name) if through else None
         if base is None or newer is None:
             closed = newer if base is None else base
@@ -130,7 +149,8 @@ class History:
         run = max([0 if last is None else last[0], *self.wh.segments(self.closed_name)]) + 1
         props = {"run": run, "t": t.isoformat(), "closed": []}
         if last is None:
-            self.wh.write(self.open_name, scd2.initial_history(source, t, spec), key=list(spec.key), key_verified=True, props=props)
+            self.wh.write(self.open_name, self._stored(scd2.initial_history(source, t, spec)), key=list(spec.key),
+                          key_verified=True, props=props, cluster_by=self.cluster_by)
             return
         opened = self.open_versions()
         last_closed = None
@@ -143,19 +163,19 @@ class History:
                 returning = keys.join(opened, spec.same_key(key(keys), key(opened)), "left_anti")
                 last_closed = scd2.last_close_per_key(
                     closed.join(returning, spec.same_key(key(closed), key(returning)), "left_semi"), spec)
-        step = scd2.snapshot_step(opened, source, t, spec, last_closed)
+        step = self._stored(scd2.snapshot_step(opened, source, t, spec, last_closed))
         props["closed"] = [*self._closed_segments(), run]
         # One pass writes both outcomes; the closed segment is committed
         # first, then the open version, whose record names it and completes the run.
         scratch = self.wh.scratch_folder(self.name)
         try:
-            step.write.partitionBy("__role").parquet(scratch)
+            self.wh.write_files(step, scratch, ["__role"], self.cluster_by)
             schema = T.StructType([f for f in step.schema.fields if f.name != "__role"])
             self.wh.commit_segment_folder(self.closed_name, props["run"], f"{scratch}/__role=closed", schema)
             # Kept and new open versions are disjoint by key and the source's
             # keys were checked above, so the open set is keyed by construction.
             self.wh.commit_folder(self.open_name, f"{scratch}/__role=open", schema, key=list(spec.key),
-                                  props=props)
+                                  props=props, cluster_by=self.cluster_by)
         finally:
             self.wh.discard(scratch)
 

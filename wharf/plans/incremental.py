@@ -58,17 +58,19 @@ class IncrementalModel:
     model reduces each batch to its latest row per key itself; keys are then
     unique by construction and only NULL keys are looked for, in the raw
     batch rows, before anything is written.  Without it a batch must hold
-    one row per key, which is checked.
+    one row per key, which is checked.  With ``clustered`` the table is stored in
+    clusters by key, so that a run shuffles its batch only.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: list[str], mode: str = "ignore",
                  staging: str = "view", watermark: str | None = None, partition_col: str | None = None,
-                 latest_by: list[str] | None = None):
+                 latest_by: list[str] | None = None, clustered: bool = False):
         if staging not in ("view", "table"):
             raise ValueError("staging must be 'view' or 'table'")
         self.wh, self.name, self.key = warehouse, name, list(key)
         self.mode, self.staging, self.watermark = mode, staging, watermark
         self.partition_col = partition_col
+        self.cluster_by = self.key if clustered else []
         self.latest_by = list(latest_by) if latest_by else None
 
     @property
@@ -126,7 +128,8 @@ class IncrementalModel:
                 result = self.wh.write_partitions(self.name, staged, self.partition_col, key=self.key, props=props,
                                                   key_verified=verified)
             else:
-                result = self.wh.write(self.name, staged, key=self.key, props=props, key_verified=verified)
+                result = self.wh.write(self.name, staged, key=self.key, props=props, key_verified=verified,
+                                       cluster_by=self.cluster_by)
         else:
             target = self.wh.read(self.name)
             mark = self.high_water()
@@ -138,7 +141,8 @@ class IncrementalModel:
             else:
                 merged = merge_with_schema_change(target, staged, self.key, self.mode)
                 result = self.wh.write(self.name, merged, key=self.key, key_source=staged, key_verified=verified,
-                                       props={"batch_id": batch_id, "high_water": self._mark_after(staged, mark)})
+                                       props={"batch_id": batch_id, "high_water": self._mark_after(staged, mark)},
+                                       cluster_by=self.cluster_by)
         if self.staging == "table":
             self.wh.drop(self.staging_name)
         return result

@@ -20,17 +20,21 @@ def run_night(warehouse: Warehouse, night: int, changes: DataFrame, payments: Da
     fails leaves the tables of the night before.  Run again, it skips the steps
     that were done: the orders table knows its last batch, the history its last
     run.  The mart must hold every order once before its history is touched.
+    All three are clustered by order, so a night shuffles only its changes, and
+    the payments unless these are clustered alike.
     """
-    orders = IncrementalModel(warehouse, "orders", ["order_id"], latest_by=["updated_at"]).run(night, changes)
+    orders = IncrementalModel(warehouse, "orders", ["order_id"], latest_by=["updated_at"], clustered=True).run(night, changes)
     staged = orders.select("order_id", F.col("user_id").alias("customer_id"), "order_date", "status")
-    mart = warehouse.write("order_mart", mart_orders(staged, stg_payments(payments)), key=["order_id"], props={"night": night})
-    return History(warehouse, "order_mart_history", order_spec()).run_all([(at, mart)])
+    mart = warehouse.write("order_mart", mart_orders(staged, stg_payments(payments)), key=["order_id"], props={"night": night},
+                           cluster_by=["order_id"])
+    return History(warehouse, "order_mart_history", order_spec(), clustered=True).run_all([(at, mart)])
 
 
 def nightly_shop_run(spark: SparkSession, data_dir: str, eve: dt.datetime = dt.datetime(2026, 1, 4, 3)) -> DataFrame:
     """One night per load batch of the order feed, each at the hour of ``eve``; returns the order mart's history."""
     warehouse = Warehouse.in_shared_dir(spark, "nightly")
-    payments = read_table(spark, data_dir, "shop_payments")
+    payments = read_table(spark, data_dir, "shop_payments").repartition(warehouse.clusters(), "order_id")
+    payments = warehouse.write("payments", payments, key=(), cluster_by=["order_id"])  # they are the same every night
     for night, changes in feed_batches(read_table(spark, data_dir, "order_batches", ORDER_COLUMNS)):
         history = run_night(warehouse, night, changes, payments, eve + dt.timedelta(days=night))
     return history
