@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from wharf.operators.checks import KeyViolation
+from wharf.plans import incremental
 from wharf.plans.nightly import run_night
 from wharf.sinks.warehouse import Warehouse
 
@@ -53,3 +54,14 @@ def test_nights_shuffle_no_stored_table(spark, no_broadcast, capsys):
     assert all(len(r.scd_id) == 32 for r in history.collect())
     tables = [wh.read(t).select("order_id") for t in ("orders", "order_mart", "order_mart_history__open")]
     assert_no_shuffle(tables[0].join(tables[1], "order_id").join(tables[2], "order_id"), capsys)
+
+
+def test_customer_summary_keeps_orders_clustered(spark, no_broadcast, capsys, tmp_path, monkeypatch):
+    wh = Warehouse.in_shared_dir(spark, "summary")
+    monkeypatch.setattr(Warehouse, "in_shared_dir", lambda *_: wh)
+    both = changes(spark, 1, [(1, 7, "placed"), (2, 7, "placed")]).union(changes(spark, 2, [(2, 8, "returned")]))
+    both.write.parquet(str(tmp_path / "order_batches.parquet"))
+    summary = incremental.incremental_customer_summary(spark, str(tmp_path))
+    assert sorted((r.customer_id, r.number_of_orders, r.returned_orders, r.changed_in) for r in summary.collect()) == [
+        (7, 1, 0, 2), (8, 1, 1, 2)]
+    assert_no_shuffle(wh.read("orders").groupBy("order_id").count(), capsys)

@@ -448,7 +448,7 @@ def incremental_customer_summary(spark: SparkSession, data_dir: str) -> DataFram
     batch's orders before it, so an order that changes hands corrects both.
     """
     wh = Warehouse.in_shared_dir(spark, "incremental")
-    model = IncrementalModel(wh, "orders", ["order_id"], latest_by=["updated_at"])
+    model = IncrementalModel(wh, "orders", ["order_id"], latest_by=["updated_at"], clustered=True)
     summary = None
     for run, batch in feed_batches(_feed(spark, data_dir)):
         touched = None
