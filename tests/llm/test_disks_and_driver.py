@@ -1,11 +1,13 @@
 """What the text operators leave on disks, and what they keep off the driver."""
 
 import time
+import tracemalloc
 
 import corpus_pipeline
+import numpy as np
 from pyspark.sql import functions as F
 
-from wharf.llm import simhash
+from wharf.llm import language_model, simhash
 from wharf.llm.tables import Stored
 
 
@@ -43,3 +45,23 @@ def test_a_stored_table_leaves_no_shuffle_files(spark):
         time.sleep(0.2)
     assert not shuffled() - before
     assert stored.df.count() == 7
+
+
+def test_training_holds_no_table_of_all_class_pairs():
+    size = 1500
+    pairs = np.arange(0, size * size, 97)
+    tracemalloc.start()
+    try:
+        before, after = language_model.learn_pairs(pairs, np.ones(len(pairs)), size, steps=2)
+        assert tracemalloc.get_traced_memory()[1] < 8 * size * size
+    finally:
+        tracemalloc.stop()
+    assert np.allclose((10 ** (before @ after.T)).sum(axis=1), 1)
+
+
+def test_long_texts_are_scored_in_parts():
+    rng = np.random.default_rng(3)
+    before, after, classes = rng.normal(size=(5, 4)), rng.normal(size=(5, 4)), rng.integers(0, 5, 24)
+    expected = (before @ after.T)[classes[:-1], classes[1:]]
+    for n in range(1, 25):
+        assert np.isclose(language_model.path_score(before, after, classes[:n], most=7), expected[:n - 1].sum())

@@ -29,36 +29,75 @@ def word_class(word: bytes, own: int, classes: int) -> int:
     return own + zlib.crc32(word[-2:]) % (classes - own)
 
 
-def train_log_bilinear(counts: np.ndarray, width: int = 24, noise: int = 8, steps: int = 400, rate: float = 0.05,
-                       seed: int = 0) -> np.ndarray:
-    """Normalised log10 probabilities [context, next] from counts of class pairs.
-
-    A class has a context vector and a target vector; a pair's score is their
-    product plus the target's bias.  Noise-contrastive estimation tells observed
-    pairs from ``noise`` times as many drawn from the classes' own frequencies.
-    As the counts cover the whole corpus, each step takes the expectation over
-    all data and all noise at once instead of a sample.
+def learn_pairs(pairs: np.ndarray, counts: np.ndarray, size: int, width: int = 24, noise: int = 8, steps: int = 400,
+                rate: float = 0.05, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Two arrays of a row per class: before[a] @ after[b] is the log10 probability that b follows a.
+
+    ``pairs`` holds the class pairs that occur, as a * size + b in ascending order
+    and each once, ``counts`` how often they do.  A class has a context vector and
+    a target vector; a pair's score is their product plus the target's bias.
+    Noise-contrastive estimation tells observed pairs from ``noise`` times as many
+    drawn from the classes' own frequencies.  As the counts cover the whole corpus,
+    each step takes the expectation over all data and all noise at once instead of
+    a sample.  It goes through the contexts block by block, so that memory holds
+    the pairs that occur and never a table of all possible ones.
     """
-    size = len(counts)
     rng = np.random.default_rng(seed)
     context, target = rng.normal(0, 0.1, (2, size, width))
-    unigram = (counts.sum(0) + 1) / (counts.sum() + size)
-    bias = np.log(unigram)
     total = max(counts.sum(), 1)
-    data, false = counts / total * size, noise * np.outer(counts.sum(1), unigram) / total * size
+    unigram = (np.bincount(pairs % size, counts, size) + 1) / (counts.sum() + size)
+    bias = np.log(unigram)
+    data, from_each = counts / total * size, np.bincount(pairs // size, counts, size)
+    rows = max(1, (1 << 18) // size)
+    blocks = [(slice(low, low + rows), slice(*np.searchsorted(pairs, [low * size, (low + rows) * size])))
+              for low in range(0, size, rows)]
     parameters = [context, target, bias]
     first, second = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters]
     for step in range(1, steps + 1):
-        odds = context @ target.T + bias - np.log(noise * unigram)
-        true = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        slope = data * (1 - true) - false * true
-        for p, grad, m, v in zip(parameters, (slope @ target, slope.T @ context, slope.sum(0)), first, second):
+        grads = [np.zeros_like(p) for p in parameters]
+        expected = np.log(noise * unigram)
+        for own, seen in blocks:
+            true = context[own] @ target.T
+            true += bias
+            true -= expected
+            np.clip(true, -30, 30, out=true)
+            np.exp(np.negative(true, out=true), out=true)
+            true += 1
+            np.reciprocal(true, out=true)
+            at = pairs[seen] - own.start * size
+            observed = data[seen] * (1 - true.ravel()[at])
+            slope = np.outer(from_each[own], unigram)
+            slope *= noise
+            slope /= -total
+            slope *= size
+            slope *= true
+            slope.ravel()[at] += observed
+            grads[0][own] = slope @ target
+            grads[1] += slope.T @ context[own]
+            grads[2] += slope.sum(0)
+        for p, grad, m, v in zip(parameters, grads, first, second):
             m += 0.1 * (grad - m)
             v += 0.01 * (grad ** 2 - v)
             p += rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
-    score = context @ target.T + bias
-    score -= score.max(axis=1, keepdims=True)
-    return (score - np.log(np.exp(score).sum(axis=1, keepdims=True))) / np.log(10)
+    one, norm = np.ones((size, 1)), np.empty((size, 1))
+    for own, _ in blocks:
+        score = context[own] @ target.T + bias
+        most = score.max(axis=1, keepdims=True)
+        norm[own] = most + np.log(np.exp(score - most).sum(axis=1, keepdims=True))
+    return np.hstack([context, -norm, one]) / np.log(10), np.hstack([target, one, bias[:, None]])
+
+
+def train_log_bilinear(counts: np.ndarray, **options) -> np.ndarray:
+    """For few classes: the table [context, next] of log10 probabilities, from the table of their counts."""
+    pairs = np.flatnonzero(counts)
+    before, after = learn_pairs(pairs, counts.ravel()[pairs], len(counts), **options)
+    return before @ after.T
+
+
+def path_score(before: np.ndarray, after: np.ndarray, classes: np.ndarray, most: int = 1 << 14) -> float:
+    """The sum of before[a] @ after[b] over neighbours in ``classes``, ``most`` of them at a time."""
+    return sum(float(np.vdot(before[classes[at:at + most][:len(classes) - 1 - at]], after[classes[at + 1:at + 1 + most]]))
+               for at in range(0, len(classes) - 1, most))
 
 
 class Classes(dict):
@@ -123,7 +162,7 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     level = F.floor(F.log2("n") * 16).cast("int")
     levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).toPandas().sort_values("level", ascending=False)
     low = levels["level"][levels["words"].cumsum() <= known_words].min()
-    frequent = counts.where(level >= (int(low) if low == low else 1 << 20)).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    frequent = counts.where(level >= (int(low) if low == low else 1 << 20)).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
     known = dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist()))
     own_words = own_words or max(2, round(10 * float(levels["words"].sum()) ** (1 / 3)))
     classes = max(512, own_words * 32 // 25)
@@ -146,11 +185,13 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         seen = np.flatnonzero(pairs)
         yield pa.record_batch([pa.array(seen), pa.array(pairs[seen])], ["pair", "n"])
 
-    pairs = training.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    matrix = np.zeros(classes * classes)
-    matrix[pairs["pair"].to_numpy(int)] = pairs["n"]
-    table = train_log_bilinear(matrix.reshape(classes, classes))
-    table = (table - np.where(np.arange(classes) < len(own), 0, np.log10(room))).ravel()
+    # As Arrow columns: a Python object for each pair would take many times the memory.
+    found = training.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs, n = found["pair"].to_numpy(), found["n"].to_numpy()
+    del found
+    order = np.argsort(pairs)
+    before, after = learn_pairs(pairs[order], n[order], classes)
+    after[:, -1] -= np.where(np.arange(classes) < len(own), 0, np.log10(room)) * np.log(10)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classify = Classes(own, classes)
@@ -162,7 +203,7 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 found = classify.of([END, *words])
                 logs = np.array(list(map(weight.get, words)), float)  # NaN for words to be joined
                 met = ~np.isnan(logs)
-                neural.append(table[found[:-1] * classes + found[1:]].sum() + logs[met & (found[1:] >= len(own))].sum())
+                neural.append(path_score(before, after, found) + logs[met & (found[1:] >= len(own))].sum())
                 base.append(logs[met].sum())
                 n_tokens.append(len(words))
                 n_known.append(int(met.sum()))
