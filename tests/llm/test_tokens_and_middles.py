@@ -63,6 +63,22 @@ def test_word_store_of_packing_gives_the_same_tokens(texts):
     assert [store.encode(t) for t in known] == encoder.encode([t.encode() for t in known])
 
 
+def test_word_store_of_packing_searches_only_unusual_words_for_splits():
+    from tokenizers import Tokenizer
+
+    path = word_tokens.tokenizer_path(None)
+    own, store = Tokenizer.from_file(path), packing.WordIds(path)
+    searched = []
+    ids = store._ids
+    store._ids = lambda tokenizer, text: (searched.append(text) if tokenizer is store.tokenizer else None, ids(tokenizer, text))[1]
+    # Made up: letters that decompose, capitals without one small form, control characters, marks in odd places.
+    odd = ["it's 5.50!? ...", "\u0958 a\u0958, x", "\u03a3\u0391\u03a3. \u03a3", "A\u0130. B", "e\u0301t\u00e9 \u0301a", "a\0b \0 c\0", "\u212b, \u2126",
+           "\u1100\u1161 \uac00\u11a8", "a<|endoftext|>b <|ENDOFTEXT|>", "", " ", "\t\n a\u00a0b\x1c"]
+    for text in ["Usual words, of letters alone.\nAnd Caf\u00e9s!", *odd]:
+        assert np.frombuffer(store.encode(text), "<u4").tolist() == own.encode(text, add_special_tokens=False).ids
+        assert bool(searched) == (text in odd)
+
+
 def plain_middle(doc_id, text):
     units = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text)
     digest = hashlib.sha256(f"42:{doc_id}".encode()).hexdigest()

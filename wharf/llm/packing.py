@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import bisect
+import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -18,58 +20,72 @@ from wharf.llm.word_tokens import tokenizer_path
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of blank-free words as little-endian bytes, filled on first use.
 
-    For tokenizers that lower-case, drop white space, keep letters apart from
-    punctuation and mark the last token of a word: a text's ids are then the ids
-    of its words in a row.  A closing mark and capitals are split off before a
-    word is looked up, and the new ones of a text are encoded together.
+    For byte-level tokenizers that lower-case, drop white space, keep letters
+    apart from punctuation and mark the last token of a word: a text's ids are
+    then the ids of its words in a row.  The new words of a text are encoded
+    together.  Words of letters alone, but for a closing mark, need not be
+    searched for places to split them, which is half of a tokenizer's work.
     """
 
-    MARKS = ".,;:!?"
+    SIGMA = "\u03a3"  # the one letter whose small form depends on its neighbours
+    BETWEEN = "\0"  # stands between all other words that are encoded together
 
-    def __init__(self, tokenizer_file: str, limit: int = 500_000):
-        from tokenizers import Tokenizer
+    def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
+        from tokenizers import Tokenizer, pre_tokenizers
 
+        # Spark's tasks fill the cores already; threads of the tokenizer's own would wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
-        self.parts: dict[str, bytes] = {}
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-
-    def _learn(self, parts: set[str]) -> None:
-        letters = [p for p in parts if p.isalpha()]
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(self.closes[ids]) + 1
-        if len(ends) == len(letters):
-            raw, at = ids.tobytes(), 0
-            for part, end in zip(letters, (4 * ends).tolist()):
-                self.parts[part] = raw[at:end]
-                at = end
-            parts = parts.difference(letters)
-        parts = list(parts)
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            self.parts[part] = np.array(found.ids, "<u4").tobytes()
+        self.known: dict[str, bytes] = {}
+        self.marks = {mark: self._ids(self.tokenizer, mark).tobytes() for mark in ".,;:!?"}
+        self.between = self._ids(self.tokenizer, self.BETWEEN)
+
+    @staticmethod
+    def _ids(tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, new: set[str]) -> None:
+        whole = [word for word in new if word.isalpha()]
+        other = new.difference(whole)
+        marked = [word for word in other if word[-1:] in self.marks and word[:-1].isalpha()]
+        text = " ".join(whole + [word[:-1] for word in marked])
+        small = unicodedata.normalize("NFC", text).lower()
+        # Some letters become a letter and a sign, which would be split.
+        if self.SIGMA in text or not small.replace(" ", "").isalpha():
+            other = new
+        else:
+            ids = self._ids(self.letters, small)
+            ends, raw = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist(), ids.tobytes()
+            parts = [raw[at:end] for at, end in zip([0, *ends], ends)]
+            self.known.update(zip(whole + marked, parts, strict=True))
+            for word in marked:
+                self.known[word] += self.marks[word[-1]]
+            other = other.difference(marked)
+        apart = [word for word in other if self.BETWEEN in word] if len(self.between) == 1 else other
+        for word in apart:
+            self.known[word] = self._ids(self.tokenizer, word).tobytes()
+        if together := list(other.difference(apart)):
+            ids = self._ids(self.tokenizer, f" {self.BETWEEN} ".join([*together, ""]))
+            ends, raw = (4 * np.flatnonzero(ids == self.between[0])).tolist(), ids.tobytes()
+            self.known.update(zip(together, [raw[at:end] for at, end in zip([0, *[end + 4 for end in ends]], ends)], strict=True))
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        new = {word for word in set(words) if word not in self}
-        if len(self) + len(new) > self.limit:
-            self.clear()
-            self.parts.clear()
+        new = set(words).difference(self.known)
+        if len(self.known) + len(new) > self.limit:
+            self.known.clear()
             new = set(words)
-        split = {}
-        for word in new:
-            # Some capitals become a letter and a sign, which would belong to the mark.
-            core = word[:-1] if word[-1:] in self.MARKS and word[-2:-1].lower().isalpha() else word
-            mark = word[len(core):]
-            # Sigma is the one letter whose small form depends on its neighbours.
-            split[word] = (core.lower() if core.isalpha() and "\u03a3" not in core else core), mark
-        if unknown := {part for pair in split.values() for part in pair}.difference(self.parts):
-            self._learn(unknown)
-        for word, (core, mark) in split.items():
-            self[word] = self.parts[core] + self.parts[mark]
-        return b"".join(map(self.__getitem__, words))
+        if new:
+            self._learn(new)
+        return b"".join(map(self.known.__getitem__, words))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text",
